@@ -9,8 +9,8 @@ tables write them under the session's shared checkpoint folder (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devpulse.plans import metrics, model
-from devpulse.sources import read_issues, read_pull_requests
+from devpulse.plans import breakdowns, history, label_analyses, metrics, model, quality
+from devpulse.sources import read_issues, read_json_lines, read_pull_requests
 
 # Reporting instant used by the scheduled reports unless a caller passes another.
 REPORT_AS_OF = "2025-03-01T00:00:00Z"
@@ -173,3 +173,161 @@ def activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) ->
     return metrics.activity_report(
         model.fact_pull_requests(prs), _issues(spark, source_dir), model.dim_labels(prs), as_of
     )
+
+
+# -- breakdowns ------------------------------------------------------------
+
+def open_pr_age_by_milestone(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Open pull requests and their mean age per milestone at ``as_of``."""
+    return breakdowns.open_pr_age_by_milestone(_fact(spark, source_dir), as_of)
+
+
+def issue_to_merge_by_milestone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue-to-merge pairs and mean hours per milestone."""
+    return breakdowns.issue_to_merge_by_milestone(_fact(spark, source_dir), _issues(spark, source_dir))
+
+
+def issue_to_merge_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue-to-merge pairs and mean hours per UTC month of the merge."""
+    return breakdowns.issue_to_merge_by_month(_fact(spark, source_dir), _issues(spark, source_dir))
+
+
+def milestone_pr_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-milestone pull-request overview."""
+    return breakdowns.milestone_pr_summary(_fact(spark, source_dir))
+
+
+def author_pr_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-author pull-request overview."""
+    return breakdowns.author_pr_summary(_fact(spark, source_dir))
+
+
+def top_authors_by_lines(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` authors with the most lines changed."""
+    return breakdowns.top_authors_by_lines(_fact(spark, source_dir), k)
+
+
+def open_pr_age_buckets(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Open pull requests per age band at ``as_of``."""
+    return breakdowns.open_pr_age_buckets(_fact(spark, source_dir), as_of)
+
+
+def merged_prs_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merged pull requests per UTC day."""
+    return breakdowns.merged_prs_per_day(_fact(spark, source_dir))
+
+
+def pr_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pull requests created, closed and merged per UTC month."""
+    return breakdowns.pr_monthly_activity(_fact(spark, source_dir))
+
+
+def merged_prs_without_issue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merged pull requests without an issue of their number."""
+    return breakdowns.merged_prs_without_issue(_fact(spark, source_dir), _issues(spark, source_dir))
+
+
+def issues_without_pr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issues whose number belongs to no pull request."""
+    return breakdowns.issues_without_pr(_fact(spark, source_dir), _issues(spark, source_dir))
+
+
+def closed_unmerged_share_by_milestone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of closed pull requests closed without a merge, per milestone."""
+    return breakdowns.closed_unmerged_share_by_milestone(_fact(spark, source_dir))
+
+
+def issue_state_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current issues per (state, state_reason)."""
+    return metrics.issue_state_reason_counts(_issues(spark, source_dir))
+
+
+def issue_close_hours_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and lower-median hours to close, per closing reason."""
+    return metrics.issue_close_hours_by_reason(_issues(spark, source_dir))
+
+
+# -- labels ----------------------------------------------------------------
+
+def label_share_by_milestone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each label's share of its milestone's label assignments."""
+    prs = read_pull_requests(spark, source_dir)
+    return label_analyses.label_share_by_milestone(model.dim_labels(prs), model.fact_pull_requests(prs))
+
+
+def top_labels_per_milestone(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most used labels of each milestone."""
+    prs = read_pull_requests(spark, source_dir)
+    return label_analyses.top_labels_per_milestone(model.dim_labels(prs), model.fact_pull_requests(prs), k)
+
+
+def label_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of labels used on the same pull request, and how often."""
+    return label_analyses.label_cooccurrence(_labels(spark, source_dir))
+
+
+def lines_per_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pull requests per label and their lines changed."""
+    prs = read_pull_requests(spark, source_dir)
+    return label_analyses.lines_per_label(model.dim_labels(prs), model.fact_pull_requests(prs))
+
+
+def label_color_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label ids seen with more than one colour or name."""
+    return label_analyses.label_color_conflicts(read_pull_requests(spark, source_dir))
+
+
+# -- data quality ----------------------------------------------------------
+
+def timestamp_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Presence, parse failures and offset use of the raw time text."""
+    return quality.timestamp_conformance(read_pull_requests(spark, source_dir), read_issues(spark, source_dir))
+
+
+def constraint_violations_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue rows breaking each consistency rule."""
+    return quality.constraint_violations_issues(_issues(spark, source_dir))
+
+
+def key_uniqueness_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key and repeat profile of the three raw exports."""
+    return quality.key_uniqueness_report(
+        read_pull_requests(spark, source_dir), read_issues(spark, source_dir), read_json_lines(spark, source_dir)
+    )
+
+
+def missing_values_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw pull requests with sentinels nulled, counters filled and milestone-less rows dropped."""
+    return quality.missing_values_cleanup(read_pull_requests(spark, source_dir))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late and stale rows in both exports."""
+    return quality.late_arrivals(read_pull_requests(spark, source_dir), read_issues(spark, source_dir))
+
+
+def pr_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version summary of pull requests exported more than once."""
+    return quality.pr_version_history(read_pull_requests(spark, source_dir))
+
+
+def duplicate_issue_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue numbers held by several issue ids."""
+    return quality.duplicate_issue_numbers(read_issues(spark, source_dir))
+
+
+# -- history ---------------------------------------------------------------
+
+# Instant of the default past snapshot.
+SNAPSHOT_AT = "2023-01-01T00:00:00Z"
+
+
+def model_snapshot_as_of(spark: SparkSession, source_dir: str, t=SNAPSHOT_AT) -> DataFrame:
+    """The fact table as it stood at ``t``."""
+    return history.model_snapshot_as_of(read_pull_requests(spark, source_dir), t)
+
+
+def open_pr_age_history(spark: SparkSession, source_dir: str, first: str = "2019-02-01",
+                        last: str = "2025-01-01") -> DataFrame:
+    """Open pull requests and their mean age at each month start."""
+    return history.open_pr_age_history(spark, read_pull_requests(spark, source_dir), first, last)

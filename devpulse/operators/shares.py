@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.values import percent_of
+from devpulse.operators.joins import attach_scalars
 
 
 def with_share_of_total(counts: DataFrame, count_col: str, out_col: str = "percentage",
@@ -22,5 +23,5 @@ def with_share_of_total(counts: DataFrame, count_col: str, out_col: str = "perce
         out = counts.withColumn(total_col, F.sum(count_col).over(w))
     else:
         total = counts.agg(F.sum(count_col).alias(total_col))
-        out = counts.crossJoin(F.broadcast(total))
+        out = attach_scalars(counts, total)
     return out.withColumn(out_col, percent_of(count_col, total_col)).drop(total_col)

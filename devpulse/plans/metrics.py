@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.time import age_days, as_instant, elapsed_hours
 from devpulse.functions.values import line_changes
+from devpulse.operators.joins import attach_scalars, join_null_safe
 from devpulse.operators.quantiles import approx_quantiles, lower_quantile
 from devpulse.operators.ranking import top_k
 from devpulse.operators.shares import with_share_of_total
@@ -32,13 +33,14 @@ def filter_merged_prs(fact: DataFrame) -> DataFrame:
     return fact.where((F.col("state") == F.lit("closed")) & F.col("merged_at").isNotNull())
 
 
-def pr_issue_join(fact: DataFrame, issues: DataFrame) -> DataFrame:
+def pr_issue_join(fact: DataFrame, issues: DataFrame, extra: tuple = ()) -> DataFrame:
     """Merged pull requests paired with every issue id carrying their number.
 
     An equi-join on ``issue_no``: null numbers never match and a number held
     by several issue ids yields one row per id.  Both sides grow with the
     data, so no broadcast is forced; adaptive execution may still broadcast a
     side that turns out small, and splits a skewed number across tasks.
+    ``extra`` names further fact columns to carry along.
     """
     merged = filter_merged_prs(fact).select(
         "pr_id",
@@ -46,11 +48,12 @@ def pr_issue_join(fact: DataFrame, issues: DataFrame) -> DataFrame:
         F.col("created_at").alias("pr_created_at"),
         F.col("merged_at").alias("pr_merged_at"),
         F.col("state").alias("pr_state"),
+        *extra,
     )
     side = issues.select("issue_id", "issue_no", F.col("created_at").alias("issue_created_at"))
     joined = merged.join(side, on="issue_no", how="inner")
     return joined.select(
-        "pr_id", "issue_no", "issue_id", "pr_created_at", "pr_merged_at", "pr_state", "issue_created_at"
+        "pr_id", "issue_no", "issue_id", "pr_created_at", "pr_merged_at", "pr_state", "issue_created_at", *extra
     )
 
 
@@ -61,9 +64,11 @@ def open_pr_age_days(fact: DataFrame, as_of) -> DataFrame:
     )
 
 
-def issue_to_merge_hours(pairs: DataFrame) -> DataFrame:
+def issue_to_merge_hours(pairs: DataFrame, extra: tuple = ()) -> DataFrame:
     """Signed hours from issue creation to pull-request merge per joined pair."""
-    return pairs.select("pr_id", "issue_id", elapsed_hours("issue_created_at", "pr_merged_at").alias("hours"))
+    return pairs.select(
+        "pr_id", "issue_id", elapsed_hours("issue_created_at", "pr_merged_at").alias("hours"), *extra
+    )
 
 
 def pr_line_changes(fact: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def _line_stats(totals: DataFrame, relative_error: float | None) -> DataFrame:
         median = values.agg(F.percentile_approx("v", 0.5, accuracy).cast("double").alias("median_lines"))
     # One row always: the mean row exists even on empty input; the (at most one
     # row) median is broadcast onto it.
-    return mean.join(F.broadcast(median), F.lit(True), "left").select("avg_lines", "median_lines")
+    return attach_scalars(mean, median, how="left").select("avg_lines", "median_lines")
 
 
 def milestone_line_stats(fact: DataFrame, include_unassigned: bool = True,
@@ -152,7 +157,7 @@ def median_issue_to_merge_hours(fact: DataFrame, issues: DataFrame) -> DataFrame
     hours = issue_to_merge_hours(pr_issue_join(fact, issues)).where(F.col("hours").isNotNull())
     pairs = hours.agg(F.count(F.lit(1)).alias("pairs"))
     median = lower_quantile(hours, "hours", 0.5, out_col="median_hours").select("median_hours")
-    return pairs.join(F.broadcast(median), F.lit(True), "left").select("pairs", "median_hours")
+    return attach_scalars(pairs, median, how="left").select("pairs", "median_hours")
 
 
 def approx_merge_hours_percentiles(fact: DataFrame, issues: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -194,3 +199,28 @@ def activity_report(fact: DataFrame, issues: DataFrame, labels: DataFrame, as_of
                        F.col("median_lines").alias("value"), F.lit(4).alias("_ord"))
     report = q1.unionByName(q2).unionByName(q3).unionByName(q4a).unionByName(q4b)
     return report.select("metric", "label", F.round(F.col("value").cast("double"), 2).alias("value"))
+
+
+def issue_state_reason_counts(issues: DataFrame) -> DataFrame:
+    """Current issues per (state, state_reason), nulls as groups."""
+    return issues.groupBy("state", "state_reason").agg(F.count(F.lit(1)).alias("issues"))
+
+
+def issue_close_hours_by_reason(issues: DataFrame) -> DataFrame:
+    """Closed issues per closing reason: count, mean and exact lower-median hours open.
+
+    The median uses the distributed exact quantile, so a reason holding most
+    issues is never sorted or gathered in one task.
+    """
+    closed = issues.where(F.col("state") == F.lit("closed")).select(
+        "state_reason", elapsed_hours("created_at", "closed_at").alias("hours")
+    )
+    stats = closed.groupBy("state_reason").agg(
+        F.count(F.lit(1)).alias("issues"), F.avg("hours").alias("avg_hours")
+    )
+    median = lower_quantile(closed, "hours", 0.5, by=["state_reason"], out_col="median_hours").select(
+        "state_reason", "median_hours"
+    )
+    return join_null_safe(stats, median, ["state_reason"], how="left").select(
+        "state_reason", "issues", "avg_hours", "median_hours"
+    )

@@ -102,3 +102,18 @@ SELECT metric, label, {rnd2('value')} AS value FROM (
   SELECT 4, 'median_lines', NULL,
          CAST({lower_median('SELECT total_lines FROM totals', 'total_lines')} AS DOUBLE)
 ) r"""
+
+ISSUE_STATE_REASON_COUNTS_SQL = with_ctes(DIM_ISSUES_CTE) + """
+SELECT state, state_reason, count(*) AS issues FROM dim_issues GROUP BY state, state_reason"""
+
+ISSUE_CLOSE_HOURS_BY_REASON_SQL = with_ctes(DIM_ISSUES_CTE) + """
+, closed AS (SELECT state_reason, (epoch(closed_at) - epoch(created_at)) / 3600.0 AS hours
+             FROM dim_issues WHERE state = 'closed'),
+ranked AS (SELECT state_reason, hours, row_number() OVER (PARTITION BY state_reason ORDER BY hours) AS rn,
+                  count(*) OVER (PARTITION BY state_reason) AS n
+           FROM closed WHERE hours IS NOT NULL)
+SELECT c.state_reason, count(*) AS issues, avg(c.hours) AS avg_hours,
+       CAST((SELECT max(r.hours) FROM ranked r
+             WHERE r.state_reason IS NOT DISTINCT FROM c.state_reason AND r.rn = CAST(ceil(r.n / 2.0) AS BIGINT))
+            AS DOUBLE) AS median_hours
+FROM closed c GROUP BY c.state_reason"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from devpulse import jobs
-from devpulse.plans import metrics_sql, model_sql
+from devpulse.plans import breakdowns_sql, history_sql, label_analyses_sql, metrics_sql, model_sql, quality_sql
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_root, duck
 
@@ -36,6 +36,35 @@ CASES = {
     "milestone_line_stats_assigned": (jobs.milestone_line_stats_assigned, metrics_sql.MILESTONE_LINE_STATS_ASSIGNED_SQL),
     "median_issue_to_merge_hours": (jobs.median_issue_to_merge_hours, metrics_sql.MEDIAN_ISSUE_TO_MERGE_HOURS_SQL),
     "activity_report": (jobs.activity_report, metrics_sql.ACTIVITY_REPORT_SQL),
+    "issue_state_reason_counts": (jobs.issue_state_reason_counts, metrics_sql.ISSUE_STATE_REASON_COUNTS_SQL),
+    "issue_close_hours_by_reason": (jobs.issue_close_hours_by_reason, metrics_sql.ISSUE_CLOSE_HOURS_BY_REASON_SQL),
+    "open_pr_age_by_milestone": (jobs.open_pr_age_by_milestone, breakdowns_sql.OPEN_PR_AGE_BY_MILESTONE_SQL),
+    "issue_to_merge_by_milestone": (jobs.issue_to_merge_by_milestone, breakdowns_sql.ISSUE_TO_MERGE_BY_MILESTONE_SQL),
+    "issue_to_merge_by_month": (jobs.issue_to_merge_by_month, breakdowns_sql.ISSUE_TO_MERGE_BY_MONTH_SQL),
+    "milestone_pr_summary": (jobs.milestone_pr_summary, breakdowns_sql.MILESTONE_PR_SUMMARY_SQL),
+    "author_pr_summary": (jobs.author_pr_summary, breakdowns_sql.AUTHOR_PR_SUMMARY_SQL),
+    "top_authors_by_lines": (jobs.top_authors_by_lines, breakdowns_sql.TOP_AUTHORS_BY_LINES_SQL),
+    "open_pr_age_buckets": (jobs.open_pr_age_buckets, breakdowns_sql.OPEN_PR_AGE_BUCKETS_SQL),
+    "merged_prs_per_day": (jobs.merged_prs_per_day, breakdowns_sql.MERGED_PRS_PER_DAY_SQL),
+    "pr_monthly_activity": (jobs.pr_monthly_activity, breakdowns_sql.PR_MONTHLY_ACTIVITY_SQL),
+    "merged_prs_without_issue": (jobs.merged_prs_without_issue, breakdowns_sql.MERGED_PRS_WITHOUT_ISSUE_SQL),
+    "issues_without_pr": (jobs.issues_without_pr, breakdowns_sql.ISSUES_WITHOUT_PR_SQL),
+    "closed_unmerged_share_by_milestone": (
+        jobs.closed_unmerged_share_by_milestone, breakdowns_sql.CLOSED_UNMERGED_SHARE_BY_MILESTONE_SQL),
+    "label_share_by_milestone": (jobs.label_share_by_milestone, label_analyses_sql.LABEL_SHARE_BY_MILESTONE_SQL),
+    "top_labels_per_milestone": (jobs.top_labels_per_milestone, label_analyses_sql.TOP_LABELS_PER_MILESTONE_SQL),
+    "label_cooccurrence": (jobs.label_cooccurrence, label_analyses_sql.LABEL_COOCCURRENCE_SQL),
+    "lines_per_label": (jobs.lines_per_label, label_analyses_sql.LINES_PER_LABEL_SQL),
+    "label_color_conflicts": (jobs.label_color_conflicts, label_analyses_sql.LABEL_COLOR_CONFLICTS_SQL),
+    "timestamp_conformance": (jobs.timestamp_conformance, quality_sql.TIMESTAMP_CONFORMANCE_SQL),
+    "constraint_violations_issues": (jobs.constraint_violations_issues, quality_sql.CONSTRAINT_VIOLATIONS_ISSUES_SQL),
+    "key_uniqueness_report": (jobs.key_uniqueness_report, quality_sql.KEY_UNIQUENESS_REPORT_SQL),
+    "missing_values_cleanup": (jobs.missing_values_cleanup, quality_sql.MISSING_VALUES_CLEANUP_SQL),
+    "late_arrivals": (jobs.late_arrivals, quality_sql.LATE_ARRIVALS_SQL),
+    "pr_version_history": (jobs.pr_version_history, quality_sql.PR_VERSION_HISTORY_SQL),
+    "duplicate_issue_numbers": (jobs.duplicate_issue_numbers, quality_sql.DUPLICATE_ISSUE_NUMBERS_SQL),
+    "model_snapshot_as_of": (jobs.model_snapshot_as_of, history_sql.MODEL_SNAPSHOT_AS_OF_SQL),
+    "open_pr_age_history": (jobs.open_pr_age_history, history_sql.OPEN_PR_AGE_HISTORY_SQL),
 }
 
 ORDERED = {"top_labels"}
@@ -45,6 +74,8 @@ ORDERED = {"top_labels"}
 TIE_FREE = {
     "dim_labels", "distinct_raw_pull_requests", "explode_labels", "nested_field_extract",
     "parse_pr_timestamps", "label_counts", "label_assignment_total", "label_share", "top_labels",
+    "label_cooccurrence", "label_color_conflicts", "timestamp_conformance", "key_uniqueness_report",
+    "missing_values_cleanup", "late_arrivals", "pr_version_history", "duplicate_issue_numbers",
 }
 
 

@@ -9,8 +9,18 @@ tables write them under the session's shared checkpoint folder (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devpulse.plans import breakdowns, history, label_analyses, metrics, model, quality
-from devpulse.sources import read_issues, read_json_lines, read_pull_requests
+from devpulse.plans import (
+    breakdowns,
+    history,
+    label_analyses,
+    metrics,
+    model,
+    quality,
+    refresh,
+    storage,
+    warehouse,
+)
+from devpulse.sources import json_lines, read_issues, read_json_lines, read_pull_requests
 
 # Reporting instant used by the scheduled reports unless a caller passes another.
 REPORT_AS_OF = "2025-03-01T00:00:00Z"
@@ -331,3 +341,79 @@ def open_pr_age_history(spark: SparkSession, source_dir: str, first: str = "2019
                         last: str = "2025-01-01") -> DataFrame:
     """Open pull requests and their mean age at each month start."""
     return history.open_pr_age_history(spark, read_pull_requests(spark, source_dir), first, last)
+
+
+# -- JSON Lines export ---------------------------------------------------
+
+def read_pr_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Good lines of the JSON Lines export as typed nested records."""
+    return json_lines.read_pr_json_export(read_json_lines(spark, source_dir))
+
+
+def quarantine_pr_json_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The export's bad lines with their reason, stored as their own table and read back."""
+    path = storage.fresh_location(spark, "quarantine_pr_json_lines", root)
+    storage.write_table(json_lines.quarantine(read_json_lines(spark, source_dir)), path)
+    return storage.read_table(spark, path)
+
+
+def type_conformance_pr_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per declared JSON leaf: values present and values of the wrong type."""
+    return json_lines.type_conformance(read_json_lines(spark, source_dir))
+
+
+# -- storage ---------------------------------------------------------------
+
+def warehouse_folder(spark: SparkSession, root: str | None = None) -> str:
+    """The fixed folder of the stored warehouse model under the shared root."""
+    return storage.table_folder(spark, "warehouse", root)
+
+
+def build_warehouse_model(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Build the three model tables, store them (replacing earlier ones) and count what was stored."""
+    return warehouse.build_warehouse(
+        spark, read_pull_requests(spark, source_dir), read_issues(spark, source_dir), warehouse_folder(spark, root)
+    )
+
+
+def write_model_roundtrip(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the model in ``folder`` (a fresh one by default) and report key figures read back."""
+    folder = folder or storage.fresh_location(spark, "model_roundtrip")
+    prs = read_pull_requests(spark, source_dir)
+    paths = warehouse.store_model(spark, model.build_model(prs, read_issues(spark, source_dir)), folder)
+    return warehouse.roundtrip_figures(spark, paths)
+
+
+def write_model_partitioned(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Store the fact table by creation month, register it, and count rows per month read back."""
+    path = path or storage.table_folder(spark, "fact_pull_requests_by_month")
+    table = warehouse.store_partitioned_fact(spark, _fact(spark, source_dir), path)
+    return warehouse.partition_counts(table)
+
+
+# -- refreshes -------------------------------------------------------------
+
+def _refreshed(spark: SparkSession, name: str, df: DataFrame, root: str | None) -> DataFrame:
+    path = storage.fresh_location(spark, name, root)
+    storage.write_table(df, path)
+    return storage.read_table(spark, path)
+
+
+def refresh_model(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The fact table refreshed with the JSON Lines export, stored at a new location."""
+    winners = refresh.export_winners(read_json_lines(spark, source_dir))
+    out = refresh.refresh_fact(_fact(spark, source_dir), refresh.shape_refresh_rows(winners))
+    return _refreshed(spark, "refresh_model", out, root)
+
+
+def refresh_dim_labels(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The label bridge refreshed with the JSON Lines export, stored at a new location."""
+    winners = refresh.export_winners(read_json_lines(spark, source_dir))
+    out = refresh.refresh_labels(_labels(spark, source_dir), winners)
+    return _refreshed(spark, "refresh_dim_labels", out, root)
+
+
+def refresh_by_daily_file(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply the daily export files one by one; ``state_dir`` keeps progress for resuming."""
+    state_dir = state_dir or storage.fresh_location(spark, "refresh_by_daily_file")
+    return refresh.apply_daily_files(spark, _fact(spark, source_dir), read_json_lines(spark, source_dir), state_dir)

@@ -23,7 +23,8 @@ def current_issues(raw_issues: DataFrame, columns=None) -> DataFrame:
     return latest_per_key(raw_issues, "id", version_order(), columns)
 
 
-def _fact_projection() -> list:
+def fact_projection() -> list:
+    """The 13 fact columns of a pull-request record, times parsed."""
     return [
         F.col("id").alias("pr_id"),
         F.col("number").alias("issue_no"),
@@ -43,7 +44,7 @@ def _fact_projection() -> list:
 
 def shape_fact(records: DataFrame) -> DataFrame:
     """Fact columns of pull-request records (times parsed), one row per record."""
-    return records.select(*_fact_projection())
+    return records.select(*fact_projection())
 
 
 def fact_pull_requests(raw_prs: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def fact_pull_requests(raw_prs: DataFrame) -> DataFrame:
     the shuffle carries parsed timestamps and ids rather than raw text and
     whole structs, and the scan reads only the nested fields it needs.
     """
-    shaped = raw_prs.select(*_fact_projection(), *[o.alias(f"_v{i}") for i, o in enumerate(version_order())])
+    shaped = raw_prs.select(*fact_projection(), *[o.alias(f"_v{i}") for i, o in enumerate(version_order())])
     return latest_per_key(shaped, "pr_id", [F.col("_v0"), F.col("_v1")], schemas.FACT_COLUMNS)
 
 

@@ -1,8 +1,8 @@
 """Where jobs store tables, and how they store them safely.
 
 Stored tables live under a shared folder that every executor can reach.  By
-default that is the session's ``spark.checkpoint.dir`` (the cluster names it);
-a caller may pass another root.  Writes always go to a fresh location or
+default that is the session's ``spark.checkpoint.dir`` (the cluster names it),
+else its warehouse folder; a caller may pass another root.  Writes always go to a fresh location or
 replace a whole table, so a retried job never appends a second copy.
 """
 
@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession, root: str | None = None) -> str:
-    """The shared folder for stored tables: ``root`` or the session checkpoint folder."""
+    """The shared folder for stored tables.
+
+    ``root`` when given; else the session's ``spark.checkpoint.dir``; else
+    its warehouse folder (``spark.sql.warehouse.dir``), which Spark always
+    defines.
+    """
     if root:
         return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise ValueError("no storage root: pass one or set spark.checkpoint.dir")
+        configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 
 
@@ -44,3 +47,8 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def table_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The fixed folder of the stored table ``name``; rewriting it replaces the table."""
+    return posixpath.join(shared_root(spark, root), "devpulse", "tables", name)

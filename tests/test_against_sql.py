@@ -5,7 +5,17 @@ import os
 import pytest
 
 from devpulse import jobs
-from devpulse.plans import breakdowns_sql, history_sql, label_analyses_sql, metrics_sql, model_sql, quality_sql
+from devpulse.plans import (
+    breakdowns_sql,
+    history_sql,
+    label_analyses_sql,
+    metrics_sql,
+    model_sql,
+    quality_sql,
+    refresh_sql,
+    warehouse_sql,
+)
+from devpulse.sources import json_lines_sql
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_root, duck
 
@@ -65,6 +75,15 @@ CASES = {
     "duplicate_issue_numbers": (jobs.duplicate_issue_numbers, quality_sql.DUPLICATE_ISSUE_NUMBERS_SQL),
     "model_snapshot_as_of": (jobs.model_snapshot_as_of, history_sql.MODEL_SNAPSHOT_AS_OF_SQL),
     "open_pr_age_history": (jobs.open_pr_age_history, history_sql.OPEN_PR_AGE_HISTORY_SQL),
+    "read_pr_json_export": (jobs.read_pr_json_export, json_lines_sql.READ_PR_JSON_EXPORT_SQL),
+    "quarantine_pr_json_lines": (jobs.quarantine_pr_json_lines, json_lines_sql.QUARANTINE_PR_JSON_LINES_SQL),
+    "type_conformance_pr_json": (jobs.type_conformance_pr_json, json_lines_sql.TYPE_CONFORMANCE_PR_JSON_SQL),
+    "build_warehouse_model": (jobs.build_warehouse_model, warehouse_sql.BUILD_WAREHOUSE_MODEL_SQL),
+    "write_model_roundtrip": (jobs.write_model_roundtrip, warehouse_sql.WRITE_MODEL_ROUNDTRIP_SQL),
+    "write_model_partitioned": (jobs.write_model_partitioned, warehouse_sql.WRITE_MODEL_PARTITIONED_SQL),
+    "refresh_model": (jobs.refresh_model, refresh_sql.REFRESH_MODEL_SQL),
+    "refresh_dim_labels": (jobs.refresh_dim_labels, refresh_sql.REFRESH_DIM_LABELS_SQL),
+    "refresh_by_daily_file": (jobs.refresh_by_daily_file, refresh_sql.REFRESH_BY_DAILY_FILE_SQL),
 }
 
 ORDERED = {"top_labels"}
@@ -76,14 +95,21 @@ TIE_FREE = {
     "parse_pr_timestamps", "label_counts", "label_assignment_total", "label_share", "top_labels",
     "label_cooccurrence", "label_color_conflicts", "timestamp_conformance", "key_uniqueness_report",
     "missing_values_cleanup", "late_arrivals", "pr_version_history", "duplicate_issue_numbers",
+    "read_pr_json_export", "quarantine_pr_json_lines", "type_conformance_pr_json", "build_warehouse_model",
+    "write_model_roundtrip", "refresh_dim_labels", "refresh_by_daily_file",
 }
 
+# Slow sequential jobs are compared on the smaller folders only.
+SLOW = {"refresh_by_daily_file"}
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, name, folder):
     if folder == "odd" and name not in TIE_FREE:
         pytest.skip("answer depends on the choice among tied versions")
+    if folder != "sf0.001" and name in SLOW:
+        pytest.skip("sequential job: compared on the smallest folder")
     source = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     got = spark_rows(job(spark, source))

@@ -58,9 +58,9 @@ def fact_pull_requests(raw_prs: DataFrame) -> DataFrame:
     return latest_per_key(shaped, "pr_id", [F.col("_v0"), F.col("_v1")], schemas.FACT_COLUMNS)
 
 
-def dim_issues(raw_issues: DataFrame) -> DataFrame:
-    """One row per issue id from its current version."""
-    shaped = raw_issues.select(
+def issue_projection() -> list:
+    """The 14 issue-dimension columns of an issue record, times parsed."""
+    return [
         F.col("id").alias("issue_id"),
         F.col("number").alias("issue_no"),
         F.col("title"),
@@ -75,8 +75,12 @@ def dim_issues(raw_issues: DataFrame) -> DataFrame:
         F.col("state_reason"),
         F.col("milestone.id").alias("milestone_id"),
         F.col("user.id").alias("user_id"),
-        F.col("exported_at").alias("_exported_at"),
-    )
+    ]
+
+
+def dim_issues(raw_issues: DataFrame) -> DataFrame:
+    """One row per issue id from its current version."""
+    shaped = raw_issues.select(*issue_projection(), F.col("exported_at").alias("_exported_at"))
     return latest_per_key(
         shaped, "issue_id", [F.col("updated_at"), F.col("_exported_at")], schemas.DIM_ISSUE_COLUMNS
     )

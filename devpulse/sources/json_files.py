@@ -1,6 +1,7 @@
 """Pull-request exports stored as JSON files (arrays spread over many lines, or JSON Lines)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from devpulse import schemas
 
@@ -21,3 +22,14 @@ def read_json_records(spark: SparkSession, path: str, schema=schemas.PULL_REQUES
         .option("mode", mode)
         .json(path)
     )
+
+
+def read_array_files(spark: SparkSession, folder: str, schema=schemas.PULL_REQUEST_RECORD) -> DataFrame:
+    """Read JSON array export files laid out as ``folder/file_name=<name>/...``.
+
+    One row per array element, with the declared fields and the file's
+    name.  A truncated or malformed file fails the read.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("file_name", T.StringType())])
+    rows = read_json_records(spark, folder, schema=full, multiline=True, mode="FAILFAST")
+    return rows.select("file_name", *schema.fieldNames())

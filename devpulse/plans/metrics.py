@@ -183,21 +183,20 @@ def activity_report(fact: DataFrame, issues: DataFrame, labels: DataFrame, as_of
     if as_of is None:
         as_of = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     when = as_instant(as_of)
-    q1 = avg_open_pr_age(fact, when).select(
-        F.lit("avg_open_days").alias("metric"), F.lit(None).cast("string").alias("label"),
-        F.col("avg_open_days").alias("value"), F.lit(0).alias("_ord"))
-    q2 = avg_issue_to_merge(fact, issues).select(
-        F.lit("avg_resolution_hours").alias("metric"), F.lit(None).cast("string").alias("label"),
-        F.col("avg_resolution_hours").alias("value"), F.lit(1).alias("_ord"))
-    q3 = top_labels(labels, top_n).select(
+    null_label = F.lit(None).cast("string")
+    # The scalar answers are one row each; joined into one row and unpivoted,
+    # every input pipeline appears once in the plan.
+    scalars = attach_scalars(
+        attach_scalars(avg_open_pr_age(fact, when), avg_issue_to_merge(fact, issues)),
+        milestone_line_stats(fact),
+    ).select(F.expr(
+        "stack(4, 0, 'avg_open_days', avg_open_days, 1, 'avg_resolution_hours', avg_resolution_hours, "
+        "3, 'avg_lines', avg_lines, 4, 'median_lines', median_lines) AS (_ord, metric, value)"
+    )).select("metric", null_label.alias("label"), F.col("value").cast("double").alias("value"), "_ord")
+    shares = top_labels(labels, top_n).select(
         F.lit("percentage").alias("metric"), F.col("label_name").alias("label"),
         F.col("percentage").alias("value"), F.lit(2).alias("_ord"))
-    stats = milestone_line_stats(fact)
-    q4a = stats.select(F.lit("avg_lines").alias("metric"), F.lit(None).cast("string").alias("label"),
-                       F.col("avg_lines").alias("value"), F.lit(3).alias("_ord"))
-    q4b = stats.select(F.lit("median_lines").alias("metric"), F.lit(None).cast("string").alias("label"),
-                       F.col("median_lines").alias("value"), F.lit(4).alias("_ord"))
-    report = q1.unionByName(q2).unionByName(q3).unionByName(q4a).unionByName(q4b)
+    report = scalars.unionByName(shares).orderBy("_ord", F.desc("value"), "label")
     return report.select("metric", "label", F.round(F.col("value").cast("double"), 2).alias("value"))
 
 

@@ -52,3 +52,4 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def table_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
     """The fixed folder of the stored table ``name``; rewriting it replaces the table."""
     return posixpath.join(shared_root(spark, root), "devpulse", "tables", name)
+

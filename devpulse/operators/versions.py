@@ -35,15 +35,19 @@ def latest_per_key(df: DataFrame, key: str, order: list, columns=None) -> DataFr
     Rows whose key is null collapse into one group, like any other value.
     """
     columns = list(columns) if columns is not None else df.columns
+    # The payload struct and its expansion are each one expression, however
+    # many columns are carried.
+    row = F.expr("struct(" + ", ".join(_quoted(c) for c in columns) + ")")
     ranked = df.select(
         F.col(key).alias("_key"),
-        F.struct(
-            *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-            F.struct(*[F.col(c) for c in columns]).alias("_row"),
-        ).alias("_v"),
+        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], row.alias("_row")).alias("_v"),
     )
     best = ranked.groupBy("_key").agg(F.max("_v").alias("_v"))
-    return best.select(*[F.col("_v._row").getField(c).alias(c) for c in columns])
+    return best.select("_v._row.*")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def order_struct(order: list) -> Column:

@@ -86,17 +86,21 @@ def dim_issues(raw_issues: DataFrame) -> DataFrame:
     )
 
 
+# Bridge columns taken from one label element: output name and element field.
+LABEL_FIELDS = [
+    ("label_id", "id"),
+    ("label_desc", "description"),
+    ("label_name", "name"),
+    ("label_color", "color"),
+    ("label_node_id", "node_id"),
+    ("label_url", "url"),
+    ("label_default", "default"),
+]
+
+
 def _label_fields(element: str = "label") -> list:
-    e = F.col(element)
-    return [
-        e.getField("id").alias("label_id"),
-        e.getField("description").alias("label_desc"),
-        e.getField("name").alias("label_name"),
-        e.getField("color").alias("label_color"),
-        e.getField("node_id").alias("label_node_id"),
-        e.getField("url").alias("label_url"),
-        e.getField("default").alias("label_default"),
-    ]
+    """SQL projections of the label element's fields, in bridge order."""
+    return [f"{element}.`{field}` AS {name}" for name, field in LABEL_FIELDS]
 
 
 def explode_labels(raw_prs: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def explode_labels(raw_prs: DataFrame) -> DataFrame:
         "exported_at",
         F.posexplode("labels").alias("position", "label"),
     )
-    return exploded.select("pr_id", "issue_no", "position", "exported_at", *_label_fields())
+    return exploded.selectExpr("pr_id", "issue_no", "position", "exported_at", *_label_fields())
 
 
 def label_rows(records: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def label_rows(records: DataFrame) -> DataFrame:
         F.col("number").alias("issue_no"),
         F.explode("labels").alias("label"),
     )
-    return exploded.select("pr_id", "issue_no", *_label_fields())
+    return exploded.selectExpr("pr_id", "issue_no", *_label_fields())
 
 
 def dim_labels(raw_prs: DataFrame) -> DataFrame:

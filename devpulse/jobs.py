@@ -417,3 +417,15 @@ def refresh_by_daily_file(spark: SparkSession, source_dir: str, state_dir: str |
     """Apply the daily export files one by one; ``state_dir`` keeps progress for resuming."""
     state_dir = state_dir or storage.fresh_location(spark, "refresh_by_daily_file")
     return refresh.apply_daily_files(spark, _fact(spark, source_dir), read_json_lines(spark, source_dir), state_dir)
+
+
+# -- further breakdowns ------------------------------------------------------
+
+def pr_close_hours_by_author(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed pull requests per author with mean and exact lower-median hours to close."""
+    return breakdowns.pr_close_hours_by_author(_fact(spark, source_dir))
+
+
+def issue_reopen_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per milestone, issues and the share whose history shows a reopen after a close."""
+    return history.issue_reopen_rate(read_issues(spark, source_dir))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.time import age_days, as_instant, elapsed_hours, utc_date, utc_month
 from devpulse.functions.values import line_changes, percent_of
+from devpulse.operators.joins import join_null_safe
+from devpulse.operators.quantiles import lower_quantile
 from devpulse.operators.ranking import top_k
 from devpulse.plans import metrics
 
@@ -173,3 +175,24 @@ def closed_unmerged_share_by_milestone(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("merged_at").isNull()).alias("unmerged_prs"),
     )
     return counts.withColumn("unmerged_pct", percent_of("unmerged_prs", "closed_prs"))
+
+
+def pr_close_hours_by_author(fact: DataFrame) -> DataFrame:
+    """Per author: closed pull requests, mean and exact lower-median hours from creation to close.
+
+    Hours are (closed_at - created_at) in epoch seconds / 3600 over fact rows
+    whose state is exactly ``closed``; rows missing either time count in
+    ``closed_prs`` but not in the hours.  The median is the exact lower
+    median computed without gathering an author's rows in one task, so a
+    very prolific author (a bot) is handled like any other.
+    """
+    closed = fact.where(F.col("state") == F.lit("closed")).select(
+        "user_id", elapsed_hours("created_at", "closed_at").alias("hours")
+    )
+    stats = closed.groupBy("user_id").agg(F.count(F.lit(1)).alias("closed_prs"), F.avg("hours").alias("avg_hours"))
+    median = lower_quantile(closed, "hours", 0.5, by=["user_id"], out_col="median_hours").select(
+        "user_id", "median_hours"
+    )
+    return join_null_safe(stats, median, ["user_id"], how="left").select(
+        "user_id", "closed_prs", "avg_hours", "median_hours"
+    )

@@ -86,3 +86,15 @@ CLOSED_UNMERGED_SHARE_BY_MILESTONE_SQL = with_ctes(FACT_CTE) + f"""
 SELECT milestone_id, closed_prs, unmerged_prs, {rnd2('unmerged_prs / closed_prs * 100.0')} AS unmerged_pct
 FROM (SELECT milestone_id, count(*) AS closed_prs, count(*) FILTER (WHERE merged_at IS NULL) AS unmerged_prs
       FROM fact_pull_requests WHERE state = 'closed' GROUP BY milestone_id) t"""
+
+PR_CLOSE_HOURS_BY_AUTHOR_SQL = with_ctes(FACT_CTE) + """
+, closed AS (SELECT user_id, (epoch(closed_at) - epoch(created_at)) / 3600.0 AS hours
+             FROM fact_pull_requests WHERE state = 'closed'),
+ranked AS (SELECT user_id, hours, row_number() OVER (PARTITION BY user_id ORDER BY hours) AS rn,
+                  count(*) OVER (PARTITION BY user_id) AS n
+           FROM closed WHERE hours IS NOT NULL)
+SELECT c.user_id, count(*) AS closed_prs, avg(c.hours) AS avg_hours,
+       CAST((SELECT max(r.hours) FROM ranked r
+             WHERE r.user_id IS NOT DISTINCT FROM c.user_id AND r.rn = CAST(ceil(r.n / 2.0) AS BIGINT))
+            AS DOUBLE) AS median_hours
+FROM closed c GROUP BY c.user_id"""

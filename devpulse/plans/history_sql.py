@@ -5,7 +5,7 @@ The snapshot instant is 2023-01-01T00:00:00Z; the month starts run from
 instant.
 """
 
-from devpulse.plans.model_sql import ts
+from devpulse.plans.model_sql import rnd2, ts
 
 SNAPSHOT_AT = "TIMESTAMPTZ '2023-01-01 00:00:00+00'"
 
@@ -34,3 +34,22 @@ snap AS (
 SELECT m.t AS month_start, count(s.t) AS open_prs, avg((epoch(m.t) - epoch(s.created)) / 86400.0) AS avg_open_days
 FROM months m LEFT JOIN snap s ON s.t = m.t
 GROUP BY m.t"""
+
+ISSUE_REOPEN_RATE_SQL = f"""
+WITH v AS (SELECT DISTINCT id, {ts('updated_at')} AS upd, exported_at, state, milestone.id AS milestone_id
+           FROM issues),
+f AS (SELECT *,
+             max(CASE WHEN state = 'closed' THEN 1 ELSE 0 END) OVER (
+               PARTITION BY id ORDER BY upd ASC NULLS FIRST, exported_at, state ASC NULLS FIRST,
+                                        milestone_id ASC NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closed_before,
+             row_number() OVER (
+               PARTITION BY id ORDER BY upd DESC NULLS LAST, exported_at DESC, state DESC NULLS LAST,
+                                        milestone_id DESC NULLS LAST) AS rn
+      FROM v),
+per AS (SELECT id, max(CASE WHEN state = 'open' AND closed_before = 1 THEN 1 ELSE 0 END) AS reopened,
+               max(CASE WHEN rn = 1 THEN milestone_id END) AS milestone_id
+        FROM f GROUP BY id)
+SELECT milestone_id, count(*) AS issues, CAST(sum(reopened) AS BIGINT) AS reopened_issues,
+       {rnd2('sum(reopened) / count(*) * 100.0')} AS reopened_pct
+FROM per GROUP BY milestone_id"""

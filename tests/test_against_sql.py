@@ -84,6 +84,8 @@ CASES = {
     "refresh_model": (jobs.refresh_model, refresh_sql.REFRESH_MODEL_SQL),
     "refresh_dim_labels": (jobs.refresh_dim_labels, refresh_sql.REFRESH_DIM_LABELS_SQL),
     "refresh_by_daily_file": (jobs.refresh_by_daily_file, refresh_sql.REFRESH_BY_DAILY_FILE_SQL),
+    "pr_close_hours_by_author": (jobs.pr_close_hours_by_author, breakdowns_sql.PR_CLOSE_HOURS_BY_AUTHOR_SQL),
+    "issue_reopen_rate": (jobs.issue_reopen_rate, history_sql.ISSUE_REOPEN_RATE_SQL),
 }
 
 ORDERED = {"top_labels"}

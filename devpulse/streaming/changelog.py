@@ -30,15 +30,45 @@ def write_batch(rows: DataFrame, batch_id: int, table_dir: str) -> None:
     rows.write.mode("overwrite").parquet(posixpath.join(changes_path(table_dir), f"batch_id={batch_id}"))
 
 
-def read_changes(spark: SparkSession, table_dir: str, schema: T.StructType, before_batch: int | None = None):
-    """All change rows with their ``batch_id`` (empty before the first batch)."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+def snapshots_path(table_dir: str) -> str:
+    return posixpath.join(table_dir, "snapshots")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        rows = spark.read.schema(full).parquet(changes_path(table_dir))
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        rows = spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType, at_most: int | None = None):
+    """The batch id of the newest snapshot (at or below ``at_most``), or None."""
+    full = T.StructType(schema.fields + [T.StructField("through_batch", T.LongType())])
+    snaps = _read_or_empty(spark, snapshots_path(table_dir), full)
+    if at_most is not None:
+        snaps = snaps.where(F.col("through_batch") <= F.lit(at_most))
+    # One number: a metadata lookup over the snapshot partitions.
+    return snaps.agg(F.max("through_batch")).first()[0]
+
+
+def read_changes(spark: SparkSession, table_dir: str, schema: T.StructType, before_batch: int | None = None):
+    """Change rows with their ``batch_id``: the latest snapshot, then the batches after it.
+
+    With ``before_batch`` only rows from batches below it are returned.
+    Empty before the first batch.
+    """
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    limit = None if before_batch is None else before_batch - 1
+    snap = latest_snapshot(spark, table_dir, schema, at_most=limit)
+    rows = _read_or_empty(spark, changes_path(table_dir), full)
+    if snap is not None:
+        rows = rows.where(F.col("batch_id") > F.lit(snap))
+        base = spark.read.schema(schema).parquet(
+            posixpath.join(snapshots_path(table_dir), f"through_batch={snap}")
+        ).withColumn("batch_id", F.lit(snap).cast("long"))
+        rows = base.unionByName(rows)
     if before_batch is not None:
         rows = rows.where(F.col("batch_id") < F.lit(before_batch))
     return rows
@@ -53,3 +83,18 @@ def current(spark: SparkSession, table_dir: str, schema: T.StructType, key: str,
             columns: list) -> DataFrame:
     """The table's current rows."""
     return resolve(read_changes(spark, table_dir, schema), key, order, columns)
+
+
+def compact(spark: SparkSession, table_dir: str, schema: T.StructType, key: str, order: list,
+            through_batch: int) -> None:
+    """Store the resolved rows of every batch up to ``through_batch`` as a snapshot.
+
+    The snapshot keeps the version columns, so resolving it together with
+    later batches gives the same rows as resolving the whole log.  Writing
+    the same snapshot again replaces it.
+    """
+    rows = read_changes(spark, table_dir, schema, before_batch=through_batch + 1)
+    resolved = resolve(rows, key, order, schema.fieldNames())
+    resolved.write.mode("overwrite").parquet(
+        posixpath.join(snapshots_path(table_dir), f"through_batch={through_batch}")
+    )

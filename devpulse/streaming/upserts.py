@@ -88,18 +88,28 @@ def current_issues(spark: SparkSession, table_dir: str) -> DataFrame:
     return changelog.current(spark, table_dir, ISSUE_CHANGE_SCHEMA, "issue_id", FACT_ORDER, schemas.DIM_ISSUE_COLUMNS)
 
 
-def upsert_pull_requests(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Keep the fact table current from a stream of raw pull-request records."""
+def upsert_pull_requests(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None,
+                         compact_every: int = 100):
+    """Keep the fact table current from a stream of raw pull-request records.
+
+    Every ``compact_every`` batches the change log is compacted into a
+    snapshot, so reading the table stays proportional to the table.
+    """
     def each(batch, batch_id):
         changelog.write_batch(fact_changes(batch), batch_id, table_dir)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(batch.sparkSession, table_dir, FACT_CHANGE_SCHEMA, "pr_id", FACT_ORDER, batch_id)
 
     return _start(stream, checkpoint, trigger, each)
 
 
-def upsert_issues(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+def upsert_issues(stream: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None,
+                  compact_every: int = 100):
     """Keep the issue dimension current from a stream of raw issue records."""
     def each(batch, batch_id):
         changelog.write_batch(issue_changes(batch), batch_id, table_dir)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(batch.sparkSession, table_dir, ISSUE_CHANGE_SCHEMA, "issue_id", FACT_ORDER, batch_id)
 
     return _start(stream, checkpoint, trigger, each)
 

@@ -26,12 +26,21 @@ from devpulse.sources import json_lines, read_issues, read_json_lines, read_pull
 REPORT_AS_OF = "2025-03-01T00:00:00Z"
 
 
-def _fact(spark, source_dir):
-    return model.fact_pull_requests(read_pull_requests(spark, source_dir))
+def _fact(spark, source_dir, *columns):
+    """The fact table, narrowed to ``columns`` when a job names the ones it uses."""
+    return model.fact_pull_requests(read_pull_requests(spark, source_dir), list(columns) or None)
 
 
-def _issues(spark, source_dir):
-    return model.dim_issues(read_issues(spark, source_dir))
+def _issues(spark, source_dir, *columns):
+    """The issue dimension, narrowed to ``columns`` when a job names the ones it uses."""
+    return model.dim_issues(read_issues(spark, source_dir), list(columns) or None)
+
+
+# Columns each family of jobs reads from the model tables.
+OPEN_AGE = ("state", "created_at", "milestone_id")
+MERGE_PAIR = ("issue_no", "created_at", "merged_at", "state", "milestone_id")
+ISSUE_SIDE = ("issue_no", "created_at")
+LINES = ("milestone_id", "additions", "deletions")
 
 
 def _labels(spark, source_dir):
@@ -99,22 +108,23 @@ def filter_merged_prs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pr_issue_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged pull requests paired with the issues of the same number."""
-    return metrics.pr_issue_join(_fact(spark, source_dir), _issues(spark, source_dir))
+    return metrics.pr_issue_join(_fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE))
 
 
 def open_pr_age_days(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Age in days of every still-open pull request at ``as_of``."""
-    return metrics.open_pr_age_days(_fact(spark, source_dir), as_of)
+    return metrics.open_pr_age_days(_fact(spark, source_dir, *OPEN_AGE), as_of)
 
 
 def issue_to_merge_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from issue creation to merge for every joined pair."""
-    return metrics.issue_to_merge_hours(metrics.pr_issue_join(_fact(spark, source_dir), _issues(spark, source_dir)))
+    pairs = metrics.pr_issue_join(_fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE))
+    return metrics.issue_to_merge_hours(pairs)
 
 
 def pr_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines changed by each pull request."""
-    return metrics.pr_line_changes(_fact(spark, source_dir))
+    return metrics.pr_line_changes(_fact(spark, source_dir, *LINES))
 
 
 def label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,17 +144,17 @@ def label_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def milestone_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total lines changed per milestone."""
-    return metrics.milestone_line_totals(_fact(spark, source_dir))
+    return metrics.milestone_line_totals(_fact(spark, source_dir, *LINES))
 
 
 def avg_open_pr_age(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Mean age in days of still-open pull requests at ``as_of``."""
-    return metrics.avg_open_pr_age(_fact(spark, source_dir), as_of)
+    return metrics.avg_open_pr_age(_fact(spark, source_dir, *OPEN_AGE), as_of)
 
 
 def avg_issue_to_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean hours from issue creation to merge."""
-    return metrics.avg_issue_to_merge(_fact(spark, source_dir), _issues(spark, source_dir))
+    return metrics.avg_issue_to_merge(_fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE))
 
 
 def top_labels(spark: SparkSession, source_dir: str, top_n: int = 3) -> DataFrame:
@@ -154,27 +164,31 @@ def top_labels(spark: SparkSession, source_dir: str, top_n: int = 3) -> DataFram
 
 def milestone_line_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and exact lower median of per-milestone line totals."""
-    return metrics.milestone_line_stats(_fact(spark, source_dir))
+    return metrics.milestone_line_stats(_fact(spark, source_dir, *LINES))
 
 
 def milestone_line_stats_assigned(spark: SparkSession, source_dir: str) -> DataFrame:
     """As milestone_line_stats, over real milestones only."""
-    return metrics.milestone_line_stats(_fact(spark, source_dir), include_unassigned=False)
+    return metrics.milestone_line_stats(_fact(spark, source_dir, *LINES), include_unassigned=False)
 
 
 def milestone_line_stats_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and sketch median (10% rank error) of per-milestone line totals."""
-    return metrics.milestone_line_stats(_fact(spark, source_dir), relative_error=0.1)
+    return metrics.milestone_line_stats(_fact(spark, source_dir, *LINES), relative_error=0.1)
 
 
 def median_issue_to_merge_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact lower median of issue-to-merge hours with the number of pairs."""
-    return metrics.median_issue_to_merge_hours(_fact(spark, source_dir), _issues(spark, source_dir))
+    return metrics.median_issue_to_merge_hours(
+        _fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE)
+    )
 
 
 def approx_merge_hours_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch 50th, 90th and 99th percentiles of issue-to-merge hours."""
-    return metrics.approx_merge_hours_percentiles(_fact(spark, source_dir), _issues(spark, source_dir))
+    return metrics.approx_merge_hours_percentiles(
+        _fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE)
+    )
 
 
 def activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -189,72 +203,86 @@ def activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) ->
 
 def open_pr_age_by_milestone(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Open pull requests and their mean age per milestone at ``as_of``."""
-    return breakdowns.open_pr_age_by_milestone(_fact(spark, source_dir), as_of)
+    return breakdowns.open_pr_age_by_milestone(_fact(spark, source_dir, *OPEN_AGE), as_of)
 
 
 def issue_to_merge_by_milestone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issue-to-merge pairs and mean hours per milestone."""
-    return breakdowns.issue_to_merge_by_milestone(_fact(spark, source_dir), _issues(spark, source_dir))
+    return breakdowns.issue_to_merge_by_milestone(
+        _fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE)
+    )
 
 
 def issue_to_merge_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issue-to-merge pairs and mean hours per UTC month of the merge."""
-    return breakdowns.issue_to_merge_by_month(_fact(spark, source_dir), _issues(spark, source_dir))
+    return breakdowns.issue_to_merge_by_month(
+        _fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE)
+    )
 
 
 def milestone_pr_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-milestone pull-request overview."""
-    return breakdowns.milestone_pr_summary(_fact(spark, source_dir))
+    return breakdowns.milestone_pr_summary(
+        _fact(spark, source_dir, "milestone_id", "state", "merged_at", "additions", "deletions")
+    )
 
 
 def author_pr_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-author pull-request overview."""
-    return breakdowns.author_pr_summary(_fact(spark, source_dir))
+    return breakdowns.author_pr_summary(
+        _fact(spark, source_dir, "user_id", "state", "merged_at", "additions", "deletions", "comments")
+    )
 
 
 def top_authors_by_lines(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` authors with the most lines changed."""
-    return breakdowns.top_authors_by_lines(_fact(spark, source_dir), k)
+    return breakdowns.top_authors_by_lines(_fact(spark, source_dir, "user_id", "additions", "deletions"), k)
 
 
 def open_pr_age_buckets(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Open pull requests per age band at ``as_of``."""
-    return breakdowns.open_pr_age_buckets(_fact(spark, source_dir), as_of)
+    return breakdowns.open_pr_age_buckets(_fact(spark, source_dir, *OPEN_AGE), as_of)
 
 
 def merged_prs_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged pull requests per UTC day."""
-    return breakdowns.merged_prs_per_day(_fact(spark, source_dir))
+    return breakdowns.merged_prs_per_day(_fact(spark, source_dir, "state", "merged_at"))
 
 
 def pr_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pull requests created, closed and merged per UTC month."""
-    return breakdowns.pr_monthly_activity(_fact(spark, source_dir))
+    return breakdowns.pr_monthly_activity(_fact(spark, source_dir, "state", "created_at", "closed_at", "merged_at"))
 
 
 def merged_prs_without_issue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged pull requests without an issue of their number."""
-    return breakdowns.merged_prs_without_issue(_fact(spark, source_dir), _issues(spark, source_dir))
+    return breakdowns.merged_prs_without_issue(
+        _fact(spark, source_dir, "issue_no", "state", "merged_at"), _issues(spark, source_dir, "issue_no")
+    )
 
 
 def issues_without_pr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issues whose number belongs to no pull request."""
-    return breakdowns.issues_without_pr(_fact(spark, source_dir), _issues(spark, source_dir))
+    return breakdowns.issues_without_pr(
+        _fact(spark, source_dir, "issue_no"), _issues(spark, source_dir, "issue_no", "state", "created_at")
+    )
 
 
 def closed_unmerged_share_by_milestone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of closed pull requests closed without a merge, per milestone."""
-    return breakdowns.closed_unmerged_share_by_milestone(_fact(spark, source_dir))
+    return breakdowns.closed_unmerged_share_by_milestone(_fact(spark, source_dir, "milestone_id", "state", "merged_at"))
 
 
 def issue_state_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current issues per (state, state_reason)."""
-    return metrics.issue_state_reason_counts(_issues(spark, source_dir))
+    return metrics.issue_state_reason_counts(_issues(spark, source_dir, "state", "state_reason"))
 
 
 def issue_close_hours_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and lower-median hours to close, per closing reason."""
-    return metrics.issue_close_hours_by_reason(_issues(spark, source_dir))
+    return metrics.issue_close_hours_by_reason(
+        _issues(spark, source_dir, "state", "state_reason", "created_at", "closed_at")
+    )
 
 
 # -- labels ----------------------------------------------------------------
@@ -262,13 +290,16 @@ def issue_close_hours_by_reason(spark: SparkSession, source_dir: str) -> DataFra
 def label_share_by_milestone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each label's share of its milestone's label assignments."""
     prs = read_pull_requests(spark, source_dir)
-    return label_analyses.label_share_by_milestone(model.dim_labels(prs), model.fact_pull_requests(prs))
+    fact = model.fact_pull_requests(prs, ["milestone_id"])
+    return label_analyses.label_share_by_milestone(model.dim_labels(prs), fact)
 
 
 def top_labels_per_milestone(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most used labels of each milestone."""
     prs = read_pull_requests(spark, source_dir)
-    return label_analyses.top_labels_per_milestone(model.dim_labels(prs), model.fact_pull_requests(prs), k)
+    return label_analyses.top_labels_per_milestone(
+        model.dim_labels(prs), model.fact_pull_requests(prs, ["milestone_id"]), k
+    )
 
 
 def label_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,7 +310,8 @@ def label_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
 def lines_per_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pull requests per label and their lines changed."""
     prs = read_pull_requests(spark, source_dir)
-    return label_analyses.lines_per_label(model.dim_labels(prs), model.fact_pull_requests(prs))
+    fact = model.fact_pull_requests(prs, ["additions", "deletions"])
+    return label_analyses.lines_per_label(model.dim_labels(prs), fact)
 
 
 def label_color_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,7 +455,7 @@ def refresh_by_daily_file(spark: SparkSession, source_dir: str, state_dir: str |
 
 def pr_close_hours_by_author(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed pull requests per author with mean and exact lower-median hours to close."""
-    return breakdowns.pr_close_hours_by_author(_fact(spark, source_dir))
+    return breakdowns.pr_close_hours_by_author(_fact(spark, source_dir, "user_id", "state", "created_at", "closed_at"))
 
 
 def issue_reopen_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,15 +47,31 @@ def shape_fact(records: DataFrame) -> DataFrame:
     return records.select(*fact_projection())
 
 
-def fact_pull_requests(raw_prs: DataFrame) -> DataFrame:
+def _narrow(projection: list, names: list, columns) -> tuple:
+    """The projections and names of ``columns`` (all when None), in table order."""
+    if columns is None:
+        return projection, names
+    wanted = set(columns)
+    unknown = wanted - set(names)
+    if unknown:
+        raise ValueError(f"unknown columns: {sorted(unknown)}")
+    keep = [i for i, n in enumerate(names) if n in wanted or i == 0]
+    return [projection[i] for i in keep], [names[i] for i in keep]
+
+
+def fact_pull_requests(raw_prs: DataFrame, columns=None) -> DataFrame:
     """One row per pull-request id from its current version.
 
-    Records are shaped to the 13 fact columns before the version choice, so
+    Records are shaped to the fact columns before the version choice, so
     the shuffle carries parsed timestamps and ids rather than raw text and
     whole structs, and the scan reads only the nested fields it needs.
+    ``columns`` narrows the table to the columns a query uses (``pr_id`` is
+    always kept); the winner is still one whole version, so the values of
+    a row always come from the same record.
     """
-    shaped = raw_prs.select(*fact_projection(), *[o.alias(f"_v{i}") for i, o in enumerate(version_order())])
-    return latest_per_key(shaped, "pr_id", [F.col("_v0"), F.col("_v1")], schemas.FACT_COLUMNS)
+    projection, names = _narrow(fact_projection(), schemas.FACT_COLUMNS, columns)
+    shaped = raw_prs.select(*projection, *[o.alias(f"_v{i}") for i, o in enumerate(version_order())])
+    return latest_per_key(shaped, "pr_id", [F.col("_v0"), F.col("_v1")], names)
 
 
 def issue_projection() -> list:
@@ -78,12 +94,13 @@ def issue_projection() -> list:
     ]
 
 
-def dim_issues(raw_issues: DataFrame) -> DataFrame:
-    """One row per issue id from its current version."""
-    shaped = raw_issues.select(*issue_projection(), F.col("exported_at").alias("_exported_at"))
-    return latest_per_key(
-        shaped, "issue_id", [F.col("updated_at"), F.col("_exported_at")], schemas.DIM_ISSUE_COLUMNS
+def dim_issues(raw_issues: DataFrame, columns=None) -> DataFrame:
+    """One row per issue id from its current version; ``columns`` narrows it as in the fact."""
+    projection, names = _narrow(issue_projection(), schemas.DIM_ISSUE_COLUMNS, columns)
+    shaped = raw_issues.select(
+        *projection, parse_time("updated_at").alias("_upd"), F.col("exported_at").alias("_exported_at")
     )
+    return latest_per_key(shaped, "issue_id", [F.col("_upd"), F.col("_exported_at")], names)
 
 
 # Bridge columns taken from one label element: output name and element field.

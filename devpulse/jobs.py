@@ -194,9 +194,8 @@ def approx_merge_hours_percentiles(spark: SparkSession, source_dir: str) -> Data
 def activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The four development-activity answers as a small table."""
     prs = read_pull_requests(spark, source_dir)
-    return metrics.activity_report(
-        model.fact_pull_requests(prs), _issues(spark, source_dir), model.dim_labels(prs), as_of
-    )
+    fact = model.fact_pull_requests(prs, sorted(set(OPEN_AGE + MERGE_PAIR + LINES)))
+    return metrics.activity_report(fact, _issues(spark, source_dir, *ISSUE_SIDE), model.dim_labels(prs), as_of)
 
 
 # -- breakdowns ------------------------------------------------------------

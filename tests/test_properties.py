@@ -250,3 +250,19 @@ def test_top_labels_plans_a_bounded_top_k(spark, small_dir):
 def test_scans_prune_columns(spark, small_dir):
     plan = jobs.avg_open_pr_age(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "body" not in plan and "labels" not in plan
+
+
+def test_answers_ignore_order_partitioning_and_exact_repeats(spark, small_dir):
+    from devpulse.sources import read_issues, read_pull_requests
+
+    prs = read_pull_requests(spark, small_dir)
+    issues = read_issues(spark, small_dir)
+
+    def report(p, i):
+        return spark_rows(metrics.activity_report(
+            model.fact_pull_requests(p), model.dim_issues(i), model.dim_labels(p), "2025-03-01T00:00:00Z"))
+
+    base = report(prs, issues)
+    shuffled_prs = prs.unionByName(prs.limit(50)).repartition(7).orderBy(F.rand(3))
+    shuffled_issues = issues.unionByName(issues.limit(50)).repartition(3)
+    assert_same(report(shuffled_prs, shuffled_issues), base)

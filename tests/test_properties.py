@@ -220,13 +220,16 @@ def test_json_lines_classes_on_made_up_lines(spark):
         '{"id": 1, "title": "Fa\\u00e7ade", "auto_merge": {"merge_method": "squash"}}',
         '{"id": 1, "labels": [{"id": "x"}]}',
         '{"id": 1} trailing',
+        '{"id": 1}{"id": 2}',
+        "null",
     ]
     lines = spark.createDataFrame(
         [(i, "f", i, dt.datetime(2025, 1, 10), t) for i, t in enumerate(texts)], schemas.RAW_JSON_LINES
     )
     reasons = {r.line_id: r.reason for r in json_lines.classify_lines(lines).collect()}
     assert reasons == {0: None, 1: "blank", 2: "malformed", 3: "malformed", 4: "not_object",
-                       5: "type_mismatch", 6: "type_mismatch", 7: None, 8: "type_mismatch", 9: "malformed"}
+                       5: "type_mismatch", 6: "type_mismatch", 7: None, 8: "type_mismatch", 9: "malformed",
+                       10: "malformed", 11: "not_object"}
     good = {r.line_id: r for r in json_lines.read_pr_json_export(lines).collect()}
     assert good[7].title == "Façade"
 

@@ -1,4 +1,4 @@
-"""Column expressions: time parsing, durations, line counts, rounding and JSON checks."""
+"""Column expressions: time parsing, durations, UTC calendar keys, line counts and rounding."""
 
 from devpulse.functions.time import (
     TIME_PATTERN,

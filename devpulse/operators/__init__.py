@@ -1,5 +1,6 @@
-"""Relational building blocks: version selection, ranking, shares and quantiles."""
+"""Relational building blocks: version selection, ranking, shares, quantiles and joins."""
 
+from devpulse.operators.joins import attach_scalars, join_null_safe
 from devpulse.operators.quantiles import approx_quantiles, lower_quantile
 from devpulse.operators.ranking import top_k, top_k_per_group
 from devpulse.operators.shares import with_share_of_total
@@ -7,6 +8,8 @@ from devpulse.operators.versions import latest_per_key, version_order
 
 __all__ = [
     "approx_quantiles",
+    "attach_scalars",
+    "join_null_safe",
     "latest_per_key",
     "lower_quantile",
     "top_k",

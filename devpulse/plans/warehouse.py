@@ -11,6 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse import schemas
 from devpulse.functions.time import utc_month
 from devpulse.plans import model, storage
 
@@ -25,6 +26,24 @@ def store_model(spark: SparkSession, tables: dict, folder: str) -> dict:
     return paths
 
 
+def read_model(spark: SparkSession, folder: str) -> dict:
+    """The three model tables stored by :func:`store_model` under ``folder``.
+
+    The metric and analysis functions take these DataFrames as they take
+    freshly built ones; reading the stored tables lets each query scan only
+    the columns it uses.
+    """
+    schemas_by_name = {
+        "fact_pull_requests": schemas.FACT_PULL_REQUESTS,
+        "dim_issues": schemas.DIM_ISSUES,
+        "dim_labels": schemas.DIM_LABELS,
+    }
+    return {
+        name: storage.read_table(spark, posixpath.join(folder, name), schema)
+        for name, schema in schemas_by_name.items()
+    }
+
+
 def stored_row_counts(spark: SparkSession, paths: dict) -> DataFrame:
     """(table_name, n_rows) of each stored table."""
     parts = [

@@ -269,3 +269,12 @@ def test_answers_ignore_order_partitioning_and_exact_repeats(spark, small_dir):
     shuffled_prs = prs.unionByName(prs.limit(50)).repartition(7).orderBy(F.rand(3))
     shuffled_issues = issues.unionByName(issues.limit(50)).repartition(3)
     assert_same(report(shuffled_prs, shuffled_issues), base)
+
+
+def test_metrics_on_the_stored_model(spark, small_dir, tmp_path):
+    from devpulse.plans import warehouse
+
+    jobs.build_warehouse_model(spark, small_dir, str(tmp_path))
+    stored = warehouse.read_model(spark, jobs.warehouse_folder(spark, str(tmp_path)))
+    got = metrics.avg_issue_to_merge(stored["fact_pull_requests"], stored["dim_issues"])
+    assert_same(spark_rows(got), spark_rows(jobs.avg_issue_to_merge(spark, small_dir)))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the breakdowns, over the raw export views.
+"""SQL (DuckDB dialect) stating the expected answers for the breakdowns, over the raw export views.
 
 ``as_of`` is fixed to 2025-03-01T00:00:00Z in these statements.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history queries, over the raw export views.
+"""SQL (DuckDB dialect) stating the expected answers for the history queries, over the raw export views.
 
 The snapshot instant is 2023-01-01T00:00:00Z; the month starts run from
 2019-02-01 to 2025-01-01.  Both are brute force: one version choice per

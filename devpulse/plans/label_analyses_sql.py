@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the label analyses, over the raw export views."""
+"""SQL (DuckDB dialect) stating the expected answers for the label analyses, over the raw export views."""
 
 from devpulse.plans.model_sql import DIM_LABELS_CTE, FACT_CTE, rnd2, with_ctes
 

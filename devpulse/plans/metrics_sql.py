@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the development-activity metrics.
+"""SQL (DuckDB dialect) stating the expected answers for the development-activity metrics.
 
 ``as_of`` is fixed to 2025-03-01T00:00:00Z in these statements.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse model.
+"""SQL (DuckDB dialect) stating the expected answers for the warehouse model.
 
 Each constant states what one query returns, over views named after the raw
 export tables (``pull_requests``, ``issues``, ``pr_json_lines``).  The tests

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks, over the raw export views."""
+"""SQL (DuckDB dialect) stating the expected answers for the data-quality checks, over the raw export views."""
 
 from devpulse.plans.model_sql import DIM_ISSUES_CTE, ts, with_ctes
 

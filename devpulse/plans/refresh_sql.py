@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the refreshes, over the raw export views."""
+"""SQL (DuckDB dialect) stating the expected answers for the refreshes, over the raw export views."""
 
 from devpulse.plans.model_sql import DIM_LABELS_CTE, FACT_CTE, ts, with_ctes
 from devpulse.sources.json_lines_sql import CLASSIFIED_CTE, GOOD_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored model, over the raw export views."""
+"""SQL (DuckDB dialect) stating the expected answers for the stored model, over the raw export views."""
 
 from devpulse.plans.breakdowns_sql import utc_month
 from devpulse.plans.model_sql import DIM_ISSUES_CTE, DIM_LABELS_CTE, FACT_CTE, with_ctes

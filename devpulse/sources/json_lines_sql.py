@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the JSON Lines export checks, over ``pr_json_lines``.
+"""SQL (DuckDB dialect) stating the expected answers for the JSON Lines export checks, over ``pr_json_lines``.
 
 DuckDB's JSON functions judge validity and value types independently of
 Spark's variant parser, which makes them a useful cross-check.

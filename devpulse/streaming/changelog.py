@@ -8,7 +8,12 @@ the table's version order.  Because the order, not the arrival, decides, a
 stale version that arrives late never replaces a newer one and an exact
 repeat changes nothing.  Writing a batch costs only the batch; reading
 resolves with one partial aggregation per key, with no state kept on the
-driver.  :func:`compact` folds the log into one batch to keep reads short.
+Spark driver.
+
+:func:`compact` bounds the read cost: it stores the resolved rows up to a
+batch as a snapshot (``snapshots/through_batch=<n>``), and readers then take
+the latest snapshot plus only the change batches after it.  Older change
+folders are left in place for a retention policy to remove.
 """
 
 import posixpath

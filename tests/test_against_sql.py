@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns the same rows as DuckDB."""
+"""Each query with an SQL statement of its expected answer returns the same rows as DuckDB."""
 
 import os
 

@@ -72,3 +72,17 @@ def test_lower_median_matches_brute_force(spark, pairs):
         if values:
             want[g] = float(values[math.ceil(len(values) / 2) - 1])
     assert got == want
+
+
+def test_lower_median_with_one_value_holding_a_third_of_a_group(spark):
+    # Made-up values: 1,000 copies of one value among 3,000, in two groups and a null group.
+    rows = [("hot", 7) for _ in range(1000)] + [("hot", v) for v in range(-1000, 1000)]
+    rows += [(None, v % 13) for v in range(500)] + [("cold", v * 3) for v in range(7)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(5)
+    got = {r.g: (r.n, r.quantile) for r in lower_quantile(df, "v", 0.5, by=["g"], accuracy=50).collect()}
+    for g in {r[0] for r in rows}:
+        values = sorted(r[1] for r in rows if r[0] == g)
+        assert got[g] == (len(values), float(values[math.ceil(len(values) / 2) - 1]))
+    whole = lower_quantile(df, "v", 0.9, accuracy=50).first()
+    values = sorted(r[1] for r in rows)
+    assert whole.quantile == float(values[math.ceil(0.9 * len(values)) - 1])

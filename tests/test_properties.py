@@ -278,3 +278,13 @@ def test_metrics_on_the_stored_model(spark, small_dir, tmp_path):
     stored = warehouse.read_model(spark, jobs.warehouse_folder(spark, str(tmp_path)))
     got = metrics.avg_issue_to_merge(stored["fact_pull_requests"], stored["dim_issues"])
     assert_same(spark_rows(got), spark_rows(jobs.avg_issue_to_merge(spark, small_dir)))
+
+
+@pytest.mark.parametrize("name", ["activity_report", "milestone_line_stats", "issue_close_hours_by_reason",
+                                  "label_cooccurrence", "open_pr_age_history", "late_arrivals",
+                                  "read_pr_json_export", "type_conformance_pr_json", "top_labels_per_milestone"])
+def test_building_a_query_runs_no_job(spark, small_dir, name):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    getattr(jobs, name)(spark, small_dir)
+    assert set(tracker.getJobIdsForGroup(None)) == before

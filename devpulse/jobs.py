@@ -37,8 +37,8 @@ def _issues(spark, source_dir, *columns):
 
 
 # Columns each family of jobs reads from the model tables.
-OPEN_AGE = ("state", "created_at", "milestone_id")
-MERGE_PAIR = ("issue_no", "created_at", "merged_at", "state", "milestone_id")
+OPEN_AGE = ("state", "created_at")
+MERGE_PAIR = ("issue_no", "created_at", "merged_at", "state")
 ISSUE_SIDE = ("issue_no", "created_at")
 LINES = ("milestone_id", "additions", "deletions")
 
@@ -202,13 +202,13 @@ def activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) ->
 
 def open_pr_age_by_milestone(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Open pull requests and their mean age per milestone at ``as_of``."""
-    return breakdowns.open_pr_age_by_milestone(_fact(spark, source_dir, *OPEN_AGE), as_of)
+    return breakdowns.open_pr_age_by_milestone(_fact(spark, source_dir, *OPEN_AGE, "milestone_id"), as_of)
 
 
 def issue_to_merge_by_milestone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issue-to-merge pairs and mean hours per milestone."""
     return breakdowns.issue_to_merge_by_milestone(
-        _fact(spark, source_dir, *MERGE_PAIR), _issues(spark, source_dir, *ISSUE_SIDE)
+        _fact(spark, source_dir, *MERGE_PAIR, "milestone_id"), _issues(spark, source_dir, *ISSUE_SIDE)
     )
 
 

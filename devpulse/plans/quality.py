@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.time import is_offset_form, parse_time
-from devpulse.operators.joins import attach_scalars
 
 # Time text columns checked in each raw export.
 PULL_REQUEST_TIME_COLUMNS = ["created_at", "updated_at", "closed_at", "merged_at"]
@@ -154,19 +153,18 @@ def late_and_stale(df: DataFrame, table_name: str) -> DataFrame:
     the greatest update time of strictly earlier exports.
     """
     shaped = df.select("id", "exported_at", parse_time("updated_at").alias("upd"))
-    late = shaped.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("exported_at") > F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), F.col("upd"))).alias(
-            "late_rows"
-        ),
-    )
     counted = shaped.groupBy("id", "exported_at", "upd").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("id").orderBy(F.unix_micros("exported_at")).rangeBetween(Window.unboundedPreceding, -1)
     flagged = counted.withColumn("_prev", F.max("upd").over(w))
-    stale = flagged.agg(F.coalesce(F.sum(F.when(F.col("_prev") > F.col("upd"), F.col("_n"))), F.lit(0)).cast("long")
-                        .alias("stale_rows"))
-    return attach_scalars(late, stale).select(
-        F.lit(table_name).alias("table_name"), "n_rows", "late_rows", "stale_rows"
+    # Lateness depends only on the grouped columns, so one pass over the
+    # collapsed rows gives every count.
+    is_late = F.col("exported_at") > F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), F.col("upd"))
+    return flagged.agg(
+        F.lit(table_name).alias("table_name"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum(F.when(is_late, F.col("_n"))), F.lit(0)).cast("long").alias("late_rows"),
+        F.coalesce(F.sum(F.when(F.col("_prev") > F.col("upd"), F.col("_n"))), F.lit(0)).cast("long")
+        .alias("stale_rows"),
     )
 
 

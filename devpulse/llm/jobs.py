@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import bpe, decontamination, outlier_rules, sharding, token_counts
+from devpulse.llm import bpe, decontamination, language, near_duplicates, outlier_rules, quality, sharding, token_counts
 from devpulse.llm.stored import stored
 
 
@@ -87,3 +87,35 @@ def reject_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", *outlier_rules.STATISTICS, failed.alias("base_failed"),
         (~failed & (F.col("distance") <= outlier_rules.CUTOFF)).alias("kept"), "distance",
     )
+
+
+def _fold(folds: int):
+    """The part of the data that a document falls into, by its id alone."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def score_quality(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Quality score of each document by a model that never saw the labels of one fold in four."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    model = quality.train(docs, labels.where(_fold(4) != 2))
+    return docs.select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), quality.score(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of each document by a network that never saw one fold in three."""
+    docs = _table(spark, source_dir, "documents")
+    languages, weights = language.train(docs.where(_fold(3) != 1))
+    found = language.identify(F.col("text"), languages, weights)
+    return docs.select("doc_id", (_fold(3) == 1).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.*")
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near-duplicates of each document; the one with the smallest id is kept."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, source_dir, "documents"))
+    return groups.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
+    )

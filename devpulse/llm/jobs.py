@@ -12,7 +12,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import bpe, decontamination, language, near_duplicates, outlier_rules, quality, sharding, token_counts
+from devpulse.llm import (
+    bpe,
+    decontamination,
+    language,
+    line_templates,
+    near_duplicates,
+    outlier_rules,
+    paragraphs,
+    quality,
+    sharding,
+    token_counts,
+)
 from devpulse.llm.stored import stored
 
 
@@ -119,3 +130,13 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
     )
+
+
+def find_repeated_paragraphs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paragraphs to remove because an equal or nearly equal one stands earlier in the corpus."""
+    return paragraphs.repeated_paragraphs(_table(spark, source_dir, "documents"))
+
+
+def remove_boilerplate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(_table(spark, source_dir, "documents")).select("doc_id", "text", "n_dropped")

@@ -74,11 +74,17 @@ def _similar_sets(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(similar, pa.bool_())
 
 
+def _hold_all(left: str, right: str) -> Column:
+    """Whether both sketches are the whole set."""
+    return (F.size(f"{left}.sketch") == F.col(f"{left}.n_shingles")) & (
+        F.size(f"{right}.sketch") == F.col(f"{right}.n_shingles"))
+
+
 def _may_be_similar(left: str, right: str) -> Column:
     """Whether two sketches allow a similarity of 0.75; exact where both hold their whole set."""
     a, b = (lambda c: F.col(f"{left}.{c}")), (lambda c: F.col(f"{right}.{c}"))
     shared = F.size(F.array_intersect(a("sketch"), b("sketch")))
-    whole = F.greatest(a("n_shingles"), b("n_shingles")) <= SKETCH
+    whole = _hold_all(left, right)
     exact = 175 * shared >= 75 * (a("n_shingles") + b("n_shingles"))
     sizes = 4 * F.least(a("n_shingles"), b("n_shingles")) >= 3 * F.greatest(a("n_shingles"), b("n_shingles"))
     fewest = F.least(F.size(a("sketch")), F.size(b("sketch")))
@@ -109,6 +115,38 @@ def _lists(firsts: DataFrame) -> DataFrame:
     return shared.where("place <= size - needed + 1").select("value", "id", "often")
 
 
+def similar_links(lists: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar sets which share a list, though not every such pair.
+
+    ``lists`` has ``value`` and ``id``; ``known`` has ``id``, ``n_shingles``, ``sketch`` and
+    ``lists``, the values of the id's lists in one order common to all ids; ``sets`` has ``id`` and
+    ``shingles`` of every set that is larger than its sketch or similar to such a set.
+    """
+    leaders = lists.groupBy("value").agg(F.min("id").alias("a"))
+    led = lists.join(leaders, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+    pairs = (
+        led.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id"))
+        .where(_may_be_similar("x", "y")).select("a", "b", _hold_all("x", "y").alias("decided"))
+    )
+    links = stored(_verified(pairs, sets), "links")
+
+    # What is left: pairs of a list whose documents are not in one component yet.
+    parts = connected_components(links)
+    placed = lists.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
+        "value", "id", F.coalesce("component", "id").alias("part"))
+    mixed = placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    members = stored(placed.join(mixed.select("value"), "value").join(known, "id"), "members")
+    x, y = members.alias("x"), members.alias("y")
+    apart = (
+        (F.col("x.value") == F.col("y.value")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.part") != F.col("y.part"))
+        # A pair is looked at in the first list that it shares.
+        & (F.element_at(F.array_intersect("x.lists", "y.lists"), 1) == F.col("x.value"))
+        & _may_be_similar("x", "y")
+    )
+    pairs = x.join(y, apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), _hold_all("x", "y").alias("decided"))
+    return stored(links.union(_verified(pairs, sets)), "links")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component``, the smallest id of the row's group, for every row.
 
@@ -133,35 +171,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     listed = lists.groupBy("id").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("often", "value"))), lambda x: x.value).alias("lists"))
     known = stored(texts.select("id", "n_shingles", "sketch").join(listed, "id"), "known")
-    long_ids = known.where(F.col("n_shingles") > SKETCH).select("id").distinct()
+    # Those that sketches may leave undecided: a larger set, or one that may be similar to it.
+    long_ids = known.where(F.col("n_shingles") >= 0.75 * SKETCH).select("id").distinct()
     sets = stored(docs.join(long_ids, "id", "left_semi").select(
         "id", F.arrow_udf(_packed_sets, "binary")(F.col("text")).alias("shingles")), "sets")
 
-    leaders = lists.groupBy("value").agg(F.min("id").alias("a"))
-    led = lists.join(leaders, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
-    whole = F.greatest("x.n_shingles", "y.n_shingles") <= SKETCH
-    pairs = (
-        led.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id"))
-        .where(_may_be_similar("x", "y")).select("a", "b", whole.alias("decided"))
-    )
-    links = stored(_verified(pairs, sets), "links")
-
-    # What is left: pairs of a list whose documents are not in one component yet.
-    parts = connected_components(links)
-    placed = lists.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
-        "value", "id", F.coalesce("component", "id").alias("part"))
-    mixed = placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    members = stored(placed.join(mixed.select("value"), "value").join(known, "id"), "members")
-    x, y = members.alias("x"), members.alias("y")
-    apart = (
-        (F.col("x.value") == F.col("y.value")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.part") != F.col("y.part"))
-        # A pair is looked at in the first list that it shares.
-        & (F.element_at(F.array_intersect("x.lists", "y.lists"), 1) == F.col("x.value"))
-        & _may_be_similar("x", "y")
-    )
-    pairs = x.join(y, apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), whole.alias("decided"))
-    links = stored(links.union(_verified(pairs, sets)), "links")
-
+    links = similar_links(lists, known, sets)
     groups = connected_components(links.union(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return sketched.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component"))

@@ -408,10 +408,12 @@ def build_warehouse_model(spark: SparkSession, source_dir: str, root: str | None
 
 
 def write_model_roundtrip(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the model in ``folder`` (a fresh one by default) and report key figures read back."""
+    """Store the model in ``folder`` (a fresh one by default), compare it with the built one and report key figures."""
     folder = folder or storage.fresh_location(spark, "model_roundtrip")
     prs = read_pull_requests(spark, source_dir)
-    paths = warehouse.store_model(spark, model.build_model(prs, read_issues(spark, source_dir)), folder)
+    built = model.build_model(prs, read_issues(spark, source_dir))
+    paths = warehouse.store_model(spark, built, folder)
+    warehouse.check_stored(spark, built, paths)
     return warehouse.roundtrip_figures(spark, paths)
 
 
@@ -431,8 +433,10 @@ def _refreshed(spark: SparkSession, name: str, df: DataFrame, root: str | None)
 
 
 def refresh_model(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """The fact table refreshed with the JSON Lines export, stored at a new location."""
-    winners = refresh.export_winners(read_json_lines(spark, source_dir))
+    """The fact table refreshed with the JSON Lines export; the result and the export's bad lines are stored."""
+    lines = read_json_lines(spark, source_dir)
+    storage.write_table(json_lines.quarantine(lines), storage.fresh_location(spark, "quarantine", root))
+    winners = refresh.export_winners(lines)
     out = refresh.refresh_fact(_fact(spark, source_dir), refresh.shape_refresh_rows(winners))
     return _refreshed(spark, "refresh_model", out, root)
 

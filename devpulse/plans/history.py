@@ -120,9 +120,10 @@ def open_pr_age_history(spark: SparkSession, raw_prs: DataFrame, first: str = "2
 def issue_reopen_rate(raw_issues: DataFrame) -> DataFrame:
     """Per milestone of the current issue version: issues, and those ever reopened after a close.
 
-    An issue counts as reopened when, ordering its exported versions by the
-    version rule, a version with state ``closed`` is followed by a later
-    version with state ``open``.  Exact repeats and stale late arrivals do
+    An issue counts as reopened when a version has the state reason
+    ``reopened``, or when among its exported versions with a valid update time
+    one with state ``closed`` is followed by a later one with state ``open``.
+    Exact repeats and stale late arrivals do
     not reorder the history, because the order is the parsed update time,
     then the export time.  Computed per issue with a window over its own
     versions (an issue has a handful), after collapsing exact repeats.
@@ -132,20 +133,22 @@ def issue_reopen_rate(raw_issues: DataFrame) -> DataFrame:
         parse_time("updated_at").alias("upd"),
         "exported_at",
         "state",
+        F.equal_null("state_reason", F.lit("reopened")).alias("marked"),
         F.col("milestone.id").alias("milestone_id"),
     ).distinct()
     w = Window.partitionBy("id").orderBy(F.asc_nulls_first("upd"), "exported_at", "state", "milestone_id")
     flagged = versions.select(
         "id",
         "milestone_id",
-        F.max(F.when(F.col("state") == F.lit("closed"), F.lit(1)).otherwise(F.lit(0)))
+        F.max(F.when((F.col("state") == F.lit("closed")) & F.col("upd").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
         .over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_closed_before"),
         "state",
+        "marked",
         F.row_number().over(w.orderBy(F.desc_nulls_last("upd"), F.desc("exported_at"), F.desc("state"),
                                       F.desc("milestone_id"))).alias("_rn_desc"),
     )
     per_issue = flagged.groupBy("id").agg(
-        F.max(F.when((F.col("state") == F.lit("open")) & (F.col("_closed_before") == 1), F.lit(1))
+        F.max(F.when(F.col("marked") | ((F.col("state") == F.lit("open")) & (F.col("_closed_before") == 1)), F.lit(1))
               .otherwise(F.lit(0))).alias("reopened"),
         F.max(F.when(F.col("_rn_desc") == 1, F.struct(F.lit(1).alias("_c"), F.col("milestone_id").alias("m"))))
         .alias("_cur"),

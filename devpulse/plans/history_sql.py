@@ -36,10 +36,11 @@ FROM months m LEFT JOIN snap s ON s.t = m.t
 GROUP BY m.t"""
 
 ISSUE_REOPEN_RATE_SQL = f"""
-WITH v AS (SELECT DISTINCT id, {ts('updated_at')} AS upd, exported_at, state, milestone.id AS milestone_id
+WITH v AS (SELECT DISTINCT id, {ts('updated_at')} AS upd, exported_at, state,
+                  coalesce(state_reason = 'reopened', false) AS marked, milestone.id AS milestone_id
            FROM issues),
 f AS (SELECT *,
-             max(CASE WHEN state = 'closed' THEN 1 ELSE 0 END) OVER (
+             max(CASE WHEN state = 'closed' AND upd IS NOT NULL THEN 1 ELSE 0 END) OVER (
                PARTITION BY id ORDER BY upd ASC NULLS FIRST, exported_at, state ASC NULLS FIRST,
                                         milestone_id ASC NULLS FIRST
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closed_before,
@@ -47,7 +48,7 @@ f AS (SELECT *,
                PARTITION BY id ORDER BY upd DESC NULLS LAST, exported_at DESC, state DESC NULLS LAST,
                                         milestone_id DESC NULLS LAST) AS rn
       FROM v),
-per AS (SELECT id, max(CASE WHEN state = 'open' AND closed_before = 1 THEN 1 ELSE 0 END) AS reopened,
+per AS (SELECT id, max(CASE WHEN marked OR (state = 'open' AND closed_before = 1) THEN 1 ELSE 0 END) AS reopened,
                max(CASE WHEN rn = 1 THEN milestone_id END) AS milestone_id
         FROM f GROUP BY id)
 SELECT milestone_id, count(*) AS issues, CAST(sum(reopened) AS BIGINT) AS reopened_issues,

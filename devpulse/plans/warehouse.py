@@ -67,6 +67,15 @@ def key_figures(df: DataFrame, table_name: str, key: str) -> DataFrame:
     )
 
 
+def check_stored(spark: SparkSession, built: dict, paths: dict) -> None:
+    """Raise ``ValueError`` if a stored table does not hold exactly the rows that were built."""
+    for name, path in paths.items():
+        stored = storage.read_table(spark, path)
+        rows = built[name].select(*stored.columns)
+        if not rows.exceptAll(stored).isEmpty() or not stored.exceptAll(rows).isEmpty():
+            raise ValueError(f"the stored table {name} differs from the one built")
+
+
 def roundtrip_figures(spark: SparkSession, paths: dict) -> DataFrame:
     """Key figures of each stored table, computed on the rows read back."""
     parts = [key_figures(storage.read_table(spark, p), name, MODEL_KEYS[name]) for name, p in paths.items()]
@@ -82,18 +91,17 @@ def with_created_month(fact: DataFrame) -> DataFrame:
 
 
 def store_partitioned_fact(spark: SparkSession, fact: DataFrame, path: str,
-                           table: str = "fact_pull_requests", spread: int = 8) -> DataFrame:
+                           table: str = "fact_pull_requests") -> DataFrame:
     """Store the fact table partitioned by creation month and register it as ``table``.
 
-    Rows are clustered by month and a hash of ``pr_id`` into ``spread``
-    slices before the write, so each task writes into few partitions, a
-    month has at most ``spread`` files, and a very large month is written
-    by ``spread`` tasks rather than one.  A null creation time goes to the
+    Rows are clustered by month before the write, so each task writes into
+    few partitions; adaptive execution splits large months by size and
+    merges small ones.  A null creation time goes to the
     default (null) partition.  Returns the registered table.
     """
     monthly = with_created_month(fact)
     (
-        monthly.repartition("created_month", F.pmod(F.xxhash64("pr_id"), F.lit(spread)))
+        monthly.hint("rebalance", "created_month")
         .write.mode("overwrite")
         .partitionBy("created_month")
         .option("path", path)

@@ -14,7 +14,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from devpulse import jobs, schemas
-from devpulse.plans import metrics, model, protect, refresh
+from devpulse.plans import history, metrics, model, protect, refresh, warehouse
 from devpulse.sources import json_lines
 from tests.compare import assert_same, spark_rows
 
@@ -222,6 +222,9 @@ def test_json_lines_classes_on_made_up_lines(spark):
         '{"id": 1} trailing',
         '{"id": 1}{"id": 2}',
         "null",
+        '{"id":1}] garbage }',
+        '{"id":1}],[{"id":2}',
+        "1],[2",
     ]
     lines = spark.createDataFrame(
         [(i, "f", i, dt.datetime(2025, 1, 10), t) for i, t in enumerate(texts)], schemas.RAW_JSON_LINES
@@ -229,7 +232,7 @@ def test_json_lines_classes_on_made_up_lines(spark):
     reasons = {r.line_id: r.reason for r in json_lines.classify_lines(lines).collect()}
     assert reasons == {0: None, 1: "blank", 2: "malformed", 3: "malformed", 4: "not_object",
                        5: "type_mismatch", 6: "type_mismatch", 7: None, 8: "type_mismatch", 9: "malformed",
-                       10: "malformed", 11: "not_object"}
+                       10: "malformed", 11: "not_object", 12: "malformed", 13: "malformed", 14: "malformed"}
     good = {r.line_id: r for r in json_lines.read_pr_json_export(lines).collect()}
     assert good[7].title == "Façade"
 
@@ -288,3 +291,52 @@ def test_building_a_query_runs_no_job(spark, small_dir, name):
     before = set(tracker.getJobIdsForGroup(None))
     getattr(jobs, name)(spark, small_dir)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_daily_files_that_arrive_later_are_applied(spark, tmp_path):
+    # Made-up export lines of two days; the second file arrives after the first run.
+    def line(i, day, pr, updated):
+        text = '{"id": %d, "number": %d, "updated_at": "%s", "labels": []}' % (pr, pr, updated)
+        return (i, f"export-{day}", i, dt.datetime(2025, 1, day), text)
+
+    rows = [line(1, 1, 10, "2025-01-01T00:00:00Z"), line(2, 1, 11, "2025-01-01T00:00:00Z"),
+            line(3, 2, 11, "2025-01-02T00:00:00Z"), line(4, 2, 12, "2025-01-02T00:00:00Z")]
+    lines = spark.createDataFrame(rows, schemas.RAW_JSON_LINES)
+    base = model.fact_pull_requests(spark.createDataFrame([], schemas.RAW_PULL_REQUESTS))
+    apply = lambda df: sorted(map(tuple, refresh.apply_daily_files(spark, base, df, str(tmp_path / "state")).collect()))
+    first = [("export-1", 2, 0, 2)]
+    assert apply(lines.where("file_name = 'export-1'")) == first
+    assert apply(lines) == [*first, ("export-2", 1, 1, 3)]
+    assert apply(lines) == [*first, ("export-2", 1, 1, 3)]
+
+
+def test_reopened_issues(spark):
+    # Made-up histories: closed then open; closed with an unparsable time; marked as reopened.
+    def version(i, updated, state, day, reason=None):
+        return {"id": i, "updated_at": updated, "state": state, "state_reason": reason, "exported_at": dt.datetime(2025, 1, day)}
+
+    rows = [version(1, "2024-01-01T00:00:00Z", "closed", 1), version(1, "2024-01-02T00:00:00Z", "open", 2),
+            version(2, "2024-01-01T00:00:00Z", "open", 1), version(2, "unknown", "closed", 2),
+            version(3, "2024-01-01T00:00:00Z", "open", 1, "reopened"), version(4, "2024-01-01T00:00:00Z", "open", 1)]
+    raw = spark.createDataFrame([[r.get(c) for c in schemas.RAW_ISSUES.names] for r in rows], schemas.RAW_ISSUES)
+    [total] = history.issue_reopen_rate(raw).collect()
+    assert (total.issues, total.reopened_issues) == (4, 2)
+
+
+def test_stored_model_is_compared_with_the_built_one(spark, small_dir, tmp_path):
+    built = model.build_model(jobs.read_pull_requests(spark, small_dir), jobs.read_issues(spark, small_dir))
+    paths = warehouse.store_model(spark, built, str(tmp_path))
+    warehouse.check_stored(spark, built, paths)
+    for name, table in built.items():
+        altered = {**built, name: table.union(table.limit(1))}
+        with pytest.raises(ValueError, match=name):
+            warehouse.check_stored(spark, altered, paths)
+
+
+def test_refresh_stores_the_bad_lines(spark, small_dir, tmp_path):
+    jobs.refresh_model(spark, small_dir, root=str(tmp_path))
+    [folder] = (tmp_path / "devpulse" / "quarantine").iterdir()
+    bad = [r.line_id for r in spark.read.parquet(str(folder)).collect()]
+    lines = jobs.read_json_lines(spark, small_dir)
+    good = [r.line_id for r in json_lines.typed_records(json_lines.classify_lines(lines)).select("line_id").collect()]
+    assert bad and sorted(good + bad) == sorted(r.line_id for r in lines.select("line_id").collect())

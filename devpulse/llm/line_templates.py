@@ -22,7 +22,8 @@ MOST_DROPPED = 0.5
 
 def template_keys(tokens: Column) -> Column:
     """Hashes of the templates that a line with these tokens may belong to."""
-    fields = F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), F.lit("<*>")).otherwise(t))
+    constant = F.exists(tokens, lambda t: ~t.rlike("[0-9]"))  # a row of mere numbers stands for itself
+    fields = F.transform(tokens, lambda t: F.when(constant & t.rlike("[0-9]"), F.lit("<*>")).otherwise(t))
     size = F.size(tokens)
     middle = (F.lit(DEPTH) + (size - DEPTH) / 2).cast("int")
     return F.when(size < LEAST_TOKENS, F.array(F.xxhash64(fields))).otherwise(F.array(

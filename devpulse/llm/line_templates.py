@@ -8,9 +8,14 @@ lines must agree in all tokens.  Only hashes and counts of template keys are shu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.llm.stored import stored
+from devpulse.llm.words import mix, runs, split_words, text_slices, word_hashes
+
 #: Leading tokens that lead to a leaf, and the tokens a line needs to have variable halves.
 DEPTH, LEAST_TOKENS = 3, 11
 #: Documents in which a template must occur to be boilerplate.
@@ -20,16 +25,49 @@ LEAST_DOCUMENTS = 10
 MOST_DROPPED = 0.5
 
 
-def template_keys(tokens: Column) -> Column:
-    """Hashes of the templates that a line with these tokens may belong to."""
-    constant = F.exists(tokens, lambda t: ~t.rlike("[0-9]"))  # a row of mere numbers stands for itself
-    fields = F.transform(tokens, lambda t: F.when(constant & t.rlike("[0-9]"), F.lit("<*>")).otherwise(t))
-    size = F.size(tokens)
-    middle = (F.lit(DEPTH) + (size - DEPTH) / 2).cast("int")
-    return F.when(size < LEAST_TOKENS, F.array(F.xxhash64(fields))).otherwise(F.array(
-        F.xxhash64(size, F.lit("left"), F.slice(fields, F.lit(1), middle)),
-        F.xxhash64(size, F.lit("right"), F.slice(fields, F.lit(1), F.lit(DEPTH)), F.slice(fields, middle + 1, size)),
-    ))
+_LINES = "array<struct<line: int, size: int, of: int, keys: array<bigint>>>"
+_FIELD = np.uint64(0x2545F4914F6CDD1D)  # stands for a variable field
+_DIGIT = np.zeros(256, bool)
+_DIGIT[0x30:0x3A] = True
+
+
+def template_keys(tokens: np.ndarray) -> list[int]:
+    """Hashes of the templates that a line with these (hashed) tokens may belong to."""
+    size = len(tokens)
+    placed = mix(tokens ^ mix(np.arange(1, size + 1, dtype=np.uint64)))
+    if size < LEAST_TOKENS:
+        sums = [placed.sum()]
+    else:
+        middle = DEPTH + (size - DEPTH) // 2
+        sums = [placed[:middle].sum() + np.uint64(1), placed[:DEPTH].sum() + placed[middle:].sum() + np.uint64(2)]
+    return mix(np.array(sums, np.uint64) ^ mix(np.full(len(sums), size, np.uint64))).view(np.int64).tolist()
+
+
+def _keyed_lines(texts: pa.Array) -> pa.Array:
+    """Of each text, the lines with tokens: number, tokens, tokens of the whole text and template keys."""
+    rows = []
+    for part in text_slices(texts):
+        words = split_words(part)
+        data, text, hashes = words.data, words.text, word_hashes(words)
+        digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
+        variable = digits[words.end] > digits[words.start]
+        breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
+        start, end = runs(data != 0x0A, text)
+        first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
+        lines = np.searchsorted(start, text)
+        for i, (a, b) in enumerate(zip(lines, lines[1:])):
+            of, found = int(words.first[i + 1] - words.first[i]), []
+            for k in range(a, b):
+                line = slice(first[k], last[k])
+                if first[k] == last[k]:
+                    continue
+                fields = variable[line]  # a row of mere numbers stands for itself
+                tokens = hashes[line] if fields.all() else np.where(fields, _FIELD, hashes[line])
+                found.append({"line": int(breaks[start[k]] - breaks[text[i]]), "size": len(tokens), "of": of,
+                              "keys": template_keys(tokens)})
+            rows.append(found)
+    item = pa.struct([("line", pa.int32()), ("size", pa.int32()), ("of", pa.int32()), ("keys", pa.list_(pa.int64()))])
+    return pa.array(rows, pa.list_(item))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -40,17 +78,16 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: i
     """
     docs = docs.drop("n_dropped")
     row = F.xxhash64(*[c for c in docs.columns if docs.schema[c].dataType.typeName() != "map"])
-    lines = docs.select(row.alias("_row"), F.posexplode(F.split(text, "\n")).alias("line", "words")).select(
-        "_row", "line", F.filter(F.split("words", r"\s+"), lambda t: t != "").alias("tokens")
-    ).where(F.size("tokens") > 0).select("_row", "line", F.size("tokens").alias("size"), template_keys(F.col("tokens")).alias("keys"))
-    keys = lines.select("_row", "line", "size", F.explode("keys").alias("key"))
+    lines = docs.select(row.alias("_row"), F.explode(F.arrow_udf(_keyed_lines, _LINES)(F.col(text))).alias("l"))
+    keys = stored(lines.select("_row", "l.line", "l.size", "l.of", F.explode("l.keys").alias("key")), "line_keys")
     recurring = keys.select("key", "_row").distinct().groupBy("key").count().where(F.col("count") >= least_documents)
-    dropped = keys.join(recurring.select("key"), "key").select("_row", "line", "size").distinct().groupBy("_row").agg(
-        F.collect_list("line").alias("_lines"), F.sum("size").alias("_size"))
-    found = docs.withColumn("_row", row).join(dropped, "_row", "left")
-    tokens = F.size(F.filter(F.split(text, r"\s+"), lambda t: t != ""))
-    apply = F.col("_lines").isNotNull() & (F.col("_size") <= MOST_DROPPED * tokens)
+    dropped = (
+        keys.join(recurring.select("key"), "key").select("_row", "line", "size", "of").distinct().groupBy("_row")
+        .agg(F.collect_list("line").alias("_lines"), F.sum("size").alias("_size"), F.max("of").alias("_of"))
+        .where(F.col("_size") <= MOST_DROPPED * F.col("_of")).select("_row", "_lines")
+    )
     rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    return found.withColumn("n_dropped", F.when(apply, F.size("_lines")).otherwise(0)).withColumn(
-        text, F.when(F.col("n_dropped") > 0, F.array_join(rest, "\n")).otherwise(F.col(text))
-    ).select(*docs.columns, "n_dropped")
+    return docs.withColumn("_row", row).join(dropped, "_row", "left").withColumn(
+        "n_dropped", F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0)
+    ).withColumn(text, F.when(F.col("_lines").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col(text))).select(
+        *docs.columns, "n_dropped")

@@ -133,7 +133,7 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_repeated_paragraphs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Paragraphs to remove because an equal or nearly equal one stands earlier in the corpus."""
+    """Spans of text to remove because an equal or nearly equal passage stands earlier in the corpus."""
     return paragraphs.repeated_paragraphs(_table(spark, source_dir, "documents"))
 
 

@@ -1,8 +1,13 @@
-"""Removing paragraphs that repeat, word for word or nearly so, across a corpus.
+"""Removing passages that repeat, word for word or nearly so, across a corpus.
 
-A paragraph is a line of text.  MinHash signatures are cut into bands, tuned so that of paragraphs
-with a Jaccard similarity of 0.75 on five-word shingles fewer than one pair in 10,000 shares no
-band.  Colliding paragraphs are verified exactly, components of verified links form groups, and all
+Copied passages rarely respect line breaks, so paragraphs are cut by content: of every ``WINDOW``
+places where a paragraph of ``WORDS`` words could start, the one whose first words have the smallest
+hash is taken.  Two texts that share ``WINDOW + WORDS - 1`` words in a row (50) therefore always have
+an equal paragraph there, wherever the passage stands.
+
+MinHash signatures of the paragraphs are cut into bands, tuned so that of two paragraphs with a
+Jaccard similarity of 0.75 on five-word shingles fewer than one pair in 100 shares no band.
+Colliding paragraphs are verified exactly, components of verified links form groups, and all
 paragraphs of a group but the first (by document id and position) are to be removed.
 """
 
@@ -10,98 +15,146 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.llm.components import connected_components
 from devpulse.llm.near_duplicates import SHINGLE, similar_links
 from devpulse.llm.stored import stored
-from devpulse.llm.words import mix, runs, shingle_set, split_words, text_slices, word_hashes
+from devpulse.llm.words import mix, sequence_hashes, split_words, text_slices, word_hashes
 
-#: Shorter paragraphs (headings, greetings) are left alone.
-LEAST_WORDS = 20
+#: Words of a paragraph, and the places of which one starts a paragraph.
+WORDS, WINDOW = 24, 27
 #: A pair of similarity s shares a band with a probability of 1 - (1 - s**ROWS) ** BANDS.
-BANDS, ROWS = 18, 3
+BANDS, ROWS = 6, 2
 
 _rng = np.random.default_rng(7)
-_FACTORS = _rng.integers(1, 2**63, (BANDS * ROWS, 1), np.uint64) | np.uint64(1)
-_BAND = _rng.integers(1, 2**63, (1, ROWS), np.uint64) | np.uint64(1)
-_NEW_LINE = np.zeros(256, bool)
-_NEW_LINE[0x0A] = True
+_FACTORS = _rng.integers(1, 2**63, (BANDS, ROWS), np.uint64) | np.uint64(1)
+_BAND_NAMES = [f"band{i}" for i in range(BANDS)]
+_PLACE = "start: bigint, end: bigint, print: bigint, " + ", ".join(f"{name}: bigint" for name in _BAND_NAMES)
+
+
+def paragraph_starts(first: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The words that start paragraphs; ``order`` ranks all words and text ``i`` begins at ``first[i]``."""
+    fits = np.maximum(np.diff(first) - WORDS + 1, 0)  # places where a paragraph can start
+    chosen = [a + np.argmin(order[a : a + n]) for a, n in zip(first, fits) if 0 < n < WINDOW]
+    if fits.max(initial=0) >= WINDOW:
+        inside = np.zeros(len(order) + 1, np.int64)
+        full = fits >= WINDOW
+        inside[first[:-1][full]] += 1
+        inside[(first[:-1] + fits - WINDOW + 1)[full]] -= 1
+        windows = np.flatnonzero(np.cumsum(inside))
+        views = np.lib.stride_tricks.sliding_window_view(order, WINDOW)
+        chosen.extend(windows + views.argmin(axis=1)[windows])
+    return np.unique(np.array(chosen, np.int64))
 
 
 def _paragraphs(texts: pa.Array):
-    """For each text, its long enough paragraphs: (start and end in characters, words, shingles)."""
+    """Runs of texts with their paragraphs: (owning texts, starts and ends in characters, shingles, prints)."""
     for part in text_slices(texts):
         words = split_words(part)
         hashes = word_hashes(words, caseless=True)
-        start, end = runs(~_NEW_LINE[words.data], words.text)
-        first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
-        characters = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
-        lines = np.searchsorted(start, words.text)
-        for i, (a, b) in enumerate(zip(lines, lines[1:])):
-            before = characters[words.text[i]]
-            yield [
-                (int(characters[start[k]] - before), int(characters[end[k]] - before), int(last[k] - first[k]),
-                 shingle_set(hashes[first[k] : last[k]], SHINGLE))
-                for k in range(a, b) if last[k] - first[k] >= LEAST_WORDS
-            ]
-
+        shingles = sequence_hashes(hashes, SHINGLE)
+        at = paragraph_starts(words.first, np.concatenate((shingles, hashes[len(shingles) :])))
+        rows = np.sort(shingles[at[:, None] + np.arange(WORDS - SHINGLE + 1)], axis=1)
+        parts = mix(rows)
+        parts[:, 1:][rows[:, 1:] == rows[:, :-1]] = 0  # a set counts each shingle once
+        prints = mix(parts.sum(axis=1)).view(np.int64)
+
+        # In a text that repeats a few words over and over, equal paragraphs overlap: one is enough.
+        owner = np.searchsorted(words.first, at, "right") - 1
+        by_print = np.lexsort((at, prints, owner))
+        same = (np.diff(prints[by_print]) == 0) & (np.diff(owner[by_print]) == 0) & (np.diff(at[by_print]) < WORDS)
+        keep = np.ones(len(at), bool)
+        keep[by_print[1:][same]] = False
+        at, owner = at[keep], owner[keep]
 
-def _print(shingles: np.ndarray) -> int:
-    return int(mix(np.array([np.sum(mix(shingles))]))[0].astype(np.int64))
+        characters = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+        before = characters[words.text[owner]]
+        start, end = characters[words.start[at]] - before, characters[words.end[at + WORDS - 1]] - before
+        yield np.searchsorted(owner, np.arange(len(part) + 1)), start, end, rows[keep], prints[keep]
 
 
-def _bands(shingles: np.ndarray) -> list[int]:
-    least = mix(shingles * _FACTORS).min(axis=1).reshape(BANDS, ROWS)
-    return mix((least * _BAND).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64).tolist()
+def _lists(offsets: np.ndarray, **columns) -> pa.Array:
+    items = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
 def _signatures(texts: pa.Array) -> pa.Array:
-    longs = pa.list_(pa.int64())
-    kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int64()), ("print", pa.int64()), ("bands", longs)])
-    return pa.array([
-        [{"start": a, "end": b, "n_words": n, "print": _print(s), "bands": _bands(s)} for a, b, n, s in found]
-        for found in _paragraphs(texts)
-    ], pa.list_(kind))
+    found = []
+    for offsets, start, end, shingles, prints in _paragraphs(texts):
+        bands = {}
+        for number, (name, factors) in enumerate(zip(_BAND_NAMES, _FACTORS)):
+            least = [mix(shingles * factor).min(axis=1) * np.uint64(2 * k + 1) for k, factor in enumerate(factors)]
+            bands[name] = mix(sum(least) + np.uint64(number)).view(np.int64)
+        found.append(_lists(offsets, start=start, end=end, print=prints, **bands))
+    return pa.concat_arrays(found)
 
 
 def _sets(texts: pa.Array) -> pa.Array:
-    kind = pa.struct([("id", pa.int64()), ("sketch", pa.list_(pa.int64()))])
-    return pa.array([
-        [{"id": _print(s), "sketch": s.view(np.int64)} for *_, s in found] for found in _paragraphs(texts)
-    ], pa.list_(kind))
+    found = []
+    for offsets, _, _, shingles, prints in _paragraphs(texts):
+        edges = np.arange(len(shingles) + 1, dtype=np.int32) * shingles.shape[1]
+        found.append(_lists(offsets, id=prints, sketch=pa.ListArray.from_arrays(edges, shingles.view(np.int64).ravel())))
+    return pa.concat_arrays(found)
+
+
+def _shared_bands(places: DataFrame) -> DataFrame:
+    """``value`` and ``id``: the bands that different paragraphs have in common."""
+    kinds = places.groupBy("print").agg(*[F.min(name).alias(name) for name in _BAND_NAMES])
+    # Partitioned once, for both the grouping and the join.
+    bands = kinds.select(F.col("print").alias("id"), F.explode(F.array(*_BAND_NAMES)).alias("value")).repartition("value")
+    shared = bands.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return bands.join(shared.select("value"), "value")
+
+
+def _known_sets(docs: DataFrame, places: DataFrame, listed: DataFrame) -> DataFrame:
+    """The shingles of every listed paragraph, read from the first document that has it."""
+    wanted = (
+        places.join(listed.select(F.col("id").alias("print")), "print", "left_semi")
+        .groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id").agg(F.collect_list("print").alias("wanted"))
+    )
+    sets = F.arrow_udf(_sets, "array<struct<id: bigint, sketch: array<bigint>>>")
+    found = docs.join(wanted, "doc_id").select("wanted", sets(F.col("text")).alias("sets"))
+    found = found.select(F.explode(F.filter("sets", lambda s: F.array_contains("wanted", s.id))).alias("s"))
+    return found.select("s.id", F.array_distinct("s.sketch").alias("sketch")).dropDuplicates(["id"]).join(
+        listed, "id").withColumn("n_shingles", F.size("sketch").cast("long"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join overlapping spans of a document."""
+    own = Window.partitionBy("doc_id").orderBy("start", "end")
+    reach = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spans.withColumn("begins", F.when(F.col("start") <= reach, 0).otherwise(1))
+    return begins.withColumn("span", F.sum("begins").over(own)).groupBy("doc_id", "span").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.array_sort(F.collect_set("kept_doc_id")).alias("kept_doc_ids"),
+    ).drop("span")
 
 
 def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each paragraph to remove, with the place of the paragraph that stays.
+    """One row for each span to remove, with the documents in which its paragraphs stay.
 
-    Columns: ``doc_id``, ``start``, ``end`` (character offsets), ``n_words``, ``kept_doc_id`` and
-    ``kept_start``.  Repeats inside one document count too.  Null and empty texts and rows without
-    an id have no paragraphs; other columns are not looked at.
+    Columns: ``doc_id``, ``start``, ``end`` (character offsets) and ``kept_doc_ids``.  Overlapping
+    paragraphs are joined to one span.  Repeats inside one document count too.  Texts of fewer than
+    24 words, null texts and rows without an id have no paragraphs; other columns are not looked at.
+    Of rows that share an id, equal ones count once.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
-    found = F.arrow_udf(
-        _signatures, "array<struct<start: bigint, end: bigint, n_words: bigint, print: bigint, bands: array<bigint>>>")
+    found = F.arrow_udf(_signatures, f"array<struct<{_PLACE}>>")
     places = stored(docs.select("doc_id", F.explode(found(F.col("text"))).alias("p")).select("doc_id", "p.*"), "paragraphs")
 
-    kinds = places.select("print", "bands").dropDuplicates(["print"])
-    bands = kinds.select(F.col("print").alias("id"), F.explode("bands").alias("value"))
-    shared = bands.groupBy("value").agg(F.count("*").alias("often")).where("often > 1").select("value")
-    lists = stored(bands.join(shared, "value"), "lists")
+    lists = stored(_shared_bands(places), "lists")
     listed = lists.groupBy("id").agg(F.array_sort(F.collect_set("value")).alias("lists"))
-
-    near = places.join(listed.withColumnRenamed("id", "print"), "print", "left_semi").groupBy("print").agg(
-        F.min("doc_id").alias("doc_id"))
-    sets = F.arrow_udf(_sets, "array<struct<id: bigint, sketch: array<bigint>>>")
-    known = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi").select(F.explode(sets(F.col("text"))).alias("s"))
-    known = stored(known.select("s.*").join(listed, "id").dropDuplicates(["id"]).withColumn(
-        "n_shingles", F.size("sketch").cast("long")), "known")
+    known = stored(_known_sets(docs, places, listed), "known")
     nothing = known.select("id", F.lit(b"").alias("shingles")).limit(0)  # every sketch is a whole set
     groups = connected_components(similar_links(lists, known, nothing))
 
-    placed = places.drop("bands").join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "group", F.coalesce("component", "print"))
-    kept = placed.groupBy("group").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies"))
-    return placed.join(kept.where("copies > 1"), "group").where(F.struct("doc_id", "start") != F.col("kept")).select(
-        "doc_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
+    placed = places.select("doc_id", "start", "end", "print").join(
+        groups.withColumnRenamed("node", "print"), "print", "left"
+    ).select("doc_id", "start", "end", F.coalesce("component", "print").alias("group"))
+    kept = placed.groupBy("group").agg(
+        F.min(F.struct("doc_id", "start")).alias("kept"), F.max(F.struct("doc_id", "start")).alias("last"))
+    removed = placed.join(kept.where("kept < last"), "group").where(F.struct("doc_id", "start") != F.col("kept"))
+    return _merged(removed.select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id")).distinct())

@@ -124,13 +124,36 @@ def test_components(spark):
 
 
 def test_repeated_paragraphs(docs, spark):
-    # Made-up paragraphs: one in two documents, nearly the same in a third.
-    words = [f"p{i}" for i in range(60)]
-    rows = [(100, "é intro\n" + " ".join(words)), (101, " ".join(words)), (102, "x\n" + " ".join([*words[:-1], "other"])),
-            (103, " ".join(f"q{i}" for i in range(60)))]
+    # Made-up texts of words that occur once, and a passage of 50 words in the middle of some of their lines.
+    passage = " ".join(f"ép{i}" for i in range(50))
+    own = {i: [f"w{i}x{k}" for k in range(40 * (i % 4))] for i in range(100, 120)}
+    holders = {i: " ".join([*own[i], ""]) for i in range(100, 116)}
+    rows = [(i, before + (passage.replace("p", "P") if i == 105 else passage) + "\n" + " ".join(f"v{i}x{k}" for k in range(70))) for i, before in holders.items()]
+    rows += [(i, " ".join(own[i])) for i in range(116, 120)]
+    # A long passage, with one word of it changed, and one that stands twice in a text.
+    long = [f"l{i}" for i in range(200)]
+    rows += [(130, " ".join(long)), (131, " ".join([*long[:100], "other", *long[101:]])), (132, " ".join(own[119] + own[118] + own[119]))]
     df = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
-    got = {(r.doc_id, r.start, r.end, r.kept_doc_id, r.kept_start) for r in paragraphs.repeated_paragraphs(df).collect()}
-    assert got == {(101, 0, len(rows[1][1]), 100, 8), (102, 2, len(rows[2][1]), 100, 8)}
+    got = {}
+    for r in paragraphs.repeated_paragraphs(df).collect():
+        got.setdefault(r.doc_id, []).append(r)
+    assert set(got) == {*range(101, 116), 131, 132}
+    for i in range(101, 116):
+        for r in got[i]:
+            assert r.kept_doc_ids == [100]
+            assert len(holders[i]) <= r.start < r.end <= len(holders[i]) + len(passage)
+            assert len(dict(rows)[i][r.start : r.end].split()) >= paragraphs.WORDS
+    assert all(r.kept_doc_ids == [130] for r in got[131])
+    assert {i for r in got[132] for i in r.kept_doc_ids} == {118, 119}
+
+
+def test_texts_that_share_fifty_words_share_a_paragraph():
+    rng = random.Random(5)
+    shared = [str(rng.random()) for _ in range(50)]
+    texts = [" ".join([*(str(rng.random()) for _ in range(rng.randrange(90))), *shared, *(str(rng.random()) for _ in range(n))])
+             for n in range(90)]
+    prints = [{p["print"] for p in found} for found in paragraphs._signatures(pa.array(texts)).to_pylist()]
+    assert set.intersection(*prints)
 
 
 def test_recurring_lines(docs, spark):

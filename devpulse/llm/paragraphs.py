@@ -8,7 +8,7 @@ an equal paragraph there, wherever the passage stands.
 MinHash signatures of the paragraphs are cut into bands, tuned so that of two paragraphs with a
 Jaccard similarity of 0.75 on five-word shingles fewer than one pair in 100 shares no band.
 Colliding paragraphs are verified exactly, components of verified links form groups, and all
-paragraphs of a group but the first (by document id and position) are to be removed.
+paragraphs of a group outside its first document are to be removed.
 """
 
 from __future__ import annotations
@@ -44,9 +44,17 @@ def paragraph_starts(first: np.ndarray, order: np.ndarray) -> np.ndarray:
         inside[first[:-1][full]] += 1
         inside[(first[:-1] + fits - WINDOW + 1)[full]] -= 1
         windows = np.flatnonzero(np.cumsum(inside))
-        views = np.lib.stride_tricks.sliding_window_view(order, WINDOW)
-        chosen.extend(windows + views.argmin(axis=1)[windows])
-    return np.unique(np.array(chosen, np.int64))
+        # The low bits hold the place; minima of longer and longer windows are built from shorter ones.
+        places = np.uint64((1 << len(order).bit_length()) - 1)
+        least, width = (order & ~places) | np.arange(len(order), dtype=np.uint64), 1
+        while width < WINDOW:
+            step = min(width, WINDOW - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        taken = np.zeros(len(order), bool)
+        taken[(least[windows] & places).astype(np.int64)] = True
+        taken[chosen] = True
+        return np.flatnonzero(taken)
+    return np.array(chosen, np.int64)
 
 
 def _paragraphs(texts: pa.Array):
@@ -99,22 +107,20 @@ def _sets(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(found)
 
 
-def _shared_bands(places: DataFrame) -> DataFrame:
-    """``value`` and ``id``: the bands that different paragraphs have in common."""
-    kinds = places.groupBy("print").agg(*[F.min(name).alias(name) for name in _BAND_NAMES])
+def _shared_bands(kinds: DataFrame) -> DataFrame:
+    """``value`` and ``id``: the bands that paragraphs of different first documents have in common.
+
+    Overlapping paragraphs of one text are alike too, but only those that another text shares matter.
+    """
     # Partitioned once, for both the grouping and the join.
-    bands = kinds.select(F.col("print").alias("id"), F.explode(F.array(*_BAND_NAMES)).alias("value")).repartition("value")
-    shared = bands.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    bands = kinds.select(F.col("print").alias("id"), "home", F.explode(F.array(*_BAND_NAMES)).alias("value")).repartition("value")
+    shared = bands.groupBy("value").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high")
     return bands.join(shared.select("value"), "value")
 
 
-def _known_sets(docs: DataFrame, places: DataFrame, listed: DataFrame) -> DataFrame:
+def _known_sets(docs: DataFrame, lists: DataFrame, listed: DataFrame) -> DataFrame:
     """The shingles of every listed paragraph, read from the first document that has it."""
-    wanted = (
-        places.join(listed.select(F.col("id").alias("print")), "print", "left_semi")
-        .groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id").agg(F.collect_list("print").alias("wanted"))
-    )
+    wanted = lists.groupBy(F.col("home").alias("doc_id")).agg(F.collect_set("id").alias("wanted"))
     sets = F.arrow_udf(_sets, "array<struct<id: bigint, sketch: array<bigint>>>")
     found = docs.join(wanted, "doc_id").select("wanted", sets(F.col("text")).alias("sets"))
     found = found.select(F.explode(F.filter("sets", lambda s: F.array_contains("wanted", s.id))).alias("s"))
@@ -137,7 +143,7 @@ def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """One row for each span to remove, with the documents in which its paragraphs stay.
 
     Columns: ``doc_id``, ``start``, ``end`` (character offsets) and ``kept_doc_ids``.  Overlapping
-    paragraphs are joined to one span.  Repeats inside one document count too.  Texts of fewer than
+    paragraphs are joined to one span.  Repeats inside one document alone do not count.  Texts of fewer than
     24 words, null texts and rows without an id have no paragraphs; other columns are not looked at.
     Of rows that share an id, equal ones count once.
     """
@@ -145,16 +151,19 @@ def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     found = F.arrow_udf(_signatures, f"array<struct<{_PLACE}>>")
     places = stored(docs.select("doc_id", F.explode(found(F.col("text"))).alias("p")).select("doc_id", "p.*"), "paragraphs")
 
-    lists = stored(_shared_bands(places), "lists")
+    kinds = places.groupBy("print").agg(
+        F.min("doc_id").alias("home"), F.max("doc_id").alias("last"), *[F.min(name).alias(name) for name in _BAND_NAMES])
+    kinds = stored(kinds, "paragraph_kinds")
+    lists = stored(_shared_bands(kinds), "lists")
     listed = lists.groupBy("id").agg(F.array_sort(F.collect_set("value")).alias("lists"))
-    known = stored(_known_sets(docs, places, listed), "known")
+    known = stored(_known_sets(docs, lists, listed), "known")
     nothing = known.select("id", F.lit(b"").alias("shingles")).limit(0)  # every sketch is a whole set
     groups = connected_components(similar_links(lists, known, nothing))
 
-    placed = places.select("doc_id", "start", "end", "print").join(
-        groups.withColumnRenamed("node", "print"), "print", "left"
-    ).select("doc_id", "start", "end", F.coalesce("component", "print").alias("group"))
-    kept = placed.groupBy("group").agg(
-        F.min(F.struct("doc_id", "start")).alias("kept"), F.max(F.struct("doc_id", "start")).alias("last"))
-    removed = placed.join(kept.where("kept < last"), "group").where(F.struct("doc_id", "start") != F.col("kept"))
-    return _merged(removed.select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id")).distinct())
+    # The first document of each paragraph that stands in several, or is like one of another document.
+    homes = kinds.select("print", "home", "last").join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "group", F.coalesce("component", "print"))
+    kept = homes.groupBy("group").agg(F.min("home").alias("kept_doc_id"), F.max("last").alias("last")).where("kept_doc_id < last")
+    repeated = homes.join(kept, "group").select("print", "kept_doc_id")
+    removed = places.select("doc_id", "start", "end", "print").join(repeated, "print").where("doc_id <> kept_doc_id")
+    return _merged(removed.select("doc_id", "start", "end", "kept_doc_id").distinct())

@@ -130,7 +130,7 @@ def test_repeated_paragraphs(docs, spark):
     holders = {i: " ".join([*own[i], ""]) for i in range(100, 116)}
     rows = [(i, before + (passage.replace("p", "P") if i == 105 else passage) + "\n" + " ".join(f"v{i}x{k}" for k in range(70))) for i, before in holders.items()]
     rows += [(i, " ".join(own[i])) for i in range(116, 120)]
-    # A long passage, with one word of it changed, and one that stands twice in a text.
+    # A long passage, with one word of it changed, and a text made of parts of two others, one of them twice.
     long = [f"l{i}" for i in range(200)]
     rows += [(130, " ".join(long)), (131, " ".join([*long[:100], "other", *long[101:]])), (132, " ".join(own[119] + own[118] + own[119]))]
     df = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -139,10 +139,12 @@ def test_repeated_paragraphs(docs, spark):
         got.setdefault(r.doc_id, []).append(r)
     assert set(got) == {*range(101, 116), 131, 132}
     for i in range(101, 116):
+        # An edge of the passage may be more like that of another document than the first.
+        assert 100 in {k for r in got[i] for k in r.kept_doc_ids} <= set(range(100, i))
         for r in got[i]:
-            assert r.kept_doc_ids == [100]
-            assert len(holders[i]) <= r.start < r.end <= len(holders[i]) + len(passage)
-            assert len(dict(rows)[i][r.start : r.end].split()) >= paragraphs.WORDS
+            found = dict(rows)[i][r.start : r.end].lower().split()
+            # Nearly equal paragraphs may reach two words beyond the passage.
+            assert len(found) >= paragraphs.WORDS and len(set(found) - set(passage.split())) <= 4
     assert all(r.kept_doc_ids == [130] for r in got[131])
     assert {i for r in got[132] for i in r.kept_doc_ids} == {118, 119}
 

@@ -25,49 +25,64 @@ LEAST_DOCUMENTS = 10
 MOST_DROPPED = 0.5
 
 
-_LINES = "array<struct<line: int, size: int, of: int, keys: array<bigint>>>"
+_KEYS = "struct<of: int, keys: array<struct<line: int, size: int, key: bigint>>>"
 _FIELD = np.uint64(0x2545F4914F6CDD1D)  # stands for a variable field
 _DIGIT = np.zeros(256, bool)
 _DIGIT[0x30:0x3A] = True
 
 
-def template_keys(tokens: np.ndarray) -> list[int]:
-    """Hashes of the templates that a line with these (hashed) tokens may belong to."""
-    size = len(tokens)
-    placed = mix(tokens ^ mix(np.arange(1, size + 1, dtype=np.uint64)))
-    if size < LEAST_TOKENS:
-        sums = [placed.sum()]
-    else:
-        middle = DEPTH + (size - DEPTH) // 2
-        sums = [placed[:middle].sum() + np.uint64(1), placed[:DEPTH].sum() + placed[middle:].sum() + np.uint64(2)]
-    return mix(np.array(sums, np.uint64) ^ mix(np.full(len(sums), size, np.uint64))).view(np.int64).tolist()
+def template_keys(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the templates that lines may belong to, and the number of the line of each hash.
+
+    ``tokens`` are the hashed tokens of all lines, one line after the other, and ``size`` is the
+    number of tokens of each line.
+    """
+    last = np.cumsum(size)
+    first = last - size
+    place = np.arange(len(tokens)) - np.repeat(first, size) + 1
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens ^ mix(place.astype(np.uint64))))))
+    long = np.flatnonzero(size >= LEAST_TOKENS)
+    middle = last.copy()
+    middle[long] = first[long] + DEPTH + (size[long] - DEPTH) // 2
+    # Short lines have one key of all tokens; long ones a key without each half of what follows the leading tokens.
+    one = total[middle] - total[first] + (size >= LEAST_TOKENS).astype(np.uint64)
+    other = total[first[long] + DEPTH] - total[first[long]] + total[last[long]] - total[middle[long]] + np.uint64(2)
+    line = np.concatenate((np.arange(len(size)), long))
+    return mix(np.concatenate((one, other)) ^ mix(size[line].astype(np.uint64))), line
 
 
 def _keyed_lines(texts: pa.Array) -> pa.Array:
-    """Of each text, the lines with tokens: number, tokens, tokens of the whole text and template keys."""
-    rows = []
+    """Of each text, its number of tokens and the template keys of its lines that have tokens."""
+    found = []
     for part in text_slices(texts):
         words = split_words(part)
-        data, text, hashes = words.data, words.text, word_hashes(words)
+        data, text, tokens = words.data, words.text, word_hashes(words)
         digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
         variable = digits[words.end] > digits[words.start]
-        breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
         start, end = runs(data != 0x0A, text)
         first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
-        lines = np.searchsorted(start, text)
-        for i, (a, b) in enumerate(zip(lines, lines[1:])):
-            of, found = int(words.first[i + 1] - words.first[i]), []
-            for k in range(a, b):
-                line = slice(first[k], last[k])
-                if first[k] == last[k]:
-                    continue
-                fields = variable[line]  # a row of mere numbers stands for itself
-                tokens = hashes[line] if fields.all() else np.where(fields, _FIELD, hashes[line])
-                found.append({"line": int(breaks[start[k]] - breaks[text[i]]), "size": len(tokens), "of": of,
-                              "keys": template_keys(tokens)})
-            rows.append(found)
-    item = pa.struct([("line", pa.int32()), ("size", pa.int32()), ("of", pa.int32()), ("keys", pa.list_(pa.int64()))])
-    return pa.array(rows, pa.list_(item))
+        start, first, size = start[first < last], first[first < last], (last - first)[first < last]
+
+        # A row of mere numbers stands for itself.
+        fields = np.concatenate(([0], np.cumsum(variable)))
+        numbers = fields[first + size] - fields[first] == size
+        tokens = np.where(variable & ~np.repeat(numbers, size), _FIELD, tokens)
+        keys, line = template_keys(tokens, size)
+        order = np.argsort(line, kind="stable")
+        keys, line = keys[order], line[order]
+
+        breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
+        owner = np.searchsorted(text, start, "right") - 1
+        number = breaks[start] - breaks[text[owner]]
+        items = pa.StructArray.from_arrays(
+            [pa.array(number[line], pa.int32()), pa.array(size[line], pa.int32()), pa.array(keys.view(np.int64))],
+            ["line", "size", "key"])
+        edges = np.searchsorted(owner[line], np.arange(len(part) + 1))
+        found.append(pa.StructArray.from_arrays(
+            [pa.array(np.diff(words.first), pa.int32()), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), items)],
+            ["of", "keys"]))
+    return pa.concat_arrays(found) if found else pa.nulls(0, pa.struct([("of", pa.int32()), ("keys", pa.list_(
+        pa.struct([("line", pa.int32()), ("size", pa.int32()), ("key", pa.int64())])))]))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -78,8 +93,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: i
     """
     docs = docs.drop("n_dropped")
     row = F.xxhash64(*[c for c in docs.columns if docs.schema[c].dataType.typeName() != "map"])
-    lines = docs.select(row.alias("_row"), F.explode(F.arrow_udf(_keyed_lines, _LINES)(F.col(text))).alias("l"))
-    keys = stored(lines.select("_row", "l.line", "l.size", "l.of", F.explode("l.keys").alias("key")), "line_keys")
+    lines = docs.select(row.alias("_row"), F.arrow_udf(_keyed_lines, _KEYS)(F.col(text)).alias("l"))
+    keys = stored(lines.select("_row", "l.of", F.explode("l.keys").alias("k")).select("_row", "of", "k.*"), "line_keys")
     recurring = keys.select("key", "_row").distinct().groupBy("key").count().where(F.col("count") >= least_documents)
     dropped = (
         keys.join(recurring.select("key"), "key").select("_row", "line", "size", "of").distinct().groupBy("_row")

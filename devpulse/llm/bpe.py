@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose ids one Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 #: Longer words are encoded each time they occur.
 LONGEST_REMEMBERED = 64
 
@@ -188,3 +188,19 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
         return pa.array([tokenizer.decode(p.as_py() or b"") for p in packed], pa.string())
 
     return texts(ids)
+
+
+def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
+    """``ids`` as from :func:`encode` and ``text`` as :func:`decode` gives it for them, in one pass.
+
+    One Python worker does both, where two columns would need two workers with a vocabulary each.
+    """
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        tokenizer = encoder(tokenizer_path)
+        ids = [tokenizer.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array((tokenizer.decode(i) for i in ids), pa.string(), size=len(ids))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
+
+    return coded(text)

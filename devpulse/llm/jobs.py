@@ -42,12 +42,12 @@ def encode_and_decode(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 
 def bpe_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each document."""
-    ids = bpe.encode(F.col("text"), tokenizer_path)
-    return docs.select("doc_id", ids.alias("ids")).select(
+    coded = bpe.encode_and_decode(F.col("text"), tokenizer_path)
+    return docs.select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer_path), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

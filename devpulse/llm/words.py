@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; numpy needs about 40 times as much for a moment.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

@@ -63,12 +63,12 @@ def as_instant(value) -> Column:
 
 def utc_month(c) -> Column:
     """``YYYY-MM`` of the instant in UTC."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c)), "yyyy-MM")
+    return F.date_format(utc_date(c), "yyyy-MM")
 
 
 def utc_date(c) -> Column:
     """UTC calendar date of the instant."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c)))
+    return F.date_from_unix_date(F.floor(epoch_seconds(c) / 86400).cast("int"))
 
 
 def utc_hour(c) -> Column:

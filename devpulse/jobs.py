@@ -1,7 +1,7 @@
 """Runnable jobs: one function per query, each taking ``(spark, source_dir)``.
 
 ``source_dir`` is the folder holding the raw exports as Parquet tables
-(``pull_requests``, ``issues`` and ``pr_json_lines``).  Every job reads what
+(``pull_requests``, ``issues``, ``pr_reviews`` and ``pr_json_lines``).  Every job reads what
 it needs with declared schemas and returns a DataFrame; jobs that store
 tables write them under the session's shared checkpoint folder (see
 :mod:`devpulse.plans.storage`).
@@ -15,12 +15,14 @@ from devpulse.plans import (
     label_analyses,
     metrics,
     model,
+    progress,
     quality,
     refresh,
+    reviews,
     storage,
     warehouse,
 )
-from devpulse.sources import json_lines, read_issues, read_json_lines, read_pull_requests
+from devpulse.sources import json_lines, read_issues, read_json_lines, read_pr_reviews, read_pull_requests
 
 # Reporting instant used by the scheduled reports unless a caller passes another.
 REPORT_AS_OF = "2025-03-01T00:00:00Z"
@@ -376,9 +378,11 @@ def open_pr_age_history(spark: SparkSession, source_dir: str, first: str = "2019
 
 # -- JSON Lines export ---------------------------------------------------
 
-def read_pr_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Good lines of the JSON Lines export as typed nested records."""
-    return json_lines.read_pr_json_export(read_json_lines(spark, source_dir))
+def read_pr_json_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Good lines of the JSON Lines export as typed nested records; its bad lines are stored."""
+    lines = read_json_lines(spark, source_dir)
+    storage.write_table(json_lines.quarantine(lines), storage.fresh_location(spark, "quarantine", root))
+    return json_lines.read_pr_json_export(lines)
 
 
 def quarantine_pr_json_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -464,3 +468,34 @@ def pr_close_hours_by_author(spark: SparkSession, source_dir: str) -> DataFrame:
 def issue_reopen_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per milestone, issues and the share whose history shows a reopen after a close."""
     return history.issue_reopen_rate(read_issues(spark, source_dir))
+
+
+# -- reviews and developments over months ------------------------------------
+
+def pr_review_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours each pull request waited for its first review and first approval by others."""
+    return reviews.pr_review_latency(_fact(spark, source_dir, "created_at", "user_id"), read_pr_reviews(spark, source_dir))
+
+
+def reviewer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, pull requests, lines and share of all reviews per month and reviewer."""
+    fact = _fact(spark, source_dir, "user_id", "additions", "deletions")
+    return reviews.reviewer_load(fact, read_pr_reviews(spark, source_dir))
+
+
+def contributor_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per monthly cohort of first-time authors, how many came back in each later month."""
+    return progress.contributor_retention(_fact(spark, source_dir, "created_at", "user_id"))
+
+
+def milestone_burndown(
+    spark: SparkSession, source_dir: str, first: str = "2019-02-01", last: str = "2025-01-01"
+) -> DataFrame:
+    """Issues opened, closed and remaining of each milestone at every month start."""
+    issues = _issues(spark, source_dir, "milestone_id", "state", "created_at", "closed_at")
+    return progress.milestone_burndown(issues, first, last)
+
+
+def label_churn_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels added and removed between consecutive versions of each pull request."""
+    return progress.label_churn_by_version(read_pull_requests(spark, source_dir))

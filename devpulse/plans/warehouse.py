@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions.time import utc_month
-from devpulse.plans import model, storage
+from devpulse.plans import metrics, model, storage
+from devpulse.sources import read_json_records
 
 MODEL_KEYS = {"fact_pull_requests": "pr_id", "dim_issues": "issue_id", "dim_labels": "pr_id"}
 
@@ -85,6 +86,20 @@ def roundtrip_figures(spark: SparkSession, paths: dict) -> DataFrame:
     return out
 
 
+def report_from_json_files(spark: SparkSession, prs_path: str, issues_path: str, folder: str, as_of=None) -> DataFrame:
+    """The activity report, straight from two exports of indented JSON arrays.
+
+    Each path names one file or a folder of files.  The three model tables are built and stored under
+    ``folder``, replacing earlier ones, and the answers come from the stored tables.  A malformed or
+    truncated file fails the job.
+    """
+    prs = read_json_records(spark, prs_path, schemas.RAW_PULL_REQUESTS)
+    issues = read_json_records(spark, issues_path, schemas.RAW_ISSUES)
+    store_model(spark, model.build_model(prs, issues), folder)
+    stored = read_model(spark, folder)
+    return metrics.activity_report(stored["fact_pull_requests"], stored["dim_issues"], stored["dim_labels"], as_of)
+
+
 def with_created_month(fact: DataFrame) -> DataFrame:
     """The fact table plus ``created_month``, the UTC ``YYYY-MM`` of creation."""
     return fact.withColumn("created_month", utc_month("created_at"))

@@ -88,6 +88,15 @@ RAW_ISSUES = T.StructType([
     T.StructField("exported_at", T.TimestampType()),
 ])
 
+RAW_PR_REVIEWS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("pull_request_id", T.LongType()),
+    T.StructField("user", USER),
+    T.StructField("state", T.StringType()),
+    T.StructField("submitted_at", T.StringType()),
+    T.StructField("exported_at", T.TimestampType()),
+])
+
 RAW_JSON_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),

@@ -3,6 +3,7 @@
 from devpulse.sources.exports import (
     read_issues,
     read_json_lines,
+    read_pr_reviews,
     read_pull_requests,
     table_path,
 )
@@ -12,6 +13,7 @@ __all__ = [
     "read_issues",
     "read_json_lines",
     "read_json_records",
+    "read_pr_reviews",
     "read_pull_requests",
     "table_path",
 ]

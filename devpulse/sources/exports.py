@@ -27,6 +27,11 @@ def read_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_ISSUES).parquet(table_path(source_dir, "issues"))
 
 
+def read_pr_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw review records, one row per exported version."""
+    return spark.read.schema(schemas.RAW_PR_REVIEWS).parquet(table_path(source_dir, "pr_reviews"))
+
+
 def read_json_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of the JSON Lines pull-request export with their file and position."""
     return spark.read.schema(schemas.RAW_JSON_LINES).parquet(table_path(source_dir, "pr_json_lines"))

@@ -46,7 +46,7 @@ def odd_dir():
 def duck(source_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("pull_requests", "issues", "pr_json_lines"):
+    for name in ("pull_requests", "issues", "pr_json_lines", "pr_reviews"):
         path = os.path.join(source_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -11,8 +11,10 @@ from devpulse.plans import (
     label_analyses_sql,
     metrics_sql,
     model_sql,
+    progress_sql,
     quality_sql,
     refresh_sql,
+    reviews_sql,
     warehouse_sql,
 )
 from devpulse.sources import json_lines_sql
@@ -86,6 +88,11 @@ CASES = {
     "refresh_by_daily_file": (jobs.refresh_by_daily_file, refresh_sql.REFRESH_BY_DAILY_FILE_SQL),
     "pr_close_hours_by_author": (jobs.pr_close_hours_by_author, breakdowns_sql.PR_CLOSE_HOURS_BY_AUTHOR_SQL),
     "issue_reopen_rate": (jobs.issue_reopen_rate, history_sql.ISSUE_REOPEN_RATE_SQL),
+    "pr_review_latency": (jobs.pr_review_latency, reviews_sql.PR_REVIEW_LATENCY_SQL),
+    "reviewer_load": (jobs.reviewer_load, reviews_sql.REVIEWER_LOAD_SQL),
+    "contributor_retention": (jobs.contributor_retention, progress_sql.CONTRIBUTOR_RETENTION_SQL),
+    "milestone_burndown": (jobs.milestone_burndown, progress_sql.MILESTONE_BURNDOWN_SQL),
+    "label_churn_by_version": (jobs.label_churn_by_version, progress_sql.LABEL_CHURN_BY_VERSION_SQL),
 }
 
 ORDERED = {"top_labels"}
@@ -99,6 +106,7 @@ TIE_FREE = {
     "missing_values_cleanup", "late_arrivals", "pr_version_history", "duplicate_issue_numbers",
     "read_pr_json_export", "quarantine_pr_json_lines", "type_conformance_pr_json", "build_warehouse_model",
     "write_model_roundtrip", "refresh_dim_labels", "refresh_by_daily_file",
+    "label_churn_by_version",
 }
 
 # Slow sequential jobs are compared on the smaller folders only.

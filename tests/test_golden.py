@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.plans import metrics, model
+from devpulse.plans import metrics, model, warehouse
 from devpulse.sources import read_json_records
 
 AS_OF = "2024-04-01T00:00:00Z"
@@ -108,6 +108,21 @@ def test_the_four_answers(spark, golden, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_report_from_two_json_files(spark, tmp_path):
+    (tmp_path / "prs.json").write_text(json.dumps(PULL_REQUESTS, indent=2))
+    (tmp_path / "issues.json").write_text(json.dumps(ISSUES, indent=2))
+    paths = [str(tmp_path / name) for name in ("prs.json", "issues.json", "model")]
+    for _ in range(2):  # a rerun replaces the stored tables
+        report = {(r.metric, r.label): r.value for r in warehouse.report_from_json_files(spark, *paths, AS_OF).collect()}
+        assert report == {("avg_open_days", None): 5.75, ("avg_resolution_hours", None): 60.0,
+                          ("percentage", "bug"): 42.86, ("percentage", "feature"): 28.57,
+                          ("percentage", "docs"): 14.29, ("avg_lines", None): 162.5, ("median_lines", None): 60.0}
+    text = (tmp_path / "prs.json").read_text()
+    (tmp_path / "prs.json").write_text(text[: len(text) // 2])  # cut short on purpose
+    with pytest.raises(Exception, match="(?i)malformed"):
+        warehouse.report_from_json_files(spark, *paths, AS_OF)
+
+
 def test_every_milestone_null_and_labels_empty(spark, tmp_path):
     # Made-up export where no record has a milestone or a label.
     rows = [dict(r, milestone=None, labels=[]) for r in PULL_REQUESTS]

@@ -99,11 +99,18 @@ def _signatures(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(found)
 
 
-def _sets(texts: pa.Array) -> pa.Array:
-    found = []
+def _sets(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """Of each text, the shingles of the paragraphs whose prints are wanted from it."""
+    found, done = [], 0
     for offsets, _, _, shingles, prints in _paragraphs(texts):
-        edges = np.arange(len(shingles) + 1, dtype=np.int32) * shingles.shape[1]
-        found.append(_lists(offsets, id=prints, sketch=pa.ListArray.from_arrays(edges, shingles.view(np.int64).ravel())))
+        keep = np.zeros(len(prints), bool)
+        for i, (a, b) in enumerate(zip(offsets, offsets[1:]), done):
+            keep[a:b] = np.isin(prints[a:b], wanted[i].values.to_numpy())
+        done += len(offsets) - 1
+        kept, rows = np.concatenate(([0], np.cumsum(keep))), shingles[keep]
+        edges = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        sketches = pa.ListArray.from_arrays(edges, rows.view(np.int64).ravel())
+        found.append(_lists(kept[offsets], id=prints[keep], sketch=sketches))
     return pa.concat_arrays(found)
 
 
@@ -122,8 +129,7 @@ def _known_sets(docs: DataFrame, lists: DataFrame, listed: DataFrame) -> DataFra
     """The shingles of every listed paragraph, read from the first document that has it."""
     wanted = lists.groupBy(F.col("home").alias("doc_id")).agg(F.collect_set("id").alias("wanted"))
     sets = F.arrow_udf(_sets, "array<struct<id: bigint, sketch: array<bigint>>>")
-    found = docs.join(wanted, "doc_id").select("wanted", sets(F.col("text")).alias("sets"))
-    found = found.select(F.explode(F.filter("sets", lambda s: F.array_contains("wanted", s.id))).alias("s"))
+    found = docs.join(wanted, "doc_id").select(F.explode(sets(F.col("text"), F.col("wanted"))).alias("s"))
     return found.select("s.id", F.array_distinct("s.sketch").alias("sketch")).dropDuplicates(["id"]).join(
         listed, "id").withColumn("n_shingles", F.size("sketch").cast("long"))
 

@@ -3,7 +3,10 @@
 Templates form a tree of fixed depth, as log parsers use: a line goes by its number of tokens, then
 by its leading tokens, where tokens with a digit count as a variable field.  In a leaf, lines with
 one half of their remaining tokens in common share a template whose other half is variable; short
-lines must agree in all tokens.  Only hashes and counts of template keys are shuffled.
+lines must agree in all tokens.
+
+Near-copies of a text count as one document, so copies alone never make a line recur; dropping the
+copies is left to near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -13,19 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.llm.near_duplicates import near_duplicate_groups
 from devpulse.llm.stored import stored
 from devpulse.llm.words import mix, runs, split_words, text_slices, word_hashes
 
 #: Leading tokens that lead to a leaf, and the tokens a line needs to have variable halves.
 DEPTH, LEAST_TOKENS = 3, 11
-#: Documents in which a template must occur to be boilerplate.
+#: Different documents in which a template must occur to be boilerplate.
 LEAST_DOCUMENTS = 10
-#: A document with a larger share of its tokens in recurring lines is a copy of others, not a text
-#: with boilerplate; it is left whole for near-duplicate removal.
-MOST_DROPPED = 0.5
-
 
-_KEYS = "struct<of: int, keys: array<struct<line: int, size: int, key: bigint>>>"
+_KEYS = "array<struct<line: int, key: bigint>>"
 _FIELD = np.uint64(0x2545F4914F6CDD1D)  # stands for a variable field
 _DIGIT = np.zeros(256, bool)
 _DIGIT[0x30:0x3A] = True
@@ -52,7 +52,7 @@ def template_keys(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _keyed_lines(texts: pa.Array) -> pa.Array:
-    """Of each text, its number of tokens and the template keys of its lines that have tokens."""
+    """Of each text, the template keys of its lines that have tokens."""
     found = []
     for part in text_slices(texts):
         words = split_words(part)
@@ -75,32 +75,35 @@ def _keyed_lines(texts: pa.Array) -> pa.Array:
         owner = np.searchsorted(text, start, "right") - 1
         number = breaks[start] - breaks[text[owner]]
         items = pa.StructArray.from_arrays(
-            [pa.array(number[line], pa.int32()), pa.array(size[line], pa.int32()), pa.array(keys.view(np.int64))],
-            ["line", "size", "key"])
+            [pa.array(number[line], pa.int32()), pa.array(keys.view(np.int64))], ["line", "key"])
         edges = np.searchsorted(owner[line], np.arange(len(part) + 1))
-        found.append(pa.StructArray.from_arrays(
-            [pa.array(np.diff(words.first), pa.int32()), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), items)],
-            ["of", "keys"]))
-    return pa.concat_arrays(found) if found else pa.nulls(0, pa.struct([("of", pa.int32()), ("keys", pa.list_(
-        pa.struct([("line", pa.int32()), ("size", pa.int32()), ("key", pa.int64())])))]))
+        found.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), items))
+    return pa.concat_arrays(found) if found else pa.nulls(0, pa.list_(pa.struct([("line", pa.int32()), ("key", pa.int64())])))
+
+
+def _often(keys: DataFrame, holder: str, least: int) -> DataFrame:
+    """The keys that so many different holders have."""
+    return keys.select("key", holder).distinct().groupBy("key").count().where(F.col("count") >= least).select("key")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """The documents without their boilerplate lines, and ``n_dropped``, how many those were.
 
-    Every row and column of ``docs`` stays; a column named ``n_dropped`` is replaced.  Null and
-    empty texts stay as they are, as do blank lines.  Equal rows count as one document.
+    A line goes whatever its share of the document, so a page of nothing but boilerplate ends up
+    without text.  Every row and column of ``docs`` stays; a column named ``n_dropped`` is replaced.
+    Null and empty texts stay as they are, as do blank lines.  Equal rows and near-copies of a text
+    count as one document.
     """
     docs = docs.drop("n_dropped")
     row = F.xxhash64(*[c for c in docs.columns if docs.schema[c].dataType.typeName() != "map"])
-    lines = docs.select(row.alias("_row"), F.arrow_udf(_keyed_lines, _KEYS)(F.col(text)).alias("l"))
-    keys = stored(lines.select("_row", "l.of", F.explode("l.keys").alias("k")).select("_row", "of", "k.*"), "line_keys")
-    recurring = keys.select("key", "_row").distinct().groupBy("key").count().where(F.col("count") >= least_documents)
-    dropped = (
-        keys.join(recurring.select("key"), "key").select("_row", "line", "size", "of").distinct().groupBy("_row")
-        .agg(F.collect_list("line").alias("_lines"), F.sum("size").alias("_size"), F.max("of").alias("_of"))
-        .where(F.col("_size") <= MOST_DROPPED * F.col("_of")).select("_row", "_lines")
-    )
+    lines = docs.select(row.alias("_row"), F.explode(F.arrow_udf(_keyed_lines, _KEYS)(F.col(text))).alias("k"))
+    keys = stored(lines.select("_row", "k.*"), "line_keys")
+    shared = stored(keys.join(_often(keys, "_row", least_documents), "key"), "shared_lines")
+    holders = docs.select(row.alias("_row"), text).join(shared.select("_row").distinct(), "_row", "left_semi")
+    groups = near_duplicate_groups(holders, "_row", text).select(F.col("id").alias("_row"), "component").distinct()
+    shared = stored(shared.join(groups, "_row"), "shared_lines")
+    dropped = shared.join(_often(shared, "component", least_documents), "key").groupBy("_row").agg(
+        F.collect_set("line").alias("_lines"))
     rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
     return docs.withColumn("_row", row).join(dropped, "_row", "left").withColumn(
         "n_dropped", F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0)

@@ -169,6 +169,16 @@ def test_recurring_lines(docs, spark):
     assert got[0].text is None and got[2].text == ODD[2] and not any(got[i].n_dropped for i in range(10))
 
 
+def test_lines_recur_in_different_documents_only(spark):
+    # Made-up pages: short ones that are mostly boilerplate, and near-copies of one long text.
+    notice = "All rights reserved by the owners of this page"
+    rows = [(i, f"{notice}\n" + " ".join(f"w{'abcdefghijkl'[i]}{'abcdefgh'[k]}" for k in range(8))) for i in range(12)]
+    long = [" ".join(f"{a}{b}{c}" for c in "abcdefghijklmno") for a in "pqrst" for b in "uvwx"]
+    rows += [(100 + i, "\n".join([*long[:i], f"edited {'abcdefghijkl'[i]}", *long[i + 1 :]])) for i in range(12)]
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == text.removeprefix(f"{notice}\n") for i, text in rows)
+
+
 def test_statistics_and_outliers(docs, spark):
     stats = {r.doc_id: r for r in docs.select("doc_id", outlier_rules.text_statistics(F.col("text")).alias("s")).select("doc_id", "s.*").collect()}
     for i, text in enumerate(ODD):

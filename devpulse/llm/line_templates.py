@@ -5,6 +5,9 @@ by its leading tokens, where tokens with a digit count as a variable field.  In
 one half of their remaining tokens in common share a template whose other half is variable; short
 lines must agree in all tokens.
 
+Long lines that two documents share word for word are no boilerplate yet, but one copy is enough:
+they stay in one document and go from the others.
+
 Near-copies of a text count as one document, so copies alone never make a line recur; dropping the
 copies is left to near-duplicate removal.
 """
@@ -24,13 +27,21 @@ from devpulse.llm.words import mix, runs, split_words, text_slices, word_hashes
 DEPTH, LEAST_TOKENS = 3, 11
 #: Different documents in which a template must occur to be boilerplate.
 LEAST_DOCUMENTS = 10
+#: Tokens of a line of which one word-for-word copy is enough.
+LONG_LINE = 10
 
-_KEYS = "array<struct<line: int, key: bigint>>"
+_KEYS = "array<struct<line: int, key: bigint, exact: boolean>>"
 _FIELD = np.uint64(0x2545F4914F6CDD1D)  # stands for a variable field
 _DIGIT = np.zeros(256, bool)
 _DIGIT[0x30:0x3A] = True
 
 
+def _running(tokens: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Running totals whose differences are hashes of the tokens between, by their places in the line."""
+    place = np.arange(len(tokens)) - np.repeat(first, size) + 1
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens ^ mix(place.astype(np.uint64))))))
+
+
 def template_keys(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the templates that lines may belong to, and the number of the line of each hash.
 
@@ -39,8 +50,7 @@ def template_keys(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.
     """
     last = np.cumsum(size)
     first = last - size
-    place = np.arange(len(tokens)) - np.repeat(first, size) + 1
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens ^ mix(place.astype(np.uint64))))))
+    total = _running(tokens, first, size)
     long = np.flatnonzero(size >= LEAST_TOKENS)
     middle = last.copy()
     middle[long] = first[long] + DEPTH + (size[long] - DEPTH) // 2
@@ -66,29 +76,36 @@ def _keyed_lines(texts: pa.Array) -> pa.Array:
         # A row of mere numbers stands for itself.
         fields = np.concatenate(([0], np.cumsum(variable)))
         numbers = fields[first + size] - fields[first] == size
-        tokens = np.where(variable & ~np.repeat(numbers, size), _FIELD, tokens)
-        keys, line = template_keys(tokens, size)
+        total, long = _running(tokens, first, size), np.flatnonzero(size >= LONG_LINE)
+        whole = mix(total[first[long] + size[long]] - total[first[long]] + np.uint64(3))
+        keys, line = template_keys(np.where(variable & ~np.repeat(numbers, size), _FIELD, tokens), size)
+        exact = np.repeat([False, True], [len(line), len(long)])
+        keys, line = np.concatenate((keys, whole)), np.concatenate((line, long))
         order = np.argsort(line, kind="stable")
-        keys, line = keys[order], line[order]
+        keys, line, exact = keys[order], line[order], exact[order]
 
         breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
         owner = np.searchsorted(text, start, "right") - 1
         number = breaks[start] - breaks[text[owner]]
         items = pa.StructArray.from_arrays(
-            [pa.array(number[line], pa.int32()), pa.array(keys.view(np.int64))], ["line", "key"])
+            [pa.array(number[line], pa.int32()), pa.array(keys.view(np.int64)), pa.array(exact)], ["line", "key", "exact"])
         edges = np.searchsorted(owner[line], np.arange(len(part) + 1))
         found.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), items))
-    return pa.concat_arrays(found) if found else pa.nulls(0, pa.list_(pa.struct([("line", pa.int32()), ("key", pa.int64())])))
+    return pa.concat_arrays(found) if found else pa.nulls(0, pa.list_(pa.struct(
+        [("line", pa.int32()), ("key", pa.int64()), ("exact", pa.bool_())])))
 
 
 def _often(keys: DataFrame, holder: str, least: int) -> DataFrame:
-    """The keys that so many different holders have."""
-    return keys.select("key", holder).distinct().groupBy("key").count().where(F.col("count") >= least).select("key")
+    """The keys that enough different holders have, two if ``exact``, and the first holder of each."""
+    return keys.select("key", "exact", holder).distinct().groupBy("key", "exact").agg(
+        F.count("*").alias("often"), F.min(holder).alias("first")
+    ).where(F.col("often") >= F.when(F.col("exact"), 2).otherwise(least)).select("key", "exact", "first")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """The documents without their boilerplate lines, and ``n_dropped``, how many those were.
 
+    Lines of ``LONG_LINE`` tokens or more that fewer documents share word for word stay in one of them.
     A line goes whatever its share of the document, so a page of nothing but boilerplate ends up
     without text.  Every row and column of ``docs`` stays; a column named ``n_dropped`` is replaced.
     Null and empty texts stay as they are, as do blank lines.  Equal rows and near-copies of a text
@@ -98,12 +115,12 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: i
     row = F.xxhash64(*[c for c in docs.columns if docs.schema[c].dataType.typeName() != "map"])
     lines = docs.select(row.alias("_row"), F.explode(F.arrow_udf(_keyed_lines, _KEYS)(F.col(text))).alias("k"))
     keys = stored(lines.select("_row", "k.*"), "line_keys")
-    shared = stored(keys.join(_often(keys, "_row", least_documents), "key"), "shared_lines")
+    shared = stored(keys.join(_often(keys, "_row", least_documents).drop("first"), ["key", "exact"]), "shared_lines")
     holders = docs.select(row.alias("_row"), text).join(shared.select("_row").distinct(), "_row", "left_semi")
     groups = near_duplicate_groups(holders, "_row", text).select(F.col("id").alias("_row"), "component").distinct()
     shared = stored(shared.join(groups, "_row"), "shared_lines")
-    dropped = shared.join(_often(shared, "component", least_documents), "key").groupBy("_row").agg(
-        F.collect_set("line").alias("_lines"))
+    recurring = shared.join(_often(shared, "component", least_documents), ["key", "exact"])
+    dropped = recurring.where("NOT exact OR component <> first").groupBy("_row").agg(F.collect_set("line").alias("_lines"))
     rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
     return docs.withColumn("_row", row).join(dropped, "_row", "left").withColumn(
         "n_dropped", F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0)

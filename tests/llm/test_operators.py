@@ -179,6 +179,14 @@ def test_lines_recur_in_different_documents_only(spark):
     assert all(got[i].text == text.removeprefix(f"{notice}\n") for i, text in rows)
 
 
+def test_long_lines_stay_in_one_document(spark):
+    line = " ".join(f"word{i}" for i in range(12))
+    rows = [(i, "\n".join([" ".join(f"own{i}x{k}" for k in range(20)), line, "a short line"])) for i in range(3)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.n_dropped for r in got) == [0, 1, 1]
+    assert all((line in r.text) == (r.n_dropped == 0) and "own" in r.text and "short" in r.text for r in got)
+
+
 def test_statistics_and_outliers(docs, spark):
     stats = {r.doc_id: r for r in docs.select("doc_id", outlier_rules.text_statistics(F.col("text")).alias("s")).select("doc_id", "s.*").collect()}
     for i, text in enumerate(ODD):

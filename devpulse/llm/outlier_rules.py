@@ -20,7 +20,7 @@ from devpulse.llm.words import mix, runs, sequence_hashes, span_hashes, split_wo
 REPEAT_WINDOW = 8
 #: Concentration steps; the estimate hardly moves after three.
 STEPS = 4
-#: Documents a group needs for an estimate of its own; smaller groups are estimated together.
+#: Documents a group needs for an estimate of its own; smaller groups use that of a wider group.
 LEAST_GROUP = 200
 #: Squared distance beyond which a document is an outlier, far in the tail of clean documents.
 CUTOFF = 70.0
@@ -132,25 +132,38 @@ def _estimates(rows: DataFrame) -> DataFrame:
     return moments.select("group", *[f"centre_{a}" for a in names], F.arrow_udf(_inverses, "array<double>")(matrix).alias("precision"))
 
 
+def _group_keys(groups: list[str]) -> list[Column]:
+    """Keys of the groups a row belongs to, from that of all rows to the narrowest."""
+    return [F.xxhash64(F.lit(n), *[x for c in groups[:n] for x in (F.col(c).isNull(), F.col(c))]) for n in range(len(groups) + 1)]
+
+
+def _memberships(stats: DataFrame, groups: list[str]) -> DataFrame:
+    """For each narrowest group ``own``: ``judge``, whose estimate it uses, and each ``group`` in use that it is part of."""
+    names = [f"level{n}" for n in range(len(groups) + 1)]
+    parts = stored(stats.groupBy(*groups).agg(F.count("*").alias("size")).select(
+        "size", *[key.alias(name) for key, name in zip(_group_keys(groups), names)]), "groups")
+    judge, sized = F.col(names[0]), parts
+    for name in names[1:]:
+        sized = sized.join(parts.groupBy(name).agg(F.sum("size").alias(f"{name}_size")), name)
+        judge = F.when(F.col(f"{name}_size") >= LEAST_GROUP, F.col(name)).otherwise(judge)
+    judged = sized.select(F.col(names[-1]).alias("own"), judge.alias("judge"), F.explode(F.array(*names)).alias("group"))
+    return stored(judged.join(judged.select(F.col("judge").alias("group")).distinct(), "group", "left_semi"), "memberships")
+
+
 def outlier_distances(stats: DataFrame, groups: list[str]) -> DataFrame:
     """Add ``distance``, the squared robust Mahalanobis distance within the row's group.
 
-    ``stats`` has the columns of :func:`text_statistics` and is read several times.  Rows of groups
-    with fewer than ``LEAST_GROUP`` rows form one group together; if that is smaller still, their
-    distance is 0.  Nulls in ``groups`` count as a value.
+    ``stats`` has the columns of :func:`text_statistics` and is read several times.  ``groups`` go
+    from wide to narrow: a group with fewer than ``LEAST_GROUP`` rows uses the estimate over all
+    values of its last column, then of the last two, and in the end that of all rows, however few.
+    Nulls in ``groups`` count as a value.
     """
     names = list(_FEATURES)
-    own = F.xxhash64(*groups)
-    sizes = stats.groupBy(own.alias("own")).agg(F.count("*").alias("size"))
-    rows = (
-        stats.withColumn("own", own).join(sizes, "own")
-        .withColumn("group", F.when(F.col("size") >= LEAST_GROUP, F.col("own")))
-        .withColumn("group", F.coalesce("group", F.lit(0)))
-        .withColumns({name: F.expr(how) for name, (how, _) in _FEATURES.items()})
-    )
+    rows = stats.withColumn("own", _group_keys(groups)[-1]).join(_memberships(stats, groups), "own").withColumns(
+        {name: F.expr(how) for name, (how, _) in _FEATURES.items()})
     # Start from the rows around each group's medians.
     medians = rows.groupBy("group").agg(
-        F.count("*").alias("members"), *[F.percentile_approx(a, 0.5, 1000).alias(f"centre_{a}") for a in names]
+        *[F.percentile_approx(a, 0.5, 1000).alias(f"centre_{a}") for a in names]
     )
     spread = F.array(*[F.lit(_FEATURES[a][1] ** -2 if i == j else 0.0) for i, a in enumerate(names) for j in range(len(names))])
     estimates = medians.select("group", *[f"centre_{a}" for a in names], spread.alias("precision"))
@@ -162,8 +175,6 @@ def outlier_distances(stats: DataFrame, groups: list[str]) -> DataFrame:
     measured = rows.join(estimates, "group").withColumn("distance", _distance(F.col("precision")))
     # The nearest half is narrower than the whole; the median distance says by how much.
     scale = measured.groupBy("group").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 1000) / _MEDIAN_CHI2, F.lit(1.0)).alias("scale"),
-        F.count("*").alias("members"),
-    )
-    distance = F.when(F.col("members") >= LEAST_GROUP, F.col("distance") / F.col("scale")).otherwise(0.0)
-    return measured.join(scale, "group").withColumn("distance", distance).select(*stats.columns, "distance")
+        F.greatest(F.percentile_approx("distance", 0.5, 1000) / _MEDIAN_CHI2, F.lit(1.0)).alias("scale"))
+    return measured.where(F.col("group") == F.col("judge")).join(scale, "group").withColumn(
+        "distance", F.col("distance") / F.col("scale")).select(*stats.columns, "distance")

@@ -202,6 +202,18 @@ def test_statistics_and_outliers(docs, spark):
     assert [r.doc_id for r in far] == [7]
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    # Texts of many small sources: long ones are usual in one language, short ones in the other.
+    stats = spark.range(900).selectExpr(
+        "id AS doc_id", "if(id < 600, if(id % 2 = 0, 'en', 'de'), 'x' || id % 3) AS lang", "'s' || id % 40 AS source",
+        "if(id = 6 OR id % 2 = 1 OR id >= 600, 60, 9000) + id % 7 AS n_words", "5 * n_words AS word_chars",
+        "if(id = 9, n_words, 0) AS n_symbols", "0 AS n_dup_lines", "0 AS n_repeat_words")
+    far = lambda rows: {r.doc_id for r in outlier_rules.outlier_distances(rows, ["lang", "source"]).where(
+        F.col("distance") > outlier_rules.CUTOFF).collect()}
+    assert far(stats) == {6, 9}
+    assert far(stats.where("id % 2 = 1 AND id < 99")) == {9}
+
+
 def test_quality_model_on_held_out_texts():
     # Made-up texts: good ones are plain words, bad ones are full of bars or repeat a word.
     rng = random.Random(4)

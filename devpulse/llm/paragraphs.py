@@ -69,17 +69,20 @@ def _paragraphs(texts: pa.Array):
         parts[:, 1:][rows[:, 1:] == rows[:, :-1]] = 0  # a set counts each shingle once
         prints = mix(parts.sum(axis=1)).view(np.int64)
 
-        # In a text that repeats a few words over and over, equal paragraphs overlap: one is enough.
+        # In a text that repeats a few words over and over, equal paragraphs overlap: the first stands for
+        # the whole run and reaches to the end of the last.
         owner = np.searchsorted(words.first, at, "right") - 1
         by_print = np.lexsort((at, prints, owner))
         same = (np.diff(prints[by_print]) == 0) & (np.diff(owner[by_print]) == 0) & (np.diff(at[by_print]) < WORDS)
         keep = np.ones(len(at), bool)
         keep[by_print[1:][same]] = False
-        at, owner = at[keep], owner[keep]
+        last = at.copy()
+        last[by_print[np.concatenate(([True], ~same))[: len(at)]]] = at[by_print[np.concatenate((~same, [True]))[: len(at)]]]
+        at, last, owner = at[keep], last[keep], owner[keep]
 
         characters = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
         before = characters[words.text[owner]]
-        start, end = characters[words.start[at]] - before, characters[words.end[at + WORDS - 1]] - before
+        start, end = characters[words.start[at]] - before, characters[words.end[last + WORDS - 1]] - before
         yield np.searchsorted(owner, np.arange(len(part) + 1)), start, end, rows[keep], prints[keep]
 
 

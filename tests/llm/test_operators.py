@@ -158,6 +158,16 @@ def test_texts_that_share_fifty_words_share_a_paragraph():
     assert set.intersection(*prints)
 
 
+def test_repeated_phrases_are_marked_to_their_end():
+    # A made-up chant between other words.
+    text = " ".join([*(f"a{i}" for i in range(40)), *["row row row your boat gently down the stream"] * 30, *(f"b{i}" for i in range(40))])
+    marked = set()
+    for p in paragraphs._signatures(pa.array([None, text, "short"])).to_pylist()[1]:
+        marked |= set(range(p["start"], p["end"]))
+    start, end = text.index("row"), text.rindex("stream")
+    assert len(marked & set(range(start, end))) > 0.97 * (end - start)
+
+
 def test_recurring_lines(docs, spark):
     # Made-up licence lines with a variable year and name, in texts of their own.
     line = "Copyright (c) {} by {} and others, all rights reserved under the licence terms"

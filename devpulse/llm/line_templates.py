@@ -1,9 +1,12 @@
 """Dropping boilerplate lines: those whose template recurs across many documents.
 
 Templates form a tree of fixed depth, as log parsers use: a line goes by its number of tokens, then
-by its leading tokens, where tokens with a digit count as a variable field.  In a leaf, lines with
-one half of their remaining tokens in common share a template whose other half is variable; short
-lines must agree in all tokens.
+by its leading tokens, where tokens with a digit count as a variable field.  In a leaf, long lines
+with one half of their remaining tokens in common share a template whose other half is variable.
+
+Single variable words are found by counting how often each token stands at each place of a leaf:
+tokens that are rarer than the rest of their line are variable.  How rare is tried in steps, as a
+common name is still rarer than the words around it.
 
 Long lines that two documents share word for word are no boilerplate yet, but one copy is enough:
 they stay in one document and go from the others.
@@ -14,6 +17,8 @@ copies is left to near-duplicate removal.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +34,12 @@ DEPTH, LEAST_TOKENS = 3, 11
 LEAST_DOCUMENTS = 10
 #: Tokens of a line of which one word-for-word copy is enough.
 LONG_LINE = 10
+#: The share of a line's tokens that must be fixed if single ones are variable; it takes one more than
+#: the leading ones in any case.
+LEAST_FIXED = 2 / 3
 
-_KEYS = "array<struct<line: int, key: bigint, exact: boolean>>"
+# ``leaf`` is set where the key is that of all tokens.
+_KEYS = "array<struct<line: int, key: bigint, exact: boolean, leaf: bigint>>"
 _FIELD = np.uint64(0x2545F4914F6CDD1D)  # stands for a variable field
 _DIGIT = np.zeros(256, bool)
 _DIGIT[0x30:0x3A] = True
@@ -61,38 +70,110 @@ def template_keys(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.
     return mix(np.concatenate((one, other)) ^ mix(size[line].astype(np.uint64))), line
 
 
+class _Lines(NamedTuple):
+    """The lines with tokens of several texts."""
+
+    owner: np.ndarray  #: the text of each line
+    number: np.ndarray  #: its place among all lines of the text
+    first: np.ndarray  #: its first token
+    size: np.ndarray
+    words: np.ndarray  #: hashes of all tokens
+    tokens: np.ndarray  #: the same with variable fields for those with a digit
+
+
+def _lines(texts: pa.Array) -> _Lines:
+    words = split_words(texts)
+    data, text, tokens = words.data, words.text, word_hashes(words)
+    digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
+    variable = digits[words.end] > digits[words.start]
+    start, end = runs(data != 0x0A, text)
+    first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
+    start, first, size = start[first < last], first[first < last], (last - first)[first < last]
+
+    # A row of mere numbers stands for itself.
+    fields = np.concatenate(([0], np.cumsum(variable)))
+    numbers = fields[first + size] - fields[first] == size
+    breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
+    owner = np.searchsorted(text, start, "right") - 1
+    return _Lines(owner, breaks[start] - breaks[text[owner]], first, size, tokens,
+                  np.where(variable & ~np.repeat(numbers, size), _FIELD, tokens))
+
+
 def _keyed_lines(texts: pa.Array) -> pa.Array:
-    """Of each text, the template keys of its lines that have tokens."""
+    """Of each text, the keys of its lines that have tokens."""
     found = []
     for part in text_slices(texts):
-        words = split_words(part)
-        data, text, tokens = words.data, words.text, word_hashes(words)
-        digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
-        variable = digits[words.end] > digits[words.start]
-        start, end = runs(data != 0x0A, text)
-        first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
-        start, first, size = start[first < last], first[first < last], (last - first)[first < last]
-
-        # A row of mere numbers stands for itself.
-        fields = np.concatenate(([0], np.cumsum(variable)))
-        numbers = fields[first + size] - fields[first] == size
-        total, long = _running(tokens, first, size), np.flatnonzero(size >= LONG_LINE)
+        owner, number, first, size, words, tokens = _lines(part)
+        total, long = _running(words, first, size), np.flatnonzero(size >= LONG_LINE)
         whole = mix(total[first[long] + size[long]] - total[first[long]] + np.uint64(3))
-        keys, line = template_keys(np.where(variable & ~np.repeat(numbers, size), _FIELD, tokens), size)
-        exact = np.repeat([False, True], [len(line), len(long)])
-        keys, line = np.concatenate((keys, whole)), np.concatenate((line, long))
+        total, wide = _running(tokens, first, size), np.flatnonzero(size > DEPTH)
+        same = mix(total[first[wide] + size[wide]] - total[first[wide]] + np.uint64(4))
+        leaf = mix((total[first[wide] + DEPTH] - total[first[wide]]) ^ mix(size[wide].astype(np.uint64)))
+        keys, line = template_keys(tokens, size)
+
+        kind = np.repeat([0, 1, 2], [len(line), len(long), len(wide)])
+        leaf = np.concatenate((np.zeros(len(line) + len(long), np.uint64), leaf))
+        keys, line = np.concatenate((keys, whole, same)), np.concatenate((line, long, wide))
         order = np.argsort(line, kind="stable")
-        keys, line, exact = keys[order], line[order], exact[order]
-
-        breaks = np.concatenate(([0], np.cumsum(data == 0x0A)))
-        owner = np.searchsorted(text, start, "right") - 1
-        number = breaks[start] - breaks[text[owner]]
+        keys, line, kind, leaf = keys[order], line[order], kind[order], leaf[order]
         items = pa.StructArray.from_arrays(
-            [pa.array(number[line], pa.int32()), pa.array(keys.view(np.int64)), pa.array(exact)], ["line", "key", "exact"])
+            [pa.array(number[line], pa.int32()), pa.array(keys.view(np.int64)), pa.array(kind == 1),
+             pa.array(leaf.view(np.int64), mask=kind != 2)], ["line", "key", "exact", "leaf"])
         edges = np.searchsorted(owner[line], np.arange(len(part) + 1))
         found.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), items))
     return pa.concat_arrays(found) if found else pa.nulls(0, pa.list_(pa.struct(
-        [("line", pa.int32()), ("key", pa.int64()), ("exact", pa.bool_())])))
+        [("line", pa.int32()), ("key", pa.int64()), ("exact", pa.bool_()), ("leaf", pa.int64())])))
+
+
+def _line_tokens(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The tokens of the wanted lines of each text, in the order asked for."""
+    found, done = [], 0
+    for part in text_slices(texts):
+        lines = _lines(part)
+        edges = np.searchsorted(lines.owner, np.arange(len(part) + 1))
+        for i, (a, b) in enumerate(zip(edges, edges[1:]), done):
+            at = a + np.searchsorted(lines.number[a:b], wanted[i].values.to_numpy())
+            found.append([lines.tokens[f : f + n].view(np.int64) for f, n in zip(lines.first[at], lines.size[at])])
+        done += len(part)
+    return pa.array(found, pa.list_(pa.list_(pa.int64())))
+
+
+def _variable_keys(leaves: pa.Array, sizes: pa.Array, fields: pa.Array) -> pa.Array:
+    """Keys of the templates of each line whose rarer tokens are variable, from few such tokens to many."""
+    found = []
+    for leaf, size, held in zip(leaves.to_numpy(), sizes.to_numpy(), fields):
+        place, token, often = (held.values.field(name).to_numpy() for name in ("place", "token", "often"))
+        hashes = mix(token.view(np.uint64) ^ mix(place.astype(np.uint64) + np.uint64(1)))
+        keys, least = {}, 1
+        while np.count_nonzero(often >= least) >= max(DEPTH + 1, LEAST_FIXED * size):
+            keys[int(mix(hashes[often >= least].sum(keepdims=True) ^ np.uint64(leaf.view(np.uint64))).view(np.int64)[0])] = None
+            least *= 2
+        found.append(list(keys))
+    return pa.array(found, pa.list_(pa.int64()))
+
+
+def _lines_with_fields(docs: DataFrame, text: str, keys: DataFrame, least: int) -> DataFrame:
+    """``_row``, ``line`` and ``key`` of the templates with single variable words that lines belong to."""
+    # One line of each kind is enough, and only leaves with different lines have variable words.
+    placed = keys.where("leaf IS NOT NULL")
+    kinds = stored(placed.groupBy("leaf", "key").agg(
+        F.count("*").alias("times"), F.min(F.struct("_row", "line")).alias("at")), "line_kinds")
+    leaves = kinds.groupBy("leaf").agg(F.sum("times").alias("all"), F.count("*").alias("kinds")).where(
+        (F.col("all") >= least) & (F.col("kinds") > 1)).select("leaf")
+    wanted = kinds.join(leaves, "leaf").groupBy(F.col("at._row").alias("_row")).agg(
+        F.collect_list(F.struct("at.line", "leaf", "key", "times")).alias("wanted"))
+    tokens = F.arrow_udf(_line_tokens, "array<array<bigint>>")(F.col(text), F.col("wanted.line"))
+    read = docs.dropDuplicates(["_row"]).join(wanted, "_row").select(F.explode(F.arrays_zip("wanted", tokens.alias("tokens"))).alias("w"))
+    places = stored(read.select("w.wanted.*", F.size("w.tokens").alias("size"), F.posexplode("w.tokens").alias("place", "token")), "tokens")
+
+    place = ["leaf", "place", "token"]
+    common = places.groupBy(*place).agg(F.sum("times").alias("often")).where(F.col("often") >= least)
+    fields = places.join(common, place).groupBy("leaf", "key", "size").agg(
+        F.collect_list(F.struct("place", "token", "often")).alias("fields")
+    ).where(F.size("fields") >= F.greatest(F.lit(DEPTH + 1), F.col("size") * F.lit(LEAST_FIXED)))
+    found = fields.select("leaf", "key", F.explode(
+        F.arrow_udf(_variable_keys, "array<bigint>")("leaf", "size", "fields")).alias("template"))
+    return placed.join(found, ["leaf", "key"]).select("_row", "line", F.col("template").alias("key"))
 
 
 def _often(keys: DataFrame, holder: str, least: int) -> DataFrame:
@@ -115,8 +196,11 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: i
     row = F.xxhash64(*[c for c in docs.columns if docs.schema[c].dataType.typeName() != "map"])
     lines = docs.select(row.alias("_row"), F.explode(F.arrow_udf(_keyed_lines, _KEYS)(F.col(text))).alias("k"))
     keys = stored(lines.select("_row", "k.*"), "line_keys")
+    texts = docs.select(row.alias("_row"), text)
+    fielded = _lines_with_fields(texts, text, keys, least_documents).withColumn("exact", F.lit(False))
+    keys = keys.select("_row", "line", "key", "exact").union(stored(fielded.select("_row", "line", "key", "exact"), "fielded_lines"))
     shared = stored(keys.join(_often(keys, "_row", least_documents).drop("first"), ["key", "exact"]), "shared_lines")
-    holders = docs.select(row.alias("_row"), text).join(shared.select("_row").distinct(), "_row", "left_semi")
+    holders = texts.join(shared.select("_row").distinct(), "_row", "left_semi")
     groups = near_duplicate_groups(holders, "_row", text).select(F.col("id").alias("_row"), "component").distinct()
     shared = stored(shared.join(groups, "_row"), "shared_lines")
     recurring = shared.join(_often(shared, "component", least_documents), ["key", "exact"])

@@ -189,6 +189,19 @@ def test_lines_recur_in_different_documents_only(spark):
     assert all(got[i].text == text.removeprefix(f"{notice}\n") for i, text in rows)
 
 
+def test_single_variable_words_of_recurring_lines(spark):
+    # Made-up notices with an ever different name, or one in each half; a frequent name is variable too.
+    names = [f"name{c}" for c in "abcdefghijklmnopqrst"]
+    short = "This article was written by {} for our readers"
+    long = "You are reading the {} edition of our weekly letter to all friends of the {} garden club"
+    other = "This article was {} {} {} {} {} {}"
+    rows = [(i, "\n".join([" ".join(f"own{n}{c}" for c in "abcdefghijklmnopqrstuvwxyz"), short.format("Ann" if i < 6 else n),
+                           long.format(n, n[::-1]), other.format(*(f"{n}{c}" for c in "uvwxyz"))])) for i, n in enumerate(names)]
+    for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        lines = dict(rows)[r.doc_id].split("\n")
+        assert r.text.split("\n") == [lines[0], lines[3]]
+
+
 def test_long_lines_stay_in_one_document(spark):
     line = " ".join(f"word{i}" for i in range(12))
     rows = [(i, "\n".join([" ".join(f"own{i}x{k}" for k in range(20)), line, "a short line"])) for i in range(3)]

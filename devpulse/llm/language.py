@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.llm.words import text_bytes, text_slices
@@ -139,10 +139,11 @@ def pooled(w: dict, texts: pa.Array) -> np.ndarray:
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], dict[str, np.ndarray]]:
-    """Languages and weights learned from ``text`` and ``lang`` of at most ``rows`` documents.
+    """All languages of ``docs``, and weights learned from ``text`` and ``lang`` of about ``rows`` documents at most.
 
-    The documents are those with the smallest hashes of ``doc_id``; from each whole text a few
-    segments are taken, evenly spread.  Rows without a text or language teach nothing.
+    Every language has an equal share of the documents, one at least, or all it has if those are
+    fewer: the ones with the smallest hashes of ``doc_id``.  From each whole text a few segments are
+    taken, evenly spread.  Rows without an id, text or language teach nothing.
     """
 
     def spread(texts: pa.Array) -> pa.Array:
@@ -153,12 +154,19 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], dict[s
             taken.append([found[i].tobytes() for i in places])
         return pa.array(taken, pa.list_(pa.binary()))
 
-    usable = docs.where("lang IS NOT NULL AND length(text) > 0")
-    ids = usable.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(rows).distinct()
-    known = usable.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id").select(
+    usable = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND length(text) > 0")
+    counts = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    languages = sorted(r.lang for r in counts.select("lang").collect())
+    share = max(1, rows // max(1, len(languages)))
+    # Hashes far above those of a language's share are left out first, so that few rows are ranked.
+    place = (F.xxhash64("doc_id") / F.lit(2.0**64)) + 0.5
+    near = usable.select("doc_id", "lang", place.alias("place")).join(F.broadcast(counts), "lang").where(
+        F.col("place") * F.col("size") <= 2 * share + 30)
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id")))
+    ids = ranked.where(F.col("rank") <= share).select("doc_id", "lang").distinct()
+    known = usable.select("doc_id", "text", "lang").join(F.broadcast(ids), ["doc_id", "lang"]).select(
         "lang", F.arrow_udf(spread, "array<binary>")(F.col("text")).alias("segments")
     ).orderBy("doc_id", "lang").collect()
-    languages = sorted({r.lang for r in known})
     data = [(bytes(s), languages.index(r.lang)) for r in known for s in r.segments]
     seen = np.frombuffer(b"".join(s for s, _ in data), np.uint8).reshape(-1, LENGTH)
     return languages, fit(seen, np.array([k for _, k in data], int), len(languages))

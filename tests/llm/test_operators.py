@@ -264,6 +264,15 @@ def test_language_gradients_and_odd_texts():
     assert not language.pooled(w, pa.array([None, "", "12 !"])).any()
 
 
+def test_rare_languages_are_learned(spark):
+    df = spark.range(3000).selectExpr("id AS doc_id", "if(id = 1234, 'ζζζζ ηηηη θθθθ ζηθ ', 'some plain words ') AS text",
+                                      "if(id = 1234, 'el', 'en') AS lang")
+    languages, weights = language.train(df, 20)
+    assert languages == ["el", "en"]
+    found = df.where("doc_id IN (7, 1234)").select("lang", language.identify(F.col("text"), languages, weights).alias("f"))
+    assert all(r.lang == r.f.lang_pred for r in found.collect())
+
+
 def test_languages_on_held_out_documents(spark, sf_dir):
     truth = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "lang")
     found = jobs.identify_languages(spark, sf_dir).where("held_out").join(truth, "doc_id")

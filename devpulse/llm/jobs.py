@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm import (
     bpe,
+    conversations,
     decontamination,
     language,
     line_templates,
@@ -21,8 +22,10 @@ from devpulse.llm import (
     outlier_rules,
     paragraphs,
     quality,
+    ranking,
     sharding,
     token_counts,
+    url_rules,
 )
 from devpulse.llm.stored import stored
 
@@ -140,3 +143,27 @@ def find_repeated_paragraphs(spark: SparkSession, source_dir: str) -> DataFrame:
 def remove_boilerplate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's text without the lines whose template recurs across documents."""
     return line_templates.drop_recurring_lines(_table(spark, source_dir, "documents")).select("doc_id", "text", "n_dropped")
+
+
+#: Which parts of a crawl to take: host, path and verdict.
+CRAWL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judge_page_urls(spark: SparkSession, source_dir: str, rules: list[tuple[str, str, str]] = CRAWL_RULES) -> DataFrame:
+    """Host, path, winning rule and verdict of each page's URL."""
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
+    table = spark.range(1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, table).select("page_id", "judged.*")
+
+
+def search_benchmark_items(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    return ranking.rank_documents(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), top)

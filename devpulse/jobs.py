@@ -8,9 +8,12 @@ tables write them under the session's shared checkpoint folder (see
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from devpulse.functions.time import as_instant
 from devpulse.plans import (
     breakdowns,
+    catalog,
     history,
     label_analyses,
     metrics,
@@ -19,7 +22,9 @@ from devpulse.plans import (
     quality,
     refresh,
     reviews,
+    scheduled,
     storage,
+    type_checks,
     warehouse,
 )
 from devpulse.sources import json_lines, read_issues, read_json_lines, read_pr_reviews, read_pull_requests
@@ -378,11 +383,16 @@ def open_pr_age_history(spark: SparkSession, source_dir: str, first: str = "2019
 
 # -- JSON Lines export ---------------------------------------------------
 
+def _checked_export(spark: SparkSession, source_dir: str, root: str | None) -> DataFrame:
+    """The export's lines, checked once and stored; the bad ones also go to a table of their own."""
+    checked = _refreshed(spark, "export_lines", json_lines.checked_lines(read_json_lines(spark, source_dir)), root)
+    storage.write_table(json_lines.bad_lines(checked), storage.fresh_location(spark, "quarantine", root))
+    return checked
+
+
 def read_pr_json_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Good lines of the JSON Lines export as typed nested records; its bad lines are stored."""
-    lines = read_json_lines(spark, source_dir)
-    storage.write_table(json_lines.quarantine(lines), storage.fresh_location(spark, "quarantine", root))
-    return json_lines.read_pr_json_export(lines)
+    return json_lines.good_records(_checked_export(spark, source_dir, root))
 
 
 def quarantine_pr_json_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -397,6 +407,19 @@ def type_conformance_pr_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return json_lines.type_conformance(read_json_lines(spark, source_dir))
 
 
+# Column types that a relational warehouse expects of the pull-request export.
+EXPECTED_TYPES = {
+    "id": "bigint", "number": "int", "additions": "int", "deletions": "int", "user.id": "int", "milestone.id": "int",
+    "comments": "smallint", "changed_files": "smallint", "title": "varchar(256)", "draft": "boolean",
+    "created_at": "timestamp", "updated_at": "timestamp", "closed_at": "timestamp", "merged_at": "timestamp",
+}
+
+
+def type_check_against_schema(spark: SparkSession, source_dir: str, expected: dict = EXPECTED_TYPES) -> DataFrame:
+    """Values of the pull-request export that do not fit the column types of the warehouse."""
+    return type_checks.check_types(read_pull_requests(spark, source_dir), expected)
+
+
 # -- storage ---------------------------------------------------------------
 
 def warehouse_folder(spark: SparkSession, root: str | None = None) -> str:
@@ -428,26 +451,32 @@ def write_model_partitioned(spark: SparkSession, source_dir: str, path: str | No
     return warehouse.partition_counts(table)
 
 
+def catalog_warehouse_model(spark: SparkSession, source_dir: str, database: str = "devpulse",
+                            root: str | None = None) -> DataFrame:
+    """Store and register the three model tables in one catalog database, and describe their columns."""
+    tables = model.build_model(read_pull_requests(spark, source_dir), read_issues(spark, source_dir))
+    catalog.register_tables(spark, tables, database, storage.table_folder(spark, f"catalog_{database}", root))
+    return catalog.describe_columns(spark, database, list(tables))
+
+
 # -- refreshes -------------------------------------------------------------
 
 def _refreshed(spark: SparkSession, name: str, df: DataFrame, root: str | None) -> DataFrame:
     path = storage.fresh_location(spark, name, root)
     storage.write_table(df, path)
-    return storage.read_table(spark, path)
+    return storage.read_table(spark, path, df.schema)
 
 
 def refresh_model(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The fact table refreshed with the JSON Lines export; the result and the export's bad lines are stored."""
-    lines = read_json_lines(spark, source_dir)
-    storage.write_table(json_lines.quarantine(lines), storage.fresh_location(spark, "quarantine", root))
-    winners = refresh.export_winners(lines)
+    winners = refresh.export_winners(_checked_export(spark, source_dir, root))
     out = refresh.refresh_fact(_fact(spark, source_dir), refresh.shape_refresh_rows(winners))
     return _refreshed(spark, "refresh_model", out, root)
 
 
 def refresh_dim_labels(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The label bridge refreshed with the JSON Lines export, stored at a new location."""
-    winners = refresh.export_winners(read_json_lines(spark, source_dir))
+    winners = refresh.export_winners(json_lines.checked_lines(read_json_lines(spark, source_dir)))
     out = refresh.refresh_labels(_labels(spark, source_dir), winners)
     return _refreshed(spark, "refresh_dim_labels", out, root)
 
@@ -458,6 +487,24 @@ def refresh_by_daily_file(spark: SparkSession, source_dir: str, state_dir: str |
     return refresh.apply_daily_files(spark, _fact(spark, source_dir), read_json_lines(spark, source_dir), state_dir)
 
 
+def refresh_dim_issues(spark: SparkSession, source_dir: str, t: str = "2024-07-01T00:00:00Z",
+                       root: str | None = None) -> DataFrame:
+    """The issue dimension stored at ``t``, refreshed with what was exported since, and each row's change."""
+    issues, is_new = read_issues(spark, source_dir), F.coalesce(F.col("exported_at") >= as_instant(t), F.lit(False))
+    old = _refreshed(spark, "dim_issues", model.dim_issues(issues.where(~is_new)), root)
+    return _refreshed(spark, "refresh_dim_issues", refresh.refresh_dim_issues(old, issues.where(is_new)), root)
+
+
+def scheduled_warehouse_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply both exports year by year to the stored model and report every batch.
+
+    ``state_dir`` keeps the tables and the batches applied; a job that runs regularly passes the same
+    one each time.  By default a new one is made.
+    """
+    state_dir = state_dir or storage.fresh_location(spark, "scheduled_warehouse_refresh")
+    return scheduled.apply_yearly_exports(read_pull_requests(spark, source_dir), read_issues(spark, source_dir), state_dir)
+
+
 # -- further breakdowns ------------------------------------------------------
 
 def pr_close_hours_by_author(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -77,3 +77,20 @@ DUPLICATE_ISSUE_NUMBERS_SQL = """
 SELECT number, count(DISTINCT id) AS n_ids, list_sort(list(DISTINCT id)) AS ids
 FROM issues WHERE number IS NOT NULL GROUP BY number HAVING count(DISTINCT id) >= 2"""
 
+
+
+def _range_check(path: str, kind: str, bits: int) -> str:
+    low, high = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+    return f"SELECT '{path}' AS column_name, '{kind}' AS expected_type, count(v) AS checked, count(*) FILTER (WHERE v NOT BETWEEN {low} AND {high}) AS misfits FROM (SELECT {path} AS v FROM pull_requests)"
+
+
+TYPE_CHECK_AGAINST_SCHEMA_SQL = "\nUNION ALL ".join([
+    _range_check("id", "bigint", 64),
+    *[_range_check(c, "int", 32) for c in ("number", "additions", "deletions", "milestone.id")],
+    _range_check('"user".id', "int", 32).replace("""'"user".id'""", "'user.id'"),
+    *[_range_check(c, "smallint", 16) for c in ("comments", "changed_files")],
+    "SELECT 'title', 'varchar(256)', count(title), count(*) FILTER (WHERE length(title) > 256) FROM pull_requests",
+    "SELECT 'draft', 'boolean', count(draft), 0 FROM pull_requests",
+    *[f"SELECT '{c}', 'timestamp', count({c}), count(*) FILTER (WHERE {c} IS NOT NULL AND {ts(c)} IS NULL) FROM pull_requests"
+      for c in ("created_at", "updated_at", "closed_at", "merged_at")],
+])

@@ -1,6 +1,6 @@
 """SQL (DuckDB dialect) stating the expected answers for the refreshes, over the raw export views."""
 
-from devpulse.plans.model_sql import DIM_LABELS_CTE, FACT_CTE, ts, with_ctes
+from devpulse.plans.model_sql import DIM_ISSUES_CTE, DIM_LABELS_CTE, FACT_CTE, ts, with_ctes
 from devpulse.sources.json_lines_sql import CLASSIFIED_CTE, GOOD_CTE
 
 WINNERS_CTE = f"""winners AS (
@@ -42,3 +42,38 @@ SELECT f.file_name,
        (SELECT count(*) FROM base) + (SELECT count(*) FROM fresh x WHERE x.first_file <= f.file_name) AS rows_after
 FROM per_file f LEFT JOIN fresh fr ON fr.id = f.id
 GROUP BY f.file_name"""
+
+
+REFRESH_DIM_ISSUES_SQL = with_ctes(DIM_ISSUES_CTE) + f"""
+, seen AS (
+  SELECT id, min(exported_at) AS first_export, arg_max(exported_at, (coalesce({ts('updated_at')}, TIMESTAMPTZ '0001-01-01 00:00:00+00'), exported_at)) AS winner
+  FROM issues GROUP BY id)
+SELECT d.*, CASE WHEN first_export >= TIMESTAMP '2024-07-01' THEN 'inserted'
+                 WHEN winner >= TIMESTAMP '2024-07-01' THEN 'replaced' ELSE 'kept' END AS change
+FROM dim_issues d JOIN seen ON issue_id = id"""
+
+# Per key and year, whether a version of that year beats all earlier ones; label rows are never replaced.
+SCHEDULED_WAREHOUSE_REFRESH_SQL = f"""
+WITH versions AS (
+  SELECT 'fact_pull_requests' AS table_name, id, {ts('updated_at')} AS updated_at, exported_at FROM pull_requests
+  UNION ALL SELECT 'dim_issues', id, {ts('updated_at')}, exported_at FROM issues),
+best AS (
+  SELECT table_name, id, year(exported_at) AS y,
+         max((coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), exported_at)) AS version
+  FROM versions GROUP BY ALL),
+steps AS (
+  SELECT table_name, y, version, max(version) OVER (PARTITION BY table_name, id ORDER BY y
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM best
+  UNION ALL
+  SELECT 'dim_labels', min(year(exported_at)), NULL, NULL
+  FROM (SELECT id, number, exported_at, unnest(labels) AS label FROM pull_requests) GROUP BY id, number, label),
+years AS (SELECT DISTINCT y FROM best),
+changes AS (
+  SELECT years.y, t.table_name, count(steps.y) FILTER (WHERE earlier IS NULL) AS inserted,
+         count(*) FILTER (WHERE version > earlier) AS replaced
+  FROM years CROSS JOIN (VALUES ('fact_pull_requests'), ('dim_issues'), ('dim_labels')) t(table_name)
+  LEFT JOIN steps ON steps.y = years.y AND steps.table_name = t.table_name GROUP BY ALL)
+SELECT CAST(y AS INTEGER) AS batch_year, table_name, inserted, replaced,
+       CAST(sum(inserted) OVER (PARTITION BY table_name ORDER BY y) AS BIGINT) AS n_rows
+FROM changes"""

@@ -1,5 +1,6 @@
 """SQL (DuckDB dialect) stating the expected answers for the stored model, over the raw export views."""
 
+from devpulse import schemas
 from devpulse.plans.breakdowns_sql import utc_month
 from devpulse.plans.model_sql import DIM_ISSUES_CTE, DIM_LABELS_CTE, FACT_CTE, with_ctes
 
@@ -18,3 +19,20 @@ UNION ALL SELECT 'dim_labels', count(*), count(DISTINCT pr_id), min(pr_id), max(
 
 WRITE_MODEL_PARTITIONED_SQL = with_ctes(FACT_CTE) + f"""
 SELECT {utc_month('created_at')} AS created_month, count(*) AS n_rows FROM fact_pull_requests GROUP BY 1"""
+
+
+def _described(table: str, schema) -> str:
+    """The columns of a table, one SELECT each."""
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, {i} AS position, '{f.name}' AS column_name, "
+        f"'{f.dataType.simpleString()}' AS data_type, count(*) - count({f.name}) AS nulls, "
+        f"count(DISTINCT {f.name}) AS distinct_values, "
+        f"{f'max(length({f.name}))' if f.dataType.simpleString() == 'string' else 'CAST(NULL AS BIGINT)'} AS max_length FROM {table}"
+        for i, f in enumerate(schema.fields, 1))
+
+
+CATALOG_WAREHOUSE_MODEL_SQL = _MODEL + "\nUNION ALL ".join([
+    _described("fact_pull_requests", schemas.FACT_PULL_REQUESTS),
+    _described("dim_issues", schemas.DIM_ISSUES),
+    _described("dim_labels", schemas.DIM_LABELS),
+])

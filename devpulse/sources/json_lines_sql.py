@@ -84,7 +84,7 @@ WITH {CLASSIFIED_CTE}
 SELECT line_id, file_name, line_no, reason FROM classified WHERE reason IS NOT NULL"""
 
 
-def _leaf(name: str, kind: str) -> str:
+def _leaf(name: str, kind: str, table: str = "objects", prefix: str = "") -> str:
     path = "$." + name
     t = f"json_type(s, '{path}')"
     txt = f"json_extract_string(s, '{path}')"
@@ -98,15 +98,18 @@ def _leaf(name: str, kind: str) -> str:
     else:
         fit = f"{t} = 'VARCHAR'"
     present = f"({t} IS NOT NULL AND {t} <> 'NULL')"
-    return (f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {present}) AS checked, "
-            f"count(*) FILTER (WHERE {present} AND NOT {fit}) AS misfits FROM objects")
+    return (f"SELECT '{prefix}{name}' AS column_name, count(*) FILTER (WHERE {present}) AS checked, "
+            f"count(*) FILTER (WHERE {present} AND NOT {fit}) AS misfits FROM {table}")
 
 
-_LEAVES = ([(n, "whole") for n in ("id", "number", "comments", "commits", "additions", "deletions",
-                                   "changed_files", "user.id", "milestone.id")]
-           + [("draft", "flag")] + [(n, "time") for n in ("created_at", "updated_at", "closed_at", "merged_at")]
-           + [("state", "text"), ("title", "text")])
+_TIMES = ("created_at", "updated_at", "closed_at", "merged_at")
+
+_LEAVES = [*[_leaf(n, "time" if n in _TIMES else k) for n, k in _TOP.items()],
+           *[_leaf(f"user.{n}", k) for n, k in _USER.items()],
+           *[_leaf(f"milestone.{n}", k) for n, k in _MILESTONE.items()],
+           *[_leaf(n, k, "label_elements", "labels.") for n, k in _LABEL.items()]]
 
 TYPE_CONFORMANCE_PR_JSON_SQL = f"""
-WITH {CLASSIFIED_CTE}, objects AS (SELECT s FROM classified WHERE reason IS NULL OR reason = 'type_mismatch')
-""" + "\nUNION ALL\n".join(_leaf(n, k) for n, k in _LEAVES)
+WITH {CLASSIFIED_CTE}, objects AS (SELECT s FROM classified WHERE reason IS NULL OR reason = 'type_mismatch'),
+label_elements AS (SELECT unnest(json_extract(s, '$.labels[*]')) AS s FROM objects WHERE json_type(s, '$.labels') = 'ARRAY')
+""" + "\nUNION ALL\n".join(_LEAVES)

@@ -116,7 +116,7 @@ def upsert_issues(stream: DataFrame, table_dir: str, checkpoint: str, trigger: d
 
 def json_line_changes(classified: DataFrame) -> DataFrame:
     """Good export lines shaped like the fact, the later (exported_at, line_id) winning per id."""
-    good = json_lines.typed_records(classified).drop("_v")
+    good = json_lines.typed_records(classified)
     shaped = good.select(
         *model.fact_projection(), F.col("line_id").alias("source_line_id"), F.col("exported_at").alias("_exp")
     )

@@ -93,6 +93,10 @@ CASES = {
     "contributor_retention": (jobs.contributor_retention, progress_sql.CONTRIBUTOR_RETENTION_SQL),
     "milestone_burndown": (jobs.milestone_burndown, progress_sql.MILESTONE_BURNDOWN_SQL),
     "label_churn_by_version": (jobs.label_churn_by_version, progress_sql.LABEL_CHURN_BY_VERSION_SQL),
+    "type_check_against_schema": (jobs.type_check_against_schema, quality_sql.TYPE_CHECK_AGAINST_SCHEMA_SQL),
+    "catalog_warehouse_model": (jobs.catalog_warehouse_model, warehouse_sql.CATALOG_WAREHOUSE_MODEL_SQL),
+    "refresh_dim_issues": (jobs.refresh_dim_issues, refresh_sql.REFRESH_DIM_ISSUES_SQL),
+    "scheduled_warehouse_refresh": (jobs.scheduled_warehouse_refresh, refresh_sql.SCHEDULED_WAREHOUSE_REFRESH_SQL),
 }
 
 ORDERED = {"top_labels"}
@@ -106,7 +110,7 @@ TIE_FREE = {
     "missing_values_cleanup", "late_arrivals", "pr_version_history", "duplicate_issue_numbers",
     "read_pr_json_export", "quarantine_pr_json_lines", "type_conformance_pr_json", "build_warehouse_model",
     "write_model_roundtrip", "refresh_dim_labels", "refresh_by_daily_file",
-    "label_churn_by_version",
+    "label_churn_by_version", "type_check_against_schema",
 }
 
 # Slow sequential jobs are compared on the smaller folders only.

@@ -170,7 +170,7 @@ def test_refresh_twice_gives_same_rows(spark, sf_dir):
     from devpulse.sources import read_json_lines
 
     lines = read_json_lines(spark, sf_dir)
-    winners = refresh.export_winners(lines)
+    winners = refresh.export_winners(json_lines.checked_lines(lines))
     new_rows = refresh.shape_refresh_rows(winners)
     once = refresh.refresh_fact(jobs.fact_pull_requests(spark, sf_dir), new_rows)
     twice = refresh.refresh_fact(once, new_rows)
@@ -285,7 +285,7 @@ def test_metrics_on_the_stored_model(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("name", ["activity_report", "milestone_line_stats", "issue_close_hours_by_reason",
                                   "label_cooccurrence", "open_pr_age_history", "late_arrivals",
-                                  "read_pr_json_export", "type_conformance_pr_json", "top_labels_per_milestone"])
+                                  "type_conformance_pr_json", "top_labels_per_milestone"])
 def test_building_a_query_runs_no_job(spark, small_dir, name):
     tracker = spark.sparkContext.statusTracker()
     before = set(tracker.getJobIdsForGroup(None))

@@ -35,7 +35,7 @@ def normal_words(text: str) -> list[bytes]:
 
 
 class PassageFinder:
-    """An automaton over the word windows of items, given as (id, text) pairs."""
+    """An automaton over the word windows of items, given as (id, text) pairs; a null id is never listed."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.numbers: dict[bytes, int] = {}
@@ -43,7 +43,7 @@ class PassageFinder:
         for item, text in items:
             words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text or ""))
             for i in range(max(1, len(words) - window + 1) if words else 0):
-                patterns.setdefault(words[i : i + window], set()).add(item)
+                patterns.setdefault(words[i : i + window], set()).update([] if item is None else [item])
         self.patterns = len(patterns)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         for words, found in patterns.items():

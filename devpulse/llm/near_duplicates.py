@@ -115,12 +115,12 @@ def _lists(firsts: DataFrame) -> DataFrame:
     return shared.where("place <= size - needed + 1").select("value", "id", "often")
 
 
-def similar_links(lists: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_links(lists: DataFrame, known: DataFrame, listed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all similar sets which share a list, though not every such pair.
 
-    ``lists`` has ``value`` and ``id``; ``known`` has ``id``, ``n_shingles``, ``sketch`` and
-    ``lists``, the values of the id's lists in one order common to all ids; ``sets`` has ``id`` and
-    ``shingles`` of every set that is larger than its sketch or similar to such a set.
+    ``lists`` has ``value`` and ``id``; ``known`` has ``id``, ``n_shingles`` and ``sketch``; ``listed`` has
+    ``id`` and ``lists``, the values of the id's lists in one order common to all ids; ``sets`` has ``id``
+    and ``shingles`` of every set that is larger than its sketch or similar to such a set.
     """
     leaders = lists.groupBy("value").agg(F.min("id").alias("a"))
     led = lists.join(leaders, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
@@ -128,14 +128,18 @@ def similar_links(lists: DataFrame, known: DataFrame, sets: DataFrame) -> DataFr
         led.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id"))
         .where(_may_be_similar("x", "y")).select("a", "b", _hold_all("x", "y").alias("decided"))
     )
-    links = stored(_verified(pairs, sets), "links")
+    # A set has few lists, so few firsts; linking those to the smallest leaves one link for each set.
+    firsts = _verified(pairs, sets).groupBy("b").agg(F.collect_set("a").alias("firsts"))
+    links = stored(firsts.select(
+        F.array_min("firsts").alias("a"), F.explode(F.array_append("firsts", F.col("b"))).alias("b")
+    ).where("a <> b").distinct(), "links")
 
     # What is left: pairs of a list whose documents are not in one component yet.
     parts = connected_components(links)
     placed = lists.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
         "value", "id", F.coalesce("component", "id").alias("part"))
     mixed = placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    members = stored(placed.join(mixed.select("value"), "value").join(known, "id"), "members")
+    members = stored(placed.join(mixed.select("value"), "value").join(listed, "id").join(known, "id"), "members")
     x, y = members.alias("x"), members.alias("y")
     apart = (
         (F.col("x.value") == F.col("y.value")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.part") != F.col("y.part"))
@@ -170,13 +174,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     listed = lists.groupBy("id").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("often", "value"))), lambda x: x.value).alias("lists"))
-    known = stored(texts.select("id", "n_shingles", "sketch").join(listed, "id"), "known")
+    listed = stored(listed, "listed")
+    known = texts.select("id", "n_shingles", "sketch")
     # Those that sketches may leave undecided: a larger set, or one that may be similar to it.
-    long_ids = known.where(F.col("n_shingles") >= 0.75 * SKETCH).select("id").distinct()
+    long_ids = texts.where(F.col("n_shingles") >= 0.75 * SKETCH).join(listed, "id", "left_semi").select("id").distinct()
     sets = stored(docs.join(long_ids, "id", "left_semi").select(
         "id", F.arrow_udf(_packed_sets, "binary")(F.col("text")).alias("shingles")), "sets")
 
-    links = similar_links(lists, known, sets)
+    links = similar_links(lists, known, listed, sets)
     groups = connected_components(links.union(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return sketched.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component"))

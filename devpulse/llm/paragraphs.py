@@ -122,19 +122,19 @@ def _shared_bands(kinds: DataFrame) -> DataFrame:
 
     Overlapping paragraphs of one text are alike too, but only those that another text shares matter.
     """
-    # Partitioned once, for both the grouping and the join.
-    bands = kinds.select(F.col("print").alias("id"), "home", F.explode(F.array(*_BAND_NAMES)).alias("value")).repartition("value")
-    shared = bands.groupBy("value").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high")
-    return bands.join(shared.select("value"), "value")
+    bands = kinds.select(F.col("print").alias("id"), "home", F.explode(F.array(*_BAND_NAMES)).alias("value"))
+    same = Window.partitionBy("value")  # one shuffle of all bands, where a join would take two
+    shared = bands.withColumns({"low": F.min("home").over(same), "high": F.max("home").over(same)}).where("low < high")
+    return shared.select("value", "id", "home")
 
 
-def _known_sets(docs: DataFrame, lists: DataFrame, listed: DataFrame) -> DataFrame:
+def _known_sets(docs: DataFrame, lists: DataFrame) -> DataFrame:
     """The shingles of every listed paragraph, read from the first document that has it."""
     wanted = lists.groupBy(F.col("home").alias("doc_id")).agg(F.collect_set("id").alias("wanted"))
     sets = F.arrow_udf(_sets, "array<struct<id: bigint, sketch: array<bigint>>>")
     found = docs.join(wanted, "doc_id").select(F.explode(sets(F.col("text"), F.col("wanted"))).alias("s"))
-    return found.select("s.id", F.array_distinct("s.sketch").alias("sketch")).dropDuplicates(["id"]).join(
-        listed, "id").withColumn("n_shingles", F.size("sketch").cast("long"))
+    return found.select("s.id", F.array_distinct("s.sketch").alias("sketch")).dropDuplicates(["id"]).withColumn(
+        "n_shingles", F.size("sketch").cast("long"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -158,16 +158,18 @@ def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     found = F.arrow_udf(_signatures, f"array<struct<{_PLACE}>>")
-    places = stored(docs.select("doc_id", F.explode(found(F.col("text"))).alias("p")).select("doc_id", "p.*"), "paragraphs")
+    signed = docs.select("doc_id", F.explode(found(F.col("text"))).alias("p")).select("doc_id", "p.*")
+    # The bands of a paragraph are needed once for each kind only, and take most of the room.
+    places = stored(signed.select("doc_id", "start", "end", "print"), "paragraphs")
 
-    kinds = places.groupBy("print").agg(
+    kinds = signed.groupBy("print").agg(
         F.min("doc_id").alias("home"), F.max("doc_id").alias("last"), *[F.min(name).alias(name) for name in _BAND_NAMES])
     kinds = stored(kinds, "paragraph_kinds")
     lists = stored(_shared_bands(kinds), "lists")
     listed = lists.groupBy("id").agg(F.array_sort(F.collect_set("value")).alias("lists"))
-    known = stored(_known_sets(docs, lists, listed), "known")
+    known = stored(_known_sets(docs, lists), "known")
     nothing = known.select("id", F.lit(b"").alias("shingles")).limit(0)  # every sketch is a whole set
-    groups = connected_components(similar_links(lists, known, nothing))
+    groups = connected_components(similar_links(lists, known, listed, nothing))
 
     # The first document of each paragraph that stands in several, or is like one of another document.
     homes = kinds.select("print", "home", "last").join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(

@@ -81,7 +81,23 @@ class _Chunk:
 
 
 def count_tokens(text: str, coder: tiktoken.Encoding, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
-    """Number of tokens of the whole text, encoding about ``chunk`` characters at a time."""
+    """Number of tokens of the whole text, encoding about ``chunk`` characters at a time.
+
+    White space longer than a chunk has no seam inside.  The word pattern takes it as one word, but for
+    the last character if more of the text follows, so it is encoded as such.
+    """
+    count = start = 0
+    for space in re.finditer(r"[^\S\x1c-\x1f]{%d,}" % max(2, chunk), text):
+        follows = space.end() < len(text) and not text.startswith(tuple(coder.special_tokens_set), space.end())
+        end = space.end() - follows
+        count += _count_spliced(text[start : space.start()], coder, chunk, overlap)
+        count += len(coder._encode_single_piece(text[space.start() : end]))
+        start = end
+    return count + _count_spliced(text[start:], coder, chunk, overlap)
+
+
+def _count_spliced(text: str, coder: tiktoken.Encoding, chunk: int, overlap: int) -> int:
+    """Number of tokens of a text, spliced from overlapping chunks."""
     if len(text) <= chunk + overlap:
         return len(coder.encode(text, allowed_special="all"))
     count = skipped = start = 0

@@ -60,6 +60,17 @@ def test_token_counts_do_not_depend_on_chunks(docs):
     assert len(counted) == 12 and {r.n for r in counted if r.doc_id in (0, 1)} == {0}
 
 
+def test_endless_white_space_is_counted():
+    path = tokenizer("byte_bpe_50k.json")
+    library, coder = Tokenizer.from_file(path), token_counts.encoding(path)
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_200_000 + "<|endoftext|>", "é" + "\u3000 " * 700_000, "x" + " " * 300_000 + ". " * 9):
+        assert token_counts.count_tokens(text, coder) == len(library.encode(text, add_special_tokens=False).ids)
+    rng = random.Random(7)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "1", ".", "'s", "<|endoftext|>", "\x1c"]) + rng.choice([" ", "\n", "\t ", "\xa0"]) * rng.randrange(12) for _ in range(8))
+        assert token_counts.count_tokens(text, coder, 5, 2) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_shards_are_exact_and_do_not_depend_on_partitions(docs, spark):
     rows = spark.range(1003).select(F.col("id").alias("doc_id"))
     place = lambda df: sorted(map(tuple, sharding.shuffle_to_shards(df, 8, ["doc_id"]).collect()))
@@ -88,6 +99,10 @@ def test_passages(docs, spark):
     assert [text[s.start : s.end].lower() for s in rows[99].spans] == [item.replace(" ", " - ")]
     assert rows[4]["items"] == ["2"] and rows[0].n_words == 0 and not rows[3].spans
     assert not found.join(items.limit(0), "text", "left_semi").count()
+    # An item without an id that matches the same text as one with an id.
+    both = decontamination.find_passages(docs, spark.createDataFrame([(None, "B, c"), (7, "b c"), (None, "one")], items.schema))
+    assert {r.doc_id: r.passages["items"] for r in both.where(F.size("passages.spans") > 0).collect()} == {
+        3: [], 4: ["7"], 5: ["7"], 9: ["7"], None: []}
 
 
 def shingles(text):

@@ -20,6 +20,10 @@ WHOLE_TYPES = {"tinyint", "byte", "smallint", "short", "int", "integer", "bigint
 _LIMITED_TEXT = re.compile(r"(?:var)?char\((\d+)\)")
 
 
+def _field_of_each(elements: Column, name: str) -> Column:
+    return F.transform(elements, lambda e: e.getField(name))
+
+
 def column_at(schema: T.StructType, path: str) -> tuple[Column, T.DataType, bool]:
     """The column at a dotted path, its type, and whether it holds one value per array element.
 
@@ -39,7 +43,7 @@ def column_at(schema: T.StructType, path: str) -> tuple[Column, T.DataType, bool
         if column is None:
             column = F.col("`" + name.replace("`", "``") + "`")
         elif many:
-            column = F.transform(column, lambda e, n=name: e.getField(n))
+            column = _field_of_each(column, name)
         else:
             column = column.getField(name)
         kind, rest = kind[name].dataType, rest[len(name) + 1 :]
@@ -73,6 +77,10 @@ def fits(value: Column, kind: T.DataType, expected: str) -> Column:
     return value.try_cast(expected).isNotNull()
 
 
+def _misfits(elements: Column, kind: T.DataType, expected: str) -> Column:
+    return F.filter(elements, lambda e: ~F.coalesce(fits(e, kind, expected), F.lit(False)))
+
+
 def check_types(df: DataFrame, expected: dict[str, str]) -> DataFrame:
     """Per expected column, the values that are not null and those of them that do not fit.
 
@@ -84,7 +92,7 @@ def check_types(df: DataFrame, expected: dict[str, str]) -> DataFrame:
         value, kind, many = column_at(df.schema, path)
         if many:
             held = F.filter(value, lambda e: e.isNotNull())
-            bad = F.filter(held, lambda e, k=kind, w=wanted: ~F.coalesce(fits(e, k, w), F.lit(False)))
+            bad = _misfits(held, kind, wanted)
             both = [F.coalesce(F.sum(F.size(F.coalesce(c, F.array()))), F.lit(0)) for c in (held, bad)]
         else:
             misfit = value.isNotNull() & ~F.coalesce(fits(value, kind, wanted), F.lit(False))

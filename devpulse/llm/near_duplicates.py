@@ -61,17 +61,10 @@ def _sketches(texts: pa.Array) -> pa.Array:
     )
 
 
-def _packed_sets(texts: pa.Array) -> pa.Array:
-    return pa.array([s.tobytes() for s in _shingle_sets(texts)], pa.binary())
-
-
-def _similar_sets(left: pa.Array, right: pa.Array) -> pa.Array:
-    similar = []
-    for a, b in zip(left, right):
-        a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        similar.append(100 * both >= 75 * (len(a) + len(b) - both))
-    return pa.array(similar, pa.bool_())
+def _whole_sets(texts: pa.Array) -> pa.Array:
+    sets = [s.view(np.int64) for s in _shingle_sets(texts)]
+    edges = np.cumsum([0, *map(len, sets)])
+    return pa.LargeListArray.from_arrays(edges, np.concatenate([np.zeros(0, np.int64), *sets])).cast(pa.list_(pa.int64()))
 
 
 def _hold_all(left: str, right: str) -> Column:
@@ -91,16 +84,16 @@ def _may_be_similar(left: str, right: str) -> Column:
     return sizes & F.when(whole, exact).otherwise(shared >= SURELY_SHARED * fewest)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that are similar; those not ``decided`` by sketches are compared as full sets."""
+def _verified(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the similar pairs; those not ``decided`` by sketches are compared as full sets."""
     pairs = stored(pairs.distinct(), "pairs")
     open_pairs = (
         pairs.where(~F.col("decided"))
         .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-    )
-    similar = F.arrow_udf(_similar_sets, "boolean")(F.col("left"), F.col("right"))
-    return pairs.where("decided").select("a", "b").union(open_pairs.where(similar).select("a", "b"))
+    ).withColumn("shared", F.size(F.array_intersect("left", "right")))
+    similar = 175 * F.col("shared") >= 75 * (F.size("left") + F.size("right"))
+    return pairs.where("decided").select(*columns).union(open_pairs.where(similar).select(*columns))
 
 
 def _lists(firsts: DataFrame) -> DataFrame:
@@ -129,7 +122,7 @@ def similar_links(lists: DataFrame, known: DataFrame, listed: DataFrame, sets: D
         .where(_may_be_similar("x", "y")).select("a", "b", _hold_all("x", "y").alias("decided"))
     )
     # A set has few lists, so few firsts; linking those to the smallest leaves one link for each set.
-    firsts = _verified(pairs, sets).groupBy("b").agg(F.collect_set("a").alias("firsts"))
+    firsts = _verified(pairs, sets, "a", "b").groupBy("b").agg(F.collect_set("a").alias("firsts"))
     links = stored(firsts.select(
         F.array_min("firsts").alias("a"), F.explode(F.array_append("firsts", F.col("b"))).alias("b")
     ).where("a <> b").distinct(), "links")
@@ -147,8 +140,11 @@ def similar_links(lists: DataFrame, known: DataFrame, listed: DataFrame, sets: D
         & (F.element_at(F.array_intersect("x.lists", "y.lists"), 1) == F.col("x.value"))
         & _may_be_similar("x", "y")
     )
-    pairs = x.join(y, apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), _hold_all("x", "y").alias("decided"))
-    return stored(links.union(_verified(pairs, sets)), "links")
+    pairs = x.join(y, apart).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.least("x.part", "y.part").alias("low"),
+        F.greatest("x.part", "y.part").alias("high"), _hold_all("x", "y").alias("decided"))
+    # However many pairs join two components, one link between these is enough.
+    return stored(links.union(_verified(pairs, sets, "low", "high").distinct()), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # Those that sketches may leave undecided: a larger set, or one that may be similar to it.
     long_ids = texts.where(F.col("n_shingles") >= 0.75 * SKETCH).join(listed, "id", "left_semi").select("id").distinct()
     sets = stored(docs.join(long_ids, "id", "left_semi").select(
-        "id", F.arrow_udf(_packed_sets, "binary")(F.col("text")).alias("shingles")), "sets")
+        "id", F.arrow_udf(_whole_sets, "array<bigint>")(F.col("text")).alias("shingles")), "sets")
 
     links = similar_links(lists, known, listed, sets)
     groups = connected_components(links.union(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))

@@ -168,7 +168,7 @@ def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     lists = stored(_shared_bands(kinds), "lists")
     listed = lists.groupBy("id").agg(F.array_sort(F.collect_set("value")).alias("lists"))
     known = stored(_known_sets(docs, lists), "known")
-    nothing = known.select("id", F.lit(b"").alias("shingles")).limit(0)  # every sketch is a whole set
+    nothing = known.select("id", F.array().cast("array<bigint>").alias("shingles")).limit(0)  # every sketch is a whole set
     groups = connected_components(similar_links(lists, known, listed, nothing))
 
     # The first document of each paragraph that stands in several, or is like one of another document.

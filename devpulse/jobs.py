@@ -10,18 +10,21 @@ tables write them under the session's shared checkpoint folder (see
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.time import as_instant
+from devpulse.functions.time import as_instant, parse_time
 from devpulse.plans import (
     breakdowns,
     catalog,
     history,
     label_analyses,
+    merge_forecast,
     metrics,
     model,
     progress,
+    protect,
     quality,
     refresh,
     reviews,
+    running_report,
     scheduled,
     storage,
     type_checks,
@@ -505,6 +508,34 @@ def scheduled_warehouse_refresh(spark: SparkSession, source_dir: str, state_dir:
     return scheduled.apply_yearly_exports(read_pull_requests(spark, source_dir), read_issues(spark, source_dir), state_dir)
 
 
+def incremental_activity_report(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """The activity report from running totals, after applying the years of both exports not applied yet."""
+    state_dir = state_dir or storage.fresh_location(spark, "incremental_activity_report")
+    scheduled.apply_yearly_exports(read_pull_requests(spark, source_dir), read_issues(spark, source_dir), state_dir)
+    return running_report.report(spark, state_dir, as_of)
+
+
+def rotate_encryption_keys(spark: SparkSession, source_dir: str, old_key, new_key, root: str | None = None) -> DataFrame:
+    """Store the issues with confidential columns sealed under one master key, then change to another.
+
+    Returns the rows as stored, each with its data key under the new master key.
+    """
+    columns = protect.CONFIDENTIAL_ISSUE_COLUMNS
+    sealed, keys = protect.seal_columns(_issues(spark, source_dir, *columns), columns, old_key, "issue_id")
+    rows = _refreshed(spark, "sealed_issues", sealed, root)
+    keys = _refreshed(spark, "data_keys", keys, root)
+    rotated = _refreshed(spark, "data_keys", protect.rotate_master_key(keys, old_key, new_key), root)
+    return rows.join(rotated, "key_id").select("issue_id", *columns, "key_id", "data_key")
+
+
+def predict_merge_hours(spark: SparkSession, source_dir: str, t: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Hours to merge forecast for the pull requests opened since ``t``, learned from the merges before."""
+    prs = model.current_pull_requests(read_pull_requests(spark, source_dir), ["id", "state", "created_at", "merged_at", "user"])
+    return merge_forecast.predict_merge_hours(prs.select(
+        F.col("id").alias("pr_id"), "state", parse_time("created_at").alias("created_at"), parse_time("merged_at").alias("merged_at"),
+        F.col("user.id").alias("user_id"), F.col("user.type").alias("user_type")), t)
+
+
 # -- further breakdowns ------------------------------------------------------
 
 def pr_close_hours_by_author(spark: SparkSession, source_dir: str) -> DataFrame:

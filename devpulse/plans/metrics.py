@@ -124,7 +124,8 @@ def top_labels(labels: DataFrame, top_n: int = 3) -> DataFrame:
     return ranked.select("label_name", "percentage")
 
 
-def _line_stats(totals: DataFrame, relative_error: float | None) -> DataFrame:
+def line_stats(totals: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Mean and median of ``total_lines``, nulls left out."""
     values = totals.where(F.col("total_lines").isNotNull()).select(F.col("total_lines").cast("double").alias("v"))
     mean = values.agg(F.avg("v").alias("avg_lines"))
     if relative_error is None:
@@ -149,7 +150,7 @@ def milestone_line_stats(fact: DataFrame, include_unassigned: bool = True,
     totals = milestone_line_totals(fact)
     if not include_unassigned:
         totals = totals.where(F.col("milestone_id").isNotNull())
-    return _line_stats(totals, relative_error)
+    return line_stats(totals, relative_error)
 
 
 def median_issue_to_merge_hours(fact: DataFrame, issues: DataFrame) -> DataFrame:
@@ -183,17 +184,20 @@ def activity_report(fact: DataFrame, issues: DataFrame, labels: DataFrame, as_of
     if as_of is None:
         as_of = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     when = as_instant(as_of)
+    return report_rows(avg_open_pr_age(fact, when), avg_issue_to_merge(fact, issues), milestone_line_stats(fact),
+                       top_labels(labels, top_n))
+
+
+def report_rows(open_age: DataFrame, resolution: DataFrame, lines: DataFrame, shares: DataFrame) -> DataFrame:
+    """The rows of the report from its four answers: three of one row each, and the top labels."""
     null_label = F.lit(None).cast("string")
     # The scalar answers are one row each; joined into one row and unpivoted,
     # every input pipeline appears once in the plan.
-    scalars = attach_scalars(
-        attach_scalars(avg_open_pr_age(fact, when), avg_issue_to_merge(fact, issues)),
-        milestone_line_stats(fact),
-    ).select(F.expr(
+    scalars = attach_scalars(attach_scalars(open_age, resolution), lines).select(F.expr(
         "stack(4, 0, 'avg_open_days', avg_open_days, 1, 'avg_resolution_hours', avg_resolution_hours, "
         "3, 'avg_lines', avg_lines, 4, 'median_lines', median_lines) AS (_ord, metric, value)"
     )).select("metric", null_label.alias("label"), F.col("value").cast("double").alias("value"), "_ord")
-    shares = top_labels(labels, top_n).select(
+    shares = shares.select(
         F.lit("percentage").alias("metric"), F.col("label_name").alias("label"),
         F.col("percentage").alias("value"), F.lit(2).alias("_ord"))
     report = scalars.unionByName(shares).orderBy("_ord", F.desc("value"), "label")

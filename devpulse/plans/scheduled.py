@@ -1,7 +1,7 @@
 """The scheduled refresh of the whole warehouse model: one batch of both exports after the other.
 
-Each batch is folded into the stored fact table, issue dimension and label bridge, and one commit
-switches all three (see :mod:`devpulse.plans.key_ranges`).  A run takes the batches that no earlier run
+Each batch is folded into the stored fact table, issue dimension and label bridge and into the running
+totals of the activity report, and one commit switches them all (see :mod:`devpulse.plans.key_ranges`).  A run takes the batches that no earlier run
 has committed, so a stopped run resumes at its first unfinished batch and none is applied twice.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from devpulse import schemas
 from devpulse.functions.time import parse_time, utc_date
 from devpulse.operators.versions import latest_per_key
-from devpulse.plans import key_ranges, model
+from devpulse.plans import key_ranges, model, running_report
 
 #: The stored fact table keeps the update time of each row, by which later versions are judged.
 STORED_FACT = T.StructType([*schemas.FACT_PULL_REQUESTS.fields, T.StructField("updated_at", T.TimestampType())])
@@ -46,6 +46,17 @@ def fold_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*stored.columns).agg(change.alias("change"))
 
 
+def _with_change(name: str) -> T.StructType:
+    return T.StructType([*STORED_SCHEMAS[name].fields, T.StructField("change", T.StringType())])
+
+
+def changed_rows(stored: DataFrame, folded: DataFrame, key: str) -> DataFrame:
+    """Rows that a batch added to a table, with ``sign`` 1, and the stored ones it replaced, with ``sign`` -1."""
+    added = folded.where("change <> 'kept'").select(*stored.columns, F.lit(1).cast("long").alias("sign"))
+    replaced = stored.join(folded.where("change = 'replaced'").select(key), key, "left_semi")
+    return added.union(replaced.select(*stored.columns, F.lit(-1).cast("long").alias("sign")))
+
+
 def fact_versions(raw_prs: DataFrame) -> DataFrame:
     """The winning version of each pull request of an export, shaped like the stored fact table."""
     shaped = raw_prs.select(*model.fact_projection(), parse_time("updated_at").alias("updated_at"), "exported_at")
@@ -76,6 +87,11 @@ def apply_batch(spark: SparkSession, prs: DataFrame, issues: DataFrame, state_di
         inserted, replaced = (counts[name, c].n if (name, c) in counts else 0 for c in ("inserted", "replaced"))
         before = current[name].n_rows if current else 0
         states[name] = (inserted, replaced, before + inserted, held[name] | {k: path for r in found for k in r.ranges})
+
+    changed = {name: changed_rows(key_ranges.read_ranges(spark, held[name], STORED_SCHEMAS[name], touched[name]),
+                                  spark.read.schema(_with_change(name)).parquet(path), TABLE_KEYS[name])
+               for name, path in written.items()}
+    states |= running_report.update(spark, state_dir, current, changed, ids)
     return key_ranges.commit(spark, state_dir, number, batch, states)
 
 
@@ -95,7 +111,7 @@ def apply_yearly_exports(raw_prs: DataFrame, raw_issues: DataFrame, state_dir: s
         if name not in done:
             rows = [df.where(F.equal_null(year, F.lit(batch))) for df in (raw_prs, raw_issues)]
             current = apply_batch(spark, *rows, state_dir, current, name, ids)
-    return key_ranges.read_commits(spark, state_dir).select(
+    return key_ranges.read_commits(spark, state_dir).where(F.col("table_name").isin(*TABLE_KEYS)).select(
         F.col("batch").cast("int").alias("batch_year"), "table_name", "inserted", "replaced", "n_rows")
 
 
@@ -103,5 +119,5 @@ def stored_model(spark: SparkSession, state_dir: str) -> dict:
     """The three tables as of the last commit, with the columns of the model."""
     return {name: key_ranges.read_ranges(spark, row.folders, STORED_SCHEMAS[name]).select(
         *(schemas.FACT_COLUMNS if name == "fact_pull_requests" else STORED_SCHEMAS[name].names))
-        for name, row in key_ranges.last_commit(spark, state_dir).items()}
+        for name, row in key_ranges.last_commit(spark, state_dir).items() if name in TABLE_KEYS}
 

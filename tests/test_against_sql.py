@@ -93,6 +93,7 @@ CASES = {
     "contributor_retention": (jobs.contributor_retention, progress_sql.CONTRIBUTOR_RETENTION_SQL),
     "milestone_burndown": (jobs.milestone_burndown, progress_sql.MILESTONE_BURNDOWN_SQL),
     "label_churn_by_version": (jobs.label_churn_by_version, progress_sql.LABEL_CHURN_BY_VERSION_SQL),
+    "incremental_activity_report": (jobs.incremental_activity_report, metrics_sql.ACTIVITY_REPORT_SQL),
     "type_check_against_schema": (jobs.type_check_against_schema, quality_sql.TYPE_CHECK_AGAINST_SCHEMA_SQL),
     "catalog_warehouse_model": (jobs.catalog_warehouse_model, warehouse_sql.CATALOG_WAREHOUSE_MODEL_SQL),
     "refresh_dim_issues": (jobs.refresh_dim_issues, refresh_sql.REFRESH_DIM_ISSUES_SQL),

@@ -2,14 +2,16 @@
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import Row
 
 from devpulse import jobs, schemas
-from devpulse.plans import key_ranges, model, refresh, scheduled, storage, type_checks
+from devpulse.plans import key_ranges, merge_forecast, model, protect, refresh, scheduled, storage, type_checks
 from devpulse.sources import json_lines, read_issues, read_json_lines, read_pull_requests
 from tests.compare import assert_same, spark_rows
+from tests.conftest import data_root
 
 
 def folders(path):
@@ -116,3 +118,54 @@ def test_the_catalog_is_replaced_on_a_rerun(spark, small_dir, tmp_path):
     first = describe()
     assert len(first) == 36 and {t.name for t in spark.catalog.listTables("upkeep_test")} == {r[0] for r in first}
     assert_same(describe(), first)
+
+
+OLD_KEY, NEW_KEY = "k" * 32, "m" * 32  # made up for the tests
+
+
+def test_keys_rotate_without_touching_the_rows(spark, small_dir, tmp_path):
+    rotated = jobs.rotate_encryption_keys(spark, small_dir, OLD_KEY, NEW_KEY, str(tmp_path))
+    issues = jobs.dim_issues(spark, small_dir).select("issue_id", "title", "url")
+    keys = rotated.select("key_id", "data_key").distinct()
+    assert 1 < keys.count() <= protect.DATA_KEYS
+    sealed = rotated.drop("data_key")
+    assert_same(spark_rows(protect.open_columns(sealed, keys, ["title", "url"], NEW_KEY)), spark_rows(issues))
+    with pytest.raises(Exception, match="AES"):
+        protect.open_columns(sealed, keys, ["title", "url"], OLD_KEY).collect()
+    [rows] = (tmp_path / "devpulse" / "sealed_issues").iterdir()
+    assert_same(spark_rows(spark.read.parquet(str(rows))), spark_rows(sealed.select("issue_id", "title", "url", "key_id")))
+
+
+def test_no_plan_shows_a_key(spark, small_dir):
+    issues = jobs.dim_issues(spark, small_dir).select("issue_id", "title")
+    sealed, keys = protect.seal_columns(issues, ["title"], OLD_KEY, "issue_id")
+    frames = [protect.encrypt_columns(issues, ["title"], OLD_KEY), sealed, keys, protect.rotate_master_key(keys, OLD_KEY, NEW_KEY)]
+    frames[0].collect()
+    for df in frames:
+        plan = df._jdf.queryExecution().toString().lower()
+        for key in (OLD_KEY, NEW_KEY):
+            assert key not in plan and key.encode().hex() not in plan
+
+
+def test_forecasts_beat_the_mean_and_use_only_what_is_known(spark):
+    source = f"{data_root()}/sf0.1"
+    found = jobs.predict_merge_hours(spark, source)
+    rows = found.collect()
+    assert all(r.predicted_hours > 0 and math.isfinite(r.predicted_hours) for r in rows)
+    past = jobs.filter_merged_prs(spark, source).where("merged_at < '2024-01-01'").selectExpr(
+        "(unix_seconds(merged_at) - unix_seconds(created_at)) / 3600 AS h").where("h > 0")
+    mean = past.selectExpr("avg(ln(h))").first()[0]
+    real = [(math.log(r.predicted_hours), math.log(r.actual_hours)) for r in rows if r.actual_hours and r.actual_hours > 0]
+    error = sum((p - y) ** 2 for p, y in real) / len(real)
+    assert len(real) > 1000 and error < 0.95 * sum((mean - y) ** 2 for _, y in real) / len(real)
+
+
+def test_forecasts_without_past_merges(spark):
+    # Made-up pull requests: nothing merged before the date, then one author with a single merge.
+    schema = "pr_id long, state string, created_at timestamp, merged_at timestamp, user_id long, user_type string"
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [(1, "open", day(5), None, None, None), (2, "closed", day(6), day(7), 5, "User")]
+    forecast = lambda rows: {r.pr_id: (round(r.predicted_hours, 6), r.actual_hours) for r in
+                             merge_forecast.predict_merge_hours(spark.createDataFrame(rows, schema), "2024-01-04T00:00:00Z").collect()}
+    assert forecast(rows) == {1: (24.0, None), 2: (24.0, 24.0)}
+    assert forecast([*rows, (3, "closed", day(1), day(3), 5, "User")]) == {1: (48.0, None), 2: (48.0, 24.0)}

@@ -14,6 +14,8 @@ from devpulse.functions.time import as_instant, parse_time
 from devpulse.plans import (
     breakdowns,
     catalog,
+    dimensions,
+    gated_load,
     history,
     label_analyses,
     merge_forecast,
@@ -577,3 +579,33 @@ def milestone_burndown(
 def label_churn_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labels added and removed between consecutive versions of each pull request."""
     return progress.label_churn_by_version(read_pull_requests(spark, source_dir))
+
+
+def merge_lead_time_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, mean hours a merged pull request spent waiting for review, in review and until its merge."""
+    merged = metrics.filter_merged_prs(_fact(spark, source_dir, "state", "created_at", "merged_at", "user_id"))
+    return reviews.merge_lead_time_stages(merged, read_pr_reviews(spark, source_dir))
+
+
+# -- dimensions and history of the fact table ---------------------------------
+
+def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names of all people and bots seen in any export."""
+    return dimensions.dim_users(
+        read_pull_requests(spark, source_dir), read_issues(spark, source_dir), read_pr_reviews(spark, source_dir))
+
+
+def dim_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number, title, state and due time of every milestone."""
+    return dimensions.dim_milestones(read_pull_requests(spark, source_dir), read_issues(spark, source_dir))
+
+
+def fact_pull_requests_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state each pull request had in the fact table, with its period."""
+    return history.fact_pull_requests_history(read_pull_requests(spark, source_dir))
+
+
+def quality_gated_warehouse_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the model from the records that pass all checks, and the others in a quarantine."""
+    folder = storage.table_folder(spark, "gated_warehouse", root)
+    return gated_load.load(read_pull_requests(spark, source_dir), read_issues(spark, source_dir), folder)

@@ -19,6 +19,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from devpulse import schemas
 from devpulse.functions.time import as_instant, parse_time
 from devpulse.functions.values import percent_of
 from devpulse.plans import model
@@ -29,6 +30,23 @@ def model_snapshot_as_of(raw_prs: DataFrame, t) -> DataFrame:
     return model.fact_pull_requests(raw_prs.where(F.col("exported_at") <= as_instant(t)))
 
 
+def fact_pull_requests_history(raw_prs: DataFrame) -> DataFrame:
+    """Every state that each pull request had in the fact table, with the period in which it was current.
+
+    A period starts at the export that changed the row (``valid_from``) and ends where the next one starts
+    (``valid_to``, null for the current state).  Versions that change no column of the fact table, stale
+    versions that arrive late, and repeats start no period.
+    """
+    shaped = raw_prs.select("exported_at", parse_time("updated_at").alias("_upd"), *model.fact_projection())
+    row = F.struct(*schemas.FACT_COLUMNS)
+    # One candidate per export time, combined before the shuffle; the running maximum is the winner by then.
+    exports = shaped.groupBy("pr_id", "exported_at").agg(F.max(F.struct("_upd", "exported_at", row.alias("row"))).alias("v"))
+    own = Window.partitionBy("pr_id").orderBy("exported_at")
+    states = exports.withColumn("row", F.max("v").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))["row"])
+    starts = states.withColumn("before", F.lag("row").over(own)).where(~F.equal_null("row", "before"))
+    return starts.select("row.*", F.col("exported_at").alias("valid_from"), F.lead("exported_at").over(own).alias("valid_to"))
+
+
 def _month_starts(first: str, last: str) -> list:
     start = _dt.date.fromisoformat(first[:10])
     end = _dt.date.fromisoformat(last[:10])

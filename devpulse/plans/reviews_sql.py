@@ -25,3 +25,16 @@ own AS (
 SELECT month, reviewer_id, CAST(sum(n) AS BIGINT) AS reviews, count(*) AS pull_requests,
        CAST(sum(lines) AS BIGINT) AS line_changes, sum(n) / sum(sum(n)) OVER (PARTITION BY month) AS share
 FROM own GROUP BY month, reviewer_id"""
+
+
+MERGE_LEAD_TIME_STAGES_SQL = f"""WITH {FACT_CTE}, {_COUNTED_CTE},
+firsts AS (
+  SELECT f.pr_id, any_value(epoch(f.created_at)) AS t0, min(epoch(c.reviewed_at)) AS t1,
+         min(epoch(c.reviewed_at)) FILTER (c.state = 'APPROVED') AS t2, any_value(epoch(f.merged_at)) AS t3,
+         any_value(strftime(f.merged_at AT TIME ZONE 'UTC', '%Y-%m')) AS merge_month
+  FROM fact_pull_requests f LEFT JOIN counted c ON c.pr_id = f.pr_id
+  WHERE f.state = 'closed' AND f.merged_at IS NOT NULL GROUP BY f.pr_id),
+staged AS (SELECT *, coalesce(t0 <= t1 AND t1 <= t2 AND t2 <= t3, false) AS ok FROM firsts)
+SELECT merge_month, count(*) AS merged_prs, count(*) FILTER (ok) AS staged_prs, avg(t1 - t0) FILTER (ok) / 3600 AS wait_hours,
+       avg(t2 - t1) FILTER (ok) / 3600 AS review_hours, avg(t3 - t2) FILTER (ok) / 3600 AS merge_hours
+FROM staged GROUP BY merge_month"""

@@ -2,7 +2,7 @@
 
 from devpulse import schemas
 from devpulse.plans.breakdowns_sql import utc_month
-from devpulse.plans.model_sql import DIM_ISSUES_CTE, DIM_LABELS_CTE, FACT_CTE, with_ctes
+from devpulse.plans.model_sql import DIM_ISSUES_CTE, DIM_LABELS_CTE, FACT_CTE, ts, with_ctes
 
 _MODEL = with_ctes(FACT_CTE, DIM_ISSUES_CTE, DIM_LABELS_CTE)
 
@@ -36,3 +36,19 @@ CATALOG_WAREHOUSE_MODEL_SQL = _MODEL + "\nUNION ALL ".join([
     _described("dim_issues", schemas.DIM_ISSUES),
     _described("dim_labels", schemas.DIM_LABELS),
 ])
+
+
+def _accepted(table: str, times: tuple) -> str:
+    bad = " OR ".join(f"({c} IS NOT NULL AND {c} <> 'NULL' AND {ts(c)} IS NULL)" for c in times)
+    return f"{table} AS (SELECT * FROM main.{table} WHERE NOT (({bad}) OR state IS NULL OR coalesce(length(title) > 256, false)))"
+
+
+QUALITY_GATED_WAREHOUSE_LOAD_SQL = with_ctes(
+    _accepted("pull_requests", ("created_at", "updated_at", "closed_at", "merged_at")),
+    _accepted("issues", ("created_at", "updated_at", "closed_at")), FACT_CTE, DIM_ISSUES_CTE, DIM_LABELS_CTE,
+    "raw AS (SELECT (SELECT count(*) FROM main.pull_requests) AS p, (SELECT count(*) FROM main.issues) AS i, "
+    "(SELECT count(*) FROM pull_requests) AS gp, (SELECT count(*) FROM issues) AS gi)",
+) + """
+SELECT 'fact_pull_requests' AS table_name, p AS read_rows, p - gp AS rejected_rows, (SELECT count(*) FROM fact_pull_requests) AS n_rows FROM raw
+UNION ALL SELECT 'dim_issues', i, i - gi, (SELECT count(*) FROM dim_issues) FROM raw
+UNION ALL SELECT 'dim_labels', p, p - gp, (SELECT count(*) FROM dim_labels) FROM raw"""

@@ -7,6 +7,7 @@ import pytest
 from devpulse import jobs
 from devpulse.plans import (
     breakdowns_sql,
+    dimensions_sql,
     history_sql,
     label_analyses_sql,
     metrics_sql,
@@ -93,6 +94,10 @@ CASES = {
     "contributor_retention": (jobs.contributor_retention, progress_sql.CONTRIBUTOR_RETENTION_SQL),
     "milestone_burndown": (jobs.milestone_burndown, progress_sql.MILESTONE_BURNDOWN_SQL),
     "label_churn_by_version": (jobs.label_churn_by_version, progress_sql.LABEL_CHURN_BY_VERSION_SQL),
+    "merge_lead_time_stages": (jobs.merge_lead_time_stages, reviews_sql.MERGE_LEAD_TIME_STAGES_SQL),
+    "dim_users": (jobs.dim_users, dimensions_sql.DIM_USERS_SQL),
+    "dim_milestones": (jobs.dim_milestones, dimensions_sql.DIM_MILESTONES_SQL),
+    "quality_gated_warehouse_load": (jobs.quality_gated_warehouse_load, warehouse_sql.QUALITY_GATED_WAREHOUSE_LOAD_SQL),
     "incremental_activity_report": (jobs.incremental_activity_report, metrics_sql.ACTIVITY_REPORT_SQL),
     "type_check_against_schema": (jobs.type_check_against_schema, quality_sql.TYPE_CHECK_AGAINST_SCHEMA_SQL),
     "catalog_warehouse_model": (jobs.catalog_warehouse_model, warehouse_sql.CATALOG_WAREHOUSE_MODEL_SQL),

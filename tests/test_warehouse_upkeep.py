@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from devpulse import jobs, schemas
-from devpulse.plans import key_ranges, merge_forecast, model, protect, refresh, scheduled, storage, type_checks
+from devpulse.plans import gated_load, key_ranges, merge_forecast, model, protect, refresh, scheduled, storage, type_checks
 from devpulse.sources import json_lines, read_issues, read_json_lines, read_pull_requests
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_root
@@ -169,3 +169,28 @@ def test_forecasts_without_past_merges(spark):
                              merge_forecast.predict_merge_hours(spark.createDataFrame(rows, schema), "2024-01-04T00:00:00Z").collect()}
     assert forecast(rows) == {1: (24.0, None), 2: (24.0, 24.0)}
     assert forecast([*rows, (3, "closed", day(1), day(3), 5, "User")]) == {1: (48.0, None), 2: (48.0, 24.0)}
+
+
+def test_history_holds_every_snapshot(spark, small_dir):
+    states = jobs.fact_pull_requests_history(spark, small_dir).cache()
+    facts = schemas.FACT_COLUMNS
+    assert_same(spark_rows(states.where("valid_to IS NULL").select(*facts)), spark_rows(jobs.fact_pull_requests(spark, small_dir)))
+    for t in ("2020-06-01T00:00:00Z", "2023-01-01T00:00:00Z", "2024-11-11T11:11:11Z"):
+        then = states.where(f"valid_from <= '{t}' AND (valid_to IS NULL OR valid_to > '{t}')").select(*facts)
+        assert_same(spark_rows(then), spark_rows(jobs.model_snapshot_as_of(spark, small_dir, t)))
+    rows = sorted(spark_rows(states), key=lambda r: (r[0], r[-2]))
+    for a, b in zip(rows, rows[1:]):
+        assert a[0] != b[0] or (a[-1] == b[-2] and a[:-2] != b[:-2])
+
+
+def test_rejected_records_name_all_broken_rules(spark, tmp_path):
+    # Made-up records: a good one, one that breaks every rule, one with the text NULL as a time.
+    record = lambda **values: Row(**dict.fromkeys(schemas.RAW_PULL_REQUESTS.names) | {"state": "open"} | values)
+    prs = spark.createDataFrame([record(id=1, created_at="2024-01-01T00:00:00Z"), record(id=2, merged_at="NULL"),
+                                 record(id=3, closed_at="soon", state=None, title="é" * 257)], schemas.RAW_PULL_REQUESTS)
+    issues = spark.createDataFrame([], schemas.RAW_ISSUES)
+    for _ in range(2):
+        found = {r[0]: tuple(r)[1:] for r in gated_load.load(prs, issues, str(tmp_path)).collect()}
+        assert found == {"fact_pull_requests": (3, 1, 2), "dim_issues": (0, 0, 0), "dim_labels": (3, 1, 0)}
+        assert [r.broken_rules for r in spark.read.parquet(str(tmp_path / "quarantine" / "pull_requests")).collect()] == [
+            ["type", "not_null", "length"]]

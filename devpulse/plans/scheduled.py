@@ -14,24 +14,30 @@ from devpulse.functions.time import parse_time, utc_date
 from devpulse.operators.versions import latest_per_key
 from devpulse.plans import key_ranges, model, running_report
 
-#: The stored fact table keeps the update time of each row, by which later versions are judged.
-STORED_FACT = T.StructType([*schemas.FACT_PULL_REQUESTS.fields, T.StructField("updated_at", T.TimestampType())])
+#: Stored rows keep the times by which later versions are judged.
+VERSION = ["updated_at", "exported_at"]
 
-STORED_SCHEMAS = {"fact_pull_requests": STORED_FACT, "dim_issues": schemas.DIM_ISSUES, "dim_labels": schemas.DIM_LABELS}
+
+def _with_version(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, *[T.StructField(c, T.TimestampType()) for c in VERSION if c not in schema.names]])
+
+
+STORED_SCHEMAS = {"fact_pull_requests": _with_version(schemas.FACT_PULL_REQUESTS),
+                  "dim_issues": _with_version(schemas.DIM_ISSUES), "dim_labels": schemas.DIM_LABELS}
 TABLE_KEYS = {"fact_pull_requests": "pr_id", "dim_issues": "issue_id", "dim_labels": "pr_id"}
 
 
-def fold_versions(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Stored and newer rows merged to the current version of each key, and its ``change``.
+def fold_versions(stored: DataFrame, new: DataFrame, key: str, order: list) -> DataFrame:
+    """Stored and new rows merged to the current version of each key, and its ``change``.
 
-    Both have the same columns with ``updated_at`` among them, and one row per key.  The later update
-    wins and a row without an update time loses; on a tie the new row wins, as it was exported later.
+    Both have the same columns and one row per key.  The row with the later times in ``order`` wins, where
+    a missing time comes before all others; on a tie the new row wins.
     ``change`` is ``inserted`` for new keys, ``replaced`` where a new row won over a stored one, else
     ``kept``.
     """
     def ranked(df, is_new):
         row = F.struct(*[F.col(c) for c in stored.columns])
-        return df.select(F.col(key).alias("_key"), F.struct("updated_at", F.lit(is_new).alias("new"), row.alias("row")).alias("_v"))
+        return df.select(F.col(key).alias("_key"), F.struct(*order, F.lit(is_new).alias("new"), row.alias("row")).alias("_v"))
 
     best = ranked(stored, False).union(ranked(new, True)).groupBy("_key").agg(
         F.max("_v").alias("_v"), F.every(F.col("_v.new")).alias("_absent"))
@@ -57,24 +63,28 @@ def changed_rows(stored: DataFrame, folded: DataFrame, key: str) -> DataFrame:
     return added.union(replaced.select(*stored.columns, F.lit(-1).cast("long").alias("sign")))
 
 
-def fact_versions(raw_prs: DataFrame) -> DataFrame:
-    """The winning version of each pull request of an export, shaped like the stored fact table."""
-    shaped = raw_prs.select(*model.fact_projection(), parse_time("updated_at").alias("updated_at"), "exported_at")
-    return latest_per_key(shaped, "pr_id", [F.col("updated_at"), F.col("exported_at")], STORED_FACT.names)
+def winning_versions(raw: DataFrame, projection: list, name: str) -> DataFrame:
+    """The winning version of each key of an export, shaped like the stored table ``name``."""
+    shaped = raw.select(*projection, *([] if name == "dim_issues" else [parse_time("updated_at").alias("updated_at")]), "exported_at")
+    return latest_per_key(shaped, TABLE_KEYS[name], [F.col(c) for c in VERSION], STORED_SCHEMAS[name].names)
 
 
 def apply_batch(spark: SparkSession, prs: DataFrame, issues: DataFrame, state_dir: str, current: dict,
                 batch: str | None, ids: int) -> dict:
-    """Fold one batch of both exports into the three stored tables and commit them together."""
+    """Fold one batch of both exports into the stored model and commit all tables together.
+
+    ``current`` is the last commit.  Batches may come in any order, also later ones with older exports.
+    """
     number = max((r.commit for r in current.values()), default=0) + 1
     ranges = {"id": key_ranges.touched_ranges(prs, "id", ids), "issue": key_ranges.touched_ranges(issues, "id", ids)}
-    new = {"fact_pull_requests": fact_versions(prs), "dim_issues": model.dim_issues(issues), "dim_labels": model.dim_labels(prs)}
+    new = {"fact_pull_requests": winning_versions(prs, model.fact_projection(), "fact_pull_requests"),
+           "dim_issues": winning_versions(issues, model.issue_projection(), "dim_issues"), "dim_labels": model.dim_labels(prs)}
     written, touched, held = {}, {}, {}
     for name, rows in new.items():
         touched[name] = ranges["issue" if name == "dim_issues" else "id"]
         held[name] = dict(current[name].folders) if current else {}
         stored = key_ranges.read_ranges(spark, held[name], STORED_SCHEMAS[name], touched[name])
-        folded = fold_rows(stored, rows) if name == "dim_labels" else fold_versions(stored, rows, TABLE_KEYS[name])
+        folded = fold_rows(stored, rows) if name == "dim_labels" else fold_versions(stored, rows, TABLE_KEYS[name], VERSION)
         written[name] = key_ranges.write_ranges(folded, TABLE_KEYS[name], ids, state_dir, name)
 
     changes = [spark.read.schema("change string, key_range long").parquet(path).select(F.lit(name).alias("name"), "change", "key_range")
@@ -118,6 +128,6 @@ def apply_yearly_exports(raw_prs: DataFrame, raw_issues: DataFrame, state_dir: s
 def stored_model(spark: SparkSession, state_dir: str) -> dict:
     """The three tables as of the last commit, with the columns of the model."""
     return {name: key_ranges.read_ranges(spark, row.folders, STORED_SCHEMAS[name]).select(
-        *(schemas.FACT_COLUMNS if name == "fact_pull_requests" else STORED_SCHEMAS[name].names))
+        *{"fact_pull_requests": schemas.FACT_COLUMNS, "dim_issues": schemas.DIM_ISSUE_COLUMNS, "dim_labels": schemas.DIM_LABEL_COLUMNS}[name])
         for name, row in key_ranges.last_commit(spark, state_dir).items() if name in TABLE_KEYS}
 

@@ -68,12 +68,20 @@ def key_figures(df: DataFrame, table_name: str, key: str) -> DataFrame:
     )
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Number of rows and two sums of row hashes: equal for equal rows in any order, and no row is shuffled."""
+    # As JSON, a null is told apart from a missing neighbour; times keep their microseconds as numbers.
+    row = F.to_json(F.struct(*[
+        (F.unix_micros(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name)).alias(f.name) for f in df.schema.fields]))
+    sums = [F.sum(h.cast("decimal(38,0)")) for h in (F.xxhash64(row), F.xxhash64(F.lit(1), row))]
+    return tuple(df.agg(F.count("*"), *sums).first())
+
+
 def check_stored(spark: SparkSession, built: dict, paths: dict) -> None:
     """Raise ``ValueError`` if a stored table does not hold exactly the rows that were built."""
     for name, path in paths.items():
         stored = storage.read_table(spark, path)
-        rows = built[name].select(*stored.columns)
-        if not rows.exceptAll(stored).isEmpty() or not stored.exceptAll(rows).isEmpty():
+        if fingerprint(built[name].select(*stored.columns)) != fingerprint(stored):
             raise ValueError(f"the stored table {name} differs from the one built")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from devpulse import schemas
 from devpulse.functions.time import parse_time, utc_hour
 from devpulse.operators.versions import latest_per_key
-from devpulse.plans import metrics, model
+from devpulse.plans import key_ranges, model, running_report, scheduled
 from devpulse.sources import json_lines
 from devpulse.streaming import changelog
 
@@ -245,16 +245,14 @@ def count_merges_per_hour_watermarked(stream: DataFrame, out_dir: str, checkpoin
     return writer.start()
 
 
-LABEL_BRIDGE_SCHEMA = schemas.DIM_LABELS
-
-
 def report_stream(pr_stream: DataFrame, issue_stream: DataFrame, state_dir: str, checkpoint: str, as_of,
-                  trigger: dict | None = None):
+                  trigger: dict | None = None, ids: int = key_ranges.RANGE_IDS):
     """Keep the activity report current from streams of raw pull requests and issues.
 
-    Both streams feed one query (a union of tagged records), so one writer
-    replaces the stored report after each batch, recomputed over everything
-    seen so far with the version rule.
+    Both streams feed one query (a union of tagged records).  Each batch is
+    folded into the stored model and its running totals (see
+    :mod:`devpulse.plans.scheduled`), so it costs what it touches, and a batch
+    that is run again after a stop is not applied twice.
     """
     spark = pr_stream.sparkSession
     pr_type = schemas.RAW_PULL_REQUESTS
@@ -264,23 +262,16 @@ def report_stream(pr_stream: DataFrame, issue_stream: DataFrame, state_dir: str,
     ).unionByName(
         issue_stream.select(F.lit(None).cast(pr_type).alias("pr"), F.struct(*issue_stream.columns).alias("issue"))
     )
-    fact_dir = posixpath.join(state_dir, "fact")
-    issue_dir = posixpath.join(state_dir, "issues")
-    label_dir = posixpath.join(state_dir, "labels")
-    report_dir = posixpath.join(state_dir, "report")
 
     def each(batch, batch_id):
-        batch = batch.persist()
-        prs = batch.where(F.col("pr").isNotNull()).select("pr.*")
-        issues = batch.where(F.col("issue").isNotNull()).select("issue.*")
-        changelog.write_batch(fact_changes(prs), batch_id, fact_dir)
-        changelog.write_batch(issue_changes(issues), batch_id, issue_dir)
-        changelog.write_batch(model.label_rows(prs).distinct(), batch_id, label_dir)
-        batch.unpersist()
-        labels = changelog.read_changes(spark, label_dir, LABEL_BRIDGE_SCHEMA).drop("batch_id").distinct()
-        report = metrics.activity_report(current_fact(spark, fact_dir), current_issues(spark, issue_dir), labels,
-                                         as_of)
-        report.write.mode("overwrite").parquet(report_dir)
+        current, name = key_ranges.last_commit(spark, state_dir), f"{batch_id:012d}"
+        if not current or max(r.batch for r in current.values()) < name:
+            batch = batch.persist()
+            prs = batch.where(F.col("pr").isNotNull()).select("pr.*")
+            issues = batch.where(F.col("issue").isNotNull()).select("issue.*")
+            scheduled.apply_batch(spark, prs, issues, state_dir, current, name, ids)
+            batch.unpersist()
+        running_report.report(spark, state_dir, as_of).write.mode("overwrite").parquet(posixpath.join(state_dir, "report"))
 
     return _start(tagged, checkpoint, trigger, each)
 

@@ -152,16 +152,46 @@ def test_repeated_paragraphs(docs, spark):
     got = {}
     for r in paragraphs.repeated_paragraphs(df).collect():
         got.setdefault(r.doc_id, []).append(r)
-    assert set(got) == {*range(101, 116), 131, 132}
+    assert set(got) == {5, *range(101, 116), 131, 132}
+    assert [tuple(r) for r in got[5]] == [(5, 0, len(ODD[5]), [4])]  # a short text that is repeated as a whole
+    texts = dict(rows)
     for i in range(101, 116):
-        # An edge of the passage may be more like that of another document than the first.
-        assert 100 in {k for r in got[i] for k in r.kept_doc_ids} <= set(range(100, i))
-        for r in got[i]:
-            found = dict(rows)[i][r.start : r.end].lower().split()
-            # Nearly equal paragraphs may reach two words beyond the passage.
-            assert len(found) >= paragraphs.WORDS and len(set(found) - set(passage.split())) <= 4
-    assert all(r.kept_doc_ids == [130] for r in got[131])
+        # The whole passage in one span, and at most two words beside it, as those may belong to a nearly equal paragraph.
+        [span] = got[i]
+        found = texts[i][span.start : span.end].lower().split()
+        assert set(passage.split()) <= set(found) and len(found) <= 54
+        assert 100 in span.kept_doc_ids and set(span.kept_doc_ids) <= set(range(100, i))
+    assert [tuple(r) for r in got[131]] == [(131, 0, len(texts[131]), [130])]
     assert {i for r in got[132] for i in r.kept_doc_ids} == {118, 119}
+    assert sum(r.end - r.start for r in got[132]) >= 0.99 * len(texts[132])
+
+
+def test_passages_are_marked_to_their_ends(spark):
+    # Made-up texts with passages of 51 to 90 random words, some with one word changed near an end.
+    rng = random.Random(11)
+    words = lambda n: [f"{rng.randrange(10**8, 10**9)}" for _ in range(n)]  # each takes ten characters with its blank
+    rows, wanted, changed = [], {}, set()
+    for i in range(0, 300, 2):
+        passage = words(rng.randrange(51, 91))
+        copy, before = list(passage), words(rng.randrange(80))
+        if i % 3 == 0 and len(copy) > 62:
+            copy[rng.choice([11, -12])] = "*changed*"
+            changed.add(i + 1)
+        rows += [(i, " ".join([*words(rng.randrange(80)), *passage, *words(30)])), (i + 1, " ".join([*before, *copy, *words(30)]))]
+        wanted[i + 1] = len(before), len(before) + len(copy)
+    got = {}
+    for r in paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.kept_doc_ids == [r.doc_id - 1]
+        got.setdefault(r.doc_id, []).append((r.start // 10, -(-r.end // 10)))
+    # At most two words are left, and nearly equal paragraphs at an end may hold two words beside the passage for each link.
+    close = {i for i, (a, b) in wanted.items()
+             if len(got.get(i, [])) == 1 and -4 <= got[i][0][0] - a <= 2 and -2 <= got[i][0][1] - b <= 4}
+    assert {i: (got.get(i), wanted[i]) for i in wanted.keys() - changed - close} == {}
+    assert len(changed) > 20 and len(changed & close) >= 0.9 * len(changed)
+
+
+def test_no_passages_in_an_empty_table(docs):
+    assert paragraphs.repeated_paragraphs(docs.limit(0)).collect() == []
 
 
 def test_texts_that_share_fifty_words_share_a_paragraph():
@@ -169,18 +199,22 @@ def test_texts_that_share_fifty_words_share_a_paragraph():
     shared = [str(rng.random()) for _ in range(50)]
     texts = [" ".join([*(str(rng.random()) for _ in range(rng.randrange(90))), *shared, *(str(rng.random()) for _ in range(n))])
              for n in range(90)]
-    prints = [{p["print"] for p in found} for found in paragraphs._signatures(pa.array(texts)).to_pylist()]
-    assert set.intersection(*prints)
+    prints = [set() for _ in texts]
+    done = 0
+    for offsets, _, _, _, found in paragraphs._paragraphs(pa.array(texts)):
+        for a, b in zip(offsets, offsets[1:]):
+            prints[done] = set(found[a:b].tolist())
+            done += 1
+    assert done == len(texts) and set.intersection(*prints)
 
 
 def test_repeated_phrases_are_marked_to_their_end():
     # A made-up chant between other words.
-    text = " ".join([*(f"a{i}" for i in range(40)), *["row row row your boat gently down the stream"] * 30, *(f"b{i}" for i in range(40))])
-    marked = set()
-    for p in paragraphs._signatures(pa.array([None, text, "short"])).to_pylist()[1]:
-        marked |= set(range(p["start"], p["end"]))
-    start, end = text.index("row"), text.rindex("stream")
-    assert len(marked & set(range(start, end))) > 0.97 * (end - start)
+    words = [*(f"a{i}" for i in range(40)), *"row row row your boat gently down the stream".split() * 30, *(f"b{i}" for i in range(40))]
+    [(offsets, place, end, _, _)] = paragraphs._paragraphs(pa.array([None, " ".join(words), "short"]))
+    assert offsets.tolist() == [0, 0, len(place), len(place)]
+    marked = {k for a, b in zip(place, end) for k in range(a, b)}
+    assert len(marked & set(range(40, 310))) > 0.97 * 270
 
 
 def test_recurring_lines(docs, spark):

@@ -15,6 +15,7 @@ from devpulse.plans import (
     breakdowns,
     catalog,
     dimensions,
+    erasure,
     gated_load,
     history,
     label_analyses,
@@ -609,3 +610,11 @@ def quality_gated_warehouse_load(spark: SparkSession, source_dir: str, root: str
     """Store the model from the records that pass all checks, and the others in a quarantine."""
     folder = storage.table_folder(spark, "gated_warehouse", root)
     return gated_load.load(read_pull_requests(spark, source_dir), read_issues(spark, source_dir), folder)
+
+
+def erase_people_from_exports(
+    spark: SparkSession, source_dir: str, people: tuple = (10000, 10038), root: str | None = None
+) -> DataFrame:
+    """Write a new version of all exports without the given people, and rebuild the warehouse from it."""
+    folder = storage.fresh_location(spark, "erased_exports", root)
+    return erasure.erase_people(spark, source_dir, frozenset(people), folder)

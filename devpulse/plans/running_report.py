@@ -79,8 +79,8 @@ def update(spark: SparkSession, state_dir: str, current: dict, changed: dict, id
     earlier = key_ranges.read_ranges(spark, current["report_totals"].folders if current else {}, TOTALS)
     summed = earlier.union(totals).union(grown).groupBy("kind", "key", "name").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total")).where("n <> 0")
-    # There are only as many totals as milestones and labels: one range, written anew each time.
-    small = key_ranges.write_ranges(summed.withColumn("all", F.lit(0).cast("long")), "all", ids, state_dir, "report_totals")
+    # There are only as many totals as milestones and labels, and none at all before the first rows that count.
+    small = key_ranges.write_whole(summed, state_dir, "report_totals")
     return {"report_numbers": (0, 0, None, held | dict.fromkeys(touched, folder)), "report_totals": (0, 0, None, {0: small})}
 
 

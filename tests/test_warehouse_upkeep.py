@@ -8,7 +8,19 @@ import pytest
 from pyspark.sql import Row
 
 from devpulse import jobs, schemas
-from devpulse.plans import gated_load, key_ranges, merge_forecast, model, protect, refresh, scheduled, storage, type_checks
+from devpulse.plans import (
+    gated_load,
+    key_ranges,
+    merge_forecast,
+    metrics,
+    model,
+    protect,
+    refresh,
+    running_report,
+    scheduled,
+    storage,
+    type_checks,
+)
 from devpulse.sources import json_lines, read_issues, read_json_lines, read_pull_requests
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_root
@@ -48,6 +60,22 @@ def test_a_stopped_refresh_resumes_and_applies_nothing_twice(spark, small_dir, t
     assert folders(tmp_path / "stopped") == before
 
 
+def record(schema, number, year, **values):
+    """A made-up raw record, open since 2018, of an export in the given year."""
+    times = dict.fromkeys(["created_at", "updated_at"], "2018-01-01T00:00:00Z")
+    return Row(**dict.fromkeys(schema.names) | {"id": number, "number": number, "state": "open"} | times
+               | {"exported_at": dt.datetime(year, 6, 1)} | values)
+
+
+def test_a_report_before_the_first_totals_has_no_values(spark, tmp_path):
+    issues = spark.createDataFrame([record(schemas.RAW_ISSUES, 1, 2018)], schemas.RAW_ISSUES)
+    prs = spark.createDataFrame([], schemas.RAW_PULL_REQUESTS)
+    scheduled.apply_yearly_exports(prs, issues, str(tmp_path))
+    found = running_report.report(spark, str(tmp_path), jobs.REPORT_AS_OF)
+    built = metrics.activity_report(*model.build_model(prs, issues).values(), jobs.REPORT_AS_OF)
+    assert_same(spark_rows(found), spark_rows(built))
+
+
 def test_daily_files_rewrite_only_the_ranges_they_touch(spark, tmp_path):
     # Made-up export lines: the first file updates an old pull request, the second adds a new one.
     def line(i, day, pr):

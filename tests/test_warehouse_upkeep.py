@@ -76,6 +76,15 @@ def test_a_report_before_the_first_totals_has_no_values(spark, tmp_path):
     assert_same(spark_rows(found), spark_rows(built))
 
 
+def test_the_first_year_may_hold_issues_alone(spark, tmp_path):
+    issues = spark.createDataFrame([record(schemas.RAW_ISSUES, 1, 2018)], schemas.RAW_ISSUES)
+    prs = spark.createDataFrame([record(schemas.RAW_PULL_REQUESTS, 1, 2019)], schemas.RAW_PULL_REQUESTS)
+    report = scheduled.apply_yearly_exports(prs, issues, str(tmp_path))
+    assert {tuple(r) for r in report.collect()} == {
+        (2018, "fact_pull_requests", 0, 0, 0), (2018, "dim_issues", 1, 0, 1), (2018, "dim_labels", 0, 0, 0),
+        (2019, "fact_pull_requests", 1, 0, 1), (2019, "dim_issues", 0, 0, 1), (2019, "dim_labels", 0, 0, 0)}
+
+
 def test_daily_files_rewrite_only_the_ranges_they_touch(spark, tmp_path):
     # Made-up export lines: the first file updates an old pull request, the second adds a new one.
     def line(i, day, pr):

@@ -102,6 +102,38 @@ def test_daily_files_rewrite_only_the_ranges_they_touch(spark, tmp_path):
     assert {r.pr_id: r.issue_no for r in rows} == dict.fromkeys(range(90)) | {5: 5, 95: 95}
 
 
+def test_daily_files_rewrite_the_table_once(spark, tmp_path, monkeypatch):
+    # Made-up export lines: three files update the same pull requests.
+    def line(day, pr):
+        text = json.dumps({"id": pr, "number": 10 * day, "updated_at": f"2025-01-0{day}T00:00:00Z"})
+        return 10 * day + pr, f"export-{day}", pr, dt.datetime(2025, 1, day), text
+
+    lines = spark.createDataFrame([line(day, pr) for day in (1, 2, 3) for pr in range(day)], schemas.RAW_JSON_LINES)
+    base = spark.createDataFrame([Row(**dict.fromkeys(schemas.FACT_COLUMNS) | {"pr_id": i}) for i in range(2)],
+                                 schemas.FACT_PULL_REQUESTS)
+    apply = lambda: sorted(map(tuple, refresh.apply_daily_files(spark, base, lines, str(tmp_path)).collect()))
+    table = lambda: {r.pr_id: r.issue_no for r in refresh.current_fact(spark, key_ranges.last_commit(spark, str(tmp_path))).collect()}
+
+    # The run stops when the third file is to be stored; the first two are part of the table.
+    write, stored = storage.write_table, []
+
+    def stop(df, path, *args, **kwargs):
+        stored.extend([path] if "/newer/" in path else [])
+        if len(stored) == 3:
+            raise RuntimeError("stopped")
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(storage, "write_table", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        apply()
+    monkeypatch.undo()
+    assert table() == {0: 20, 1: 20} and len(folders(tmp_path)) == 1
+
+    for _ in range(2):
+        assert apply() == [("export-1", 0, 1, 2), ("export-2", 0, 2, 2), ("export-3", 1, 2, 3)]
+        assert table() == {0: 30, 1: 30, 2: 30} and len(folders(tmp_path)) == 2
+
+
 def test_refreshing_issues_twice_changes_nothing(spark, sf_dir):
     once = jobs.refresh_dim_issues(spark, sf_dir)
     assert {"inserted", "replaced", "kept"} == {r.change for r in once.select("change").distinct().collect()}

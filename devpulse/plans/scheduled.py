@@ -3,8 +3,14 @@
 Each batch is folded into the stored fact table, issue dimension and label bridge and into the running
 totals of the activity report, and one commit switches them all (see :mod:`devpulse.plans.key_ranges`).  A run takes the batches that no earlier run
 has committed, so a stopped run resumes at its first unfinished batch and none is applied twice.
+
+A batch stores only the rows that it adds or replaces, in pieces of one key range each; of a key's stored rows
+the last applied one is current.  What is written thus grows with the batch, not with the table.
 """
 
+import posixpath
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +31,11 @@ def _with_version(schema: T.StructType) -> T.StructType:
 STORED_SCHEMAS = {"fact_pull_requests": _with_version(schemas.FACT_PULL_REQUESTS),
                   "dim_issues": _with_version(schemas.DIM_ISSUES), "dim_labels": schemas.DIM_LABELS}
 TABLE_KEYS = {"fact_pull_requests": "pr_id", "dim_issues": "issue_id", "dim_labels": "pr_id"}
+#: What the report's totals need to know of a row, also to take it back once it is replaced.
+TERMS = {"fact_pull_requests": ["issue_no", "created_at", "merged_at", "state", "additions", "deletions", "milestone_id"],
+         "dim_issues": ["issue_no", "created_at"], "dim_labels": ["label_id", "label_name"]}
+#: Pieces of a key range beyond which its current rows are gathered into one.
+MERGE_AFTER = 100
 
 
 def fold_versions(stored: DataFrame, new: DataFrame, key: str, order: list) -> DataFrame:
@@ -52,15 +63,61 @@ def fold_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*stored.columns).agg(change.alias("change"))
 
 
-def _with_change(name: str) -> T.StructType:
-    return T.StructType([*STORED_SCHEMAS[name].fields, T.StructField("change", T.StringType())])
+def _stored_schema(name: str) -> T.StructType:
+    """Columns of a stored piece, with the commit that applied each row and what the row replaced."""
+    schema, applied = STORED_SCHEMAS[name], T.StructField("applied", T.LongType())
+    replaced = T.StructType([applied, *[schema[c] for c in [*VERSION, *TERMS[name]] if c in schema.names]])
+    return T.StructType([*schema.fields, applied, T.StructField("replaced", replaced)])
+
+
+def _range_of(piece: str) -> int:
+    return int(piece.rpartition("=")[2])
+
+
+def read_pieces(spark: SparkSession, pieces: dict, name: str, ranges=None) -> DataFrame:
+    """All stored rows of a table, or of some of its ranges, replaced ones included."""
+    paths, schema = [p for p in pieces.values() if ranges is None or _range_of(p) in ranges], _stored_schema(name)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def changed_rows(stored: DataFrame, folded: DataFrame, key: str) -> DataFrame:
-    """Rows that a batch added to a table, with ``sign`` 1, and the stored ones it replaced, with ``sign`` -1."""
-    added = folded.where("change <> 'kept'").select(*stored.columns, F.lit(1).cast("long").alias("sign"))
-    replaced = stored.join(folded.where("change = 'replaced'").select(key), key, "left_semi")
-    return added.union(replaced.select(*stored.columns, F.lit(-1).cast("long").alias("sign")))
+def current_rows(spark: SparkSession, pieces: dict, name: str, columns: list, ranges=None) -> DataFrame:
+    """The rows that make up a table; label rows are never replaced."""
+    rows = read_pieces(spark, pieces, name, ranges)
+    return rows.select(*columns) if name == "dim_labels" else latest_per_key(rows, TABLE_KEYS[name], [F.col("applied")], columns)
+
+
+def newer_versions(stored: DataFrame, new: DataFrame, name: str) -> DataFrame:
+    """The rows of ``new`` that become current, each with the stored row that it replaces (null for a new key).
+
+    ``new`` has one row per key.  The later version wins, where a missing time comes before all others; on a
+    tie the new row does.
+    """
+    key = F.col(TABLE_KEYS[name]).alias("_key")
+    held = stored.select(key, F.struct("applied", *VERSION, *TERMS[name]).alias("replaced"))
+    both = held.unionByName(new.select(key, F.struct(*new.columns).alias("row")), allowMissingColumns=True)
+    best = both.groupBy("_key").agg(F.max("replaced").alias("replaced"), F.max("row").alias("row"))
+    new_time, old_time = (F.struct(*[F.col(f"{side}.{c}") for c in VERSION]) for side in ("row", "replaced"))
+    return best.where(F.col("row").isNotNull() & (F.col("replaced").isNull() | (new_time >= old_time))).select("row.*", "replaced")
+
+
+def changed_terms(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The terms of rows that a batch stored in ``folder``, with ``sign`` 1, and of those they replaced, with ``sign`` -1."""
+    rows = spark.read.schema(_stored_schema(name)).parquet(folder)
+    added = rows.select(*TERMS[name], F.lit(1).cast("long").alias("sign"))
+    if name == "dim_labels":
+        return added
+    replaced = rows.where("replaced IS NOT NULL").select(*[f"replaced.{c}" for c in TERMS[name]], F.lit(-1).cast("long").alias("sign"))
+    return added.union(replaced)
+
+
+def merge_pieces(spark: SparkSession, pieces: list, name: str, state_dir: str, ids: int) -> dict:
+    """The numbered pieces of a table, after ranges in more than ``MERGE_AFTER`` of them were gathered into one each."""
+    many = [r for r, n in Counter(map(_range_of, pieces)).items() if n > MERGE_AFTER]
+    if many:
+        rows = current_rows(spark, dict(enumerate(pieces)), name, [*STORED_SCHEMAS[name].names, "applied"], many)
+        folder = key_ranges.write_ranges(rows, TABLE_KEYS[name], ids, state_dir, name)
+        pieces = [p for p in pieces if _range_of(p) not in many] + [posixpath.join(folder, f"key_range={r}") for r in many]
+    return dict(enumerate(pieces))
 
 
 def winning_versions(raw: DataFrame, projection: list, name: str) -> DataFrame:
@@ -79,28 +136,30 @@ def apply_batch(spark: SparkSession, prs: DataFrame, issues: DataFrame, state_di
     ranges = {"id": key_ranges.touched_ranges(prs, "id", ids), "issue": key_ranges.touched_ranges(issues, "id", ids)}
     new = {"fact_pull_requests": winning_versions(prs, model.fact_projection(), "fact_pull_requests"),
            "dim_issues": winning_versions(issues, model.issue_projection(), "dim_issues"), "dim_labels": model.dim_labels(prs)}
-    written, touched, held = {}, {}, {}
+    written, held = {}, {}
     for name, rows in new.items():
-        touched[name] = ranges["issue" if name == "dim_issues" else "id"]
-        held[name] = dict(current[name].folders) if current else {}
-        stored = key_ranges.read_ranges(spark, held[name], STORED_SCHEMAS[name], touched[name])
-        folded = fold_rows(stored, rows) if name == "dim_labels" else fold_versions(stored, rows, TABLE_KEYS[name], VERSION)
-        written[name] = key_ranges.write_ranges(folded, TABLE_KEYS[name], ids, state_dir, name)
-
-    changes = [spark.read.schema("change string, key_range long").parquet(path).select(F.lit(name).alias("name"), "change", "key_range")
+        held[name] = current[name].folders if current else {}
+        stored = read_pieces(spark, held[name], name, ranges["issue" if name == "dim_issues" else "id"])
+        if name == "dim_labels":
+            newer = fold_rows(stored.select(*rows.columns), rows).where("change = 'inserted'").drop("change")
+        else:
+            newer = newer_versions(stored, rows, name)
+        written[name] = key_ranges.write_ranges(newer.withColumn("applied", F.lit(number).cast("long")), TABLE_KEYS[name], ids, state_dir, name)
+
+    changes = [spark.read.schema("replaced struct<applied: long>, key_range long").parquet(path).select(F.lit(name).alias("name"), "replaced", "key_range")
                for name, path in written.items()]
-    counts = {(r.name, r.change): r for r in changes[0].union(changes[1]).union(changes[2]).groupBy("name", "change").agg(
-        F.count("*").alias("n"), F.collect_set("key_range").alias("ranges")).collect()}
+    counts = changes[0].union(changes[1]).union(changes[2]).groupBy("name", "key_range").agg(
+        F.count("*").alias("n"), F.count("replaced.applied").alias("replaced")).collect()
     states = {}
     for name, path in written.items():
-        found = [r for (table, _), r in counts.items() if table == name]
-        inserted, replaced = (counts[name, c].n if (name, c) in counts else 0 for c in ("inserted", "replaced"))
+        found = [r for r in counts if r.name == name]
+        replaced = sum(r.replaced for r in found)
+        inserted = sum(r.n for r in found) - replaced
         before = current[name].n_rows if current else 0
-        states[name] = (inserted, replaced, before + inserted, held[name] | {k: path for r in found for k in r.ranges})
+        pieces = [*held[name].values(), *[posixpath.join(path, f"key_range={r.key_range}") for r in found]]
+        states[name] = (inserted, replaced, before + inserted, merge_pieces(spark, pieces, name, state_dir, ids))
 
-    changed = {name: changed_rows(key_ranges.read_ranges(spark, held[name], STORED_SCHEMAS[name], touched[name]),
-                                  spark.read.schema(_with_change(name)).parquet(path), TABLE_KEYS[name])
-               for name, path in written.items()}
+    changed = {name: changed_terms(spark, path, name) for name, path in written.items()}
     states |= running_report.update(spark, state_dir, current, changed, ids)
     return key_ranges.commit(spark, state_dir, number, batch, states)
 
@@ -127,7 +186,6 @@ def apply_yearly_exports(raw_prs: DataFrame, raw_issues: DataFrame, state_dir: s
 
 def stored_model(spark: SparkSession, state_dir: str) -> dict:
     """The three tables as of the last commit, with the columns of the model."""
-    return {name: key_ranges.read_ranges(spark, row.folders, STORED_SCHEMAS[name]).select(
-        *{"fact_pull_requests": schemas.FACT_COLUMNS, "dim_issues": schemas.DIM_ISSUE_COLUMNS, "dim_labels": schemas.DIM_LABEL_COLUMNS}[name])
-        for name, row in key_ranges.last_commit(spark, state_dir).items() if name in TABLE_KEYS}
-
+    columns = {"fact_pull_requests": schemas.FACT_COLUMNS, "dim_issues": schemas.DIM_ISSUE_COLUMNS, "dim_labels": schemas.DIM_LABEL_COLUMNS}
+    return {name: current_rows(spark, row.folders, name, columns[name])
+            for name, row in key_ranges.last_commit(spark, state_dir).items() if name in TABLE_KEYS}

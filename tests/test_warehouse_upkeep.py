@@ -85,6 +85,27 @@ def test_the_first_year_may_hold_issues_alone(spark, tmp_path):
         (2019, "fact_pull_requests", 1, 0, 1), (2019, "dim_issues", 0, 0, 1), (2019, "dim_labels", 0, 0, 0)}
 
 
+@pytest.mark.parametrize("merge_after", [1, 100])
+def test_a_batch_stores_only_the_rows_it_changes(spark, tmp_path, monkeypatch, merge_after):
+    monkeypatch.setattr(scheduled, "MERGE_AFTER", merge_after)
+    # The second year brings a newer version of 1, a stale one of 2 and a new row; the third a version without a time.
+    later, stale = ({"updated_at": f"{y}-05-01T00:00:00Z"} for y in (2019, 2017))
+    prs = [record(schemas.RAW_PULL_REQUESTS, *r[:2], **r[2]) for r in [
+        *[(i, 2018, {}) for i in range(20)], (None, 2018, {}), (1, 2019, later | {"state": "closed", "merged_at": "2019-05-01T00:00:00Z"}),
+        (2, 2019, stale), (None, 2019, later), (50, 2019, {}), (1, 2020, {"updated_at": None})]]
+    prs = spark.createDataFrame(prs, schemas.RAW_PULL_REQUESTS)
+    issues = spark.createDataFrame([record(schemas.RAW_ISSUES, 1, 2018)], schemas.RAW_ISSUES)
+    report = scheduled.apply_yearly_exports(prs, issues, str(tmp_path)).where("table_name = 'fact_pull_requests'")
+    assert {tuple(r)[2:] for r in report.collect()} == {(21, 0, 21), (1, 2, 22), (0, 0, 22)}
+    for name, built in model.build_model(prs, issues).items():
+        assert_same(spark_rows(scheduled.stored_model(spark, str(tmp_path))[name]), spark_rows(built))
+    assert_same(spark_rows(running_report.report(spark, str(tmp_path), jobs.REPORT_AS_OF)),
+                spark_rows(metrics.activity_report(*model.build_model(prs, issues).values(), jobs.REPORT_AS_OF)))
+    if merge_after == 100:
+        files = tmp_path.glob("tables/fact_pull_requests/*/key_range=*/*.parquet")
+        assert spark.read.parquet(*map(str, files)).count() == 24
+
+
 def test_daily_files_rewrite_only_the_ranges_they_touch(spark, tmp_path):
     # Made-up export lines: the first file updates an old pull request, the second adds a new one.
     def line(i, day, pr):

@@ -294,7 +294,8 @@ def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = F.arrow_udf(_pieces, f"array<struct<{_PIECE}>>")(F.col("text"), F.col("wanted"))
-    pieces = stored(docs.join(_shared_places(docs), "doc_id").select("doc_id", F.explode(found).alias("p")).select("doc_id", "p.*"), "paragraphs")
+    shared = stored(_shared_places(docs), "shared_places")  # so the bands are off the disk before texts are shuffled
+    pieces = stored(docs.join(shared, "doc_id").select("doc_id", F.explode(found).alias("p")).select("doc_id", "p.*"), "paragraphs")
 
     kinds = stored(pieces.groupBy("print").agg(
         F.min(F.struct("doc_id", "place", "end")).alias("home"), F.max("doc_id").alias("last"),

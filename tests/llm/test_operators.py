@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from devpulse.llm import (
     bpe, components, decontamination, jobs, language, line_templates, near_duplicates, outlier_rules, paragraphs,
     quality, sharding, token_counts,
 )
+from devpulse.llm.stored import FREE_SHUFFLES, stored
 
 # Made-up texts: null, empty, blank, short, repeated, non-ASCII, one very long word, special tokens.
 ODD = [None, "", " \n\t", "one", "A b c d e f g", "A b c d e f g", "é漢字 🙂́ ΑΣ İ\x1c x", "z" * 3000,
@@ -138,6 +140,19 @@ def test_components(spark):
     assert {r.node: r.component for r in found.collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 50, 70: 50}
 
 
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before, setting = files(), spark.conf.get(FREE_SHUFFLES)
+    assert len(stored(counts, "counts").collect()) == 7
+    assert spark.conf.get(FREE_SHUFFLES) == setting
+    until = time.monotonic() + 20  # files are removed in the background
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+
+
 def test_repeated_paragraphs(docs, spark):
     # Made-up texts of words that occur once, and a passage of 50 words in the middle of some of their lines.
     passage = " ".join(f"ép{i}" for i in range(50))

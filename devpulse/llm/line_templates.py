@@ -99,16 +99,23 @@ def _lines(texts: pa.Array) -> _Lines:
                   np.where(variable & ~np.repeat(numbers, size), _FIELD, tokens))
 
 
+def _whole_keys(lines: _Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines longer than the way to their leaf, their leaves and the keys of all their tokens."""
+    total, wide = _running(lines.tokens, lines.first, lines.size), np.flatnonzero(lines.size > DEPTH)
+    first, size = lines.first[wide], lines.size[wide]
+    leaf = mix((total[first + DEPTH] - total[first]) ^ mix(size.astype(np.uint64)))
+    return wide, leaf, mix(total[first + size] - total[first] + np.uint64(4))
+
+
 def _keyed_lines(texts: pa.Array) -> pa.Array:
     """Of each text, the keys of its lines that have tokens."""
     found = []
     for part in text_slices(texts):
-        owner, number, first, size, words, tokens = _lines(part)
+        lines = _lines(part)
+        owner, number, first, size, words, tokens = lines
         total, long = _running(words, first, size), np.flatnonzero(size >= LONG_LINE)
         whole = mix(total[first[long] + size[long]] - total[first[long]] + np.uint64(3))
-        total, wide = _running(tokens, first, size), np.flatnonzero(size > DEPTH)
-        same = mix(total[first[wide] + size[wide]] - total[first[wide]] + np.uint64(4))
-        leaf = mix((total[first[wide] + DEPTH] - total[first[wide]]) ^ mix(size[wide].astype(np.uint64)))
+        wide, leaf, same = _whole_keys(lines)
         keys, line = template_keys(tokens, size)
 
         kind = np.repeat([0, 1, 2], [len(line), len(long), len(wide)])
@@ -126,13 +133,16 @@ def _keyed_lines(texts: pa.Array) -> pa.Array:
 
 
 def _line_tokens(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The tokens of the wanted lines of each text, in the order asked for."""
+    """Of each text, the tokens of a line with each of the wanted keys of all tokens."""
     found, done = [], 0
     for part in text_slices(texts):
         lines = _lines(part)
-        edges = np.searchsorted(lines.owner, np.arange(len(part) + 1))
+        wide, _, keys = _whole_keys(lines)
+        keys = keys.view(np.int64)
+        edges = np.searchsorted(lines.owner[wide], np.arange(len(part) + 1))
         for i, (a, b) in enumerate(zip(edges, edges[1:]), done):
-            at = a + np.searchsorted(lines.number[a:b], wanted[i].values.to_numpy())
+            order = a + np.argsort(keys[a:b])
+            at = wide[order[np.searchsorted(keys[order], wanted[i].values.to_numpy())]]
             found.append([lines.tokens[f : f + n].view(np.int64) for f, n in zip(lines.first[at], lines.size[at])])
         done += len(part)
     return pa.array(found, pa.list_(pa.list_(pa.int64())))
@@ -157,14 +167,15 @@ def _lines_with_fields(docs: DataFrame, text: str, keys: DataFrame, least: int)
     # One line of each kind is enough, and only leaves with different lines have variable words.
     placed = keys.where("leaf IS NOT NULL")
     kinds = stored(placed.groupBy("leaf", "key").agg(
-        F.count("*").alias("times"), F.min(F.struct("_row", "line")).alias("at")), "line_kinds")
+        F.count("*").alias("times"), F.min("_row").alias("_row")), "line_kinds")
     leaves = kinds.groupBy("leaf").agg(F.sum("times").alias("all"), F.count("*").alias("kinds")).where(
         (F.col("all") >= least) & (F.col("kinds") > 1)).select("leaf")
-    wanted = kinds.join(leaves, "leaf").groupBy(F.col("at._row").alias("_row")).agg(
-        F.collect_list(F.struct("at.line", "leaf", "key", "times")).alias("wanted"))
-    tokens = F.arrow_udf(_line_tokens, "array<array<bigint>>")(F.col(text), F.col("wanted.line"))
-    read = docs.dropDuplicates(["_row"]).join(wanted, "_row").select(F.explode(F.arrays_zip("wanted", tokens.alias("tokens"))).alias("w"))
-    places = stored(read.select("w.wanted.*", F.size("w.tokens").alias("size"), F.posexplode("w.tokens").alias("place", "token")), "tokens")
+    wanted = kinds.join(leaves, "leaf").groupBy("_row").agg(F.collect_list(F.struct("leaf", "key", "times")).alias("wanted"))
+    tokens = F.arrow_udf(_line_tokens, "array<array<bigint>>")(F.col(text), F.col("wanted.key"))
+    read = docs.join(wanted.hint("shuffle_hash"), "_row").select(F.explode(F.arrays_zip("wanted", tokens.alias("tokens"))).alias("w"))
+    # Equal rows of the table give the same tokens again.
+    places = stored(read.select(
+        "w.wanted.*", F.size("w.tokens").alias("size"), F.posexplode("w.tokens").alias("place", "token")).distinct(), "tokens")
 
     place = ["leaf", "place", "token"]
     common = places.groupBy(*place).agg(F.sum("times").alias("often")).where(F.col("often") >= least)
@@ -173,7 +184,18 @@ def _lines_with_fields(docs: DataFrame, text: str, keys: DataFrame, least: int)
     ).where(F.size("fields") >= F.greatest(F.lit(DEPTH + 1), F.col("size") * F.lit(LEAST_FIXED)))
     found = fields.select("leaf", "key", F.explode(
         F.arrow_udf(_variable_keys, "array<bigint>")("leaf", "size", "fields")).alias("template"))
-    return placed.join(found, ["leaf", "key"]).select("_row", "line", F.col("template").alias("key"))
+    return placed.join(found.hint("shuffle_hash"), ["leaf", "key"]).select("_row", "line", F.col("template").alias("key"))
+
+
+def _frequent(keys: DataFrame, least: int) -> DataFrame:
+    """The rows whose key may be in enough documents; most lines are found once and go here.
+
+    Lines that a document repeats count each time, so no row has to be compared with others of its document.
+    """
+    enough = keys.groupBy("key", "exact").agg(
+        F.count("*").alias("times"), F.min("_row").alias("low"), F.max("_row").alias("high")
+    ).where(F.when(F.col("exact"), F.col("low") < F.col("high")).otherwise(F.col("times") >= least)).select("key", "exact")
+    return keys.join(enough.hint("shuffle_hash"), ["key", "exact"])
 
 
 def _often(keys: DataFrame, holder: str, least: int) -> DataFrame:
@@ -198,15 +220,18 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_documents: i
     keys = stored(lines.select("_row", "k.*"), "line_keys")
     texts = docs.select(row.alias("_row"), text)
     fielded = _lines_with_fields(texts, text, keys, least_documents).withColumn("exact", F.lit(False))
-    keys = keys.select("_row", "line", "key", "exact").union(stored(fielded.select("_row", "line", "key", "exact"), "fielded_lines"))
+    # Lines with all tokens in common also share the keys of some of them, so the keys of leaves add nothing here.
+    keys = keys.where("leaf IS NULL").select("_row", "line", "key", "exact").union(
+        stored(fielded.select("_row", "line", "key", "exact"), "fielded_lines"))
+    keys = stored(_frequent(keys, least_documents), "frequent_lines").select("_row", "line", "key", "exact")
     shared = stored(keys.join(_often(keys, "_row", least_documents).drop("first"), ["key", "exact"]), "shared_lines")
-    holders = texts.join(shared.select("_row").distinct(), "_row", "left_semi")
+    holders = texts.join(shared.select("_row").distinct().hint("shuffle_hash"), "_row", "left_semi")
     groups = near_duplicate_groups(holders, "_row", text).select(F.col("id").alias("_row"), "component").distinct()
     shared = stored(shared.join(groups, "_row"), "shared_lines")
     recurring = shared.join(_often(shared, "component", least_documents), ["key", "exact"])
     dropped = recurring.where("NOT exact OR component <> first").groupBy("_row").agg(F.collect_set("line").alias("_lines"))
     rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    return docs.withColumn("_row", row).join(dropped, "_row", "left").withColumn(
+    return docs.withColumn("_row", row).join(dropped.hint("shuffle_hash"), "_row", "left").withColumn(
         "n_dropped", F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0)
     ).withColumn(text, F.when(F.col("_lines").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col(text))).select(
         *docs.columns, "n_dropped")

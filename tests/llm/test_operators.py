@@ -266,6 +266,20 @@ def test_single_variable_words_of_recurring_lines(spark):
         assert r.text.split("\n") == [lines[0], lines[3]]
 
 
+def test_lines_are_found_again_by_their_key():
+    texts = pa.array(["one two three four\n\nfive six seven eight nine", "short", "one two three four"])
+    keys = [[k["key"] for k in text if k["leaf"] is not None] for text in line_templates._keyed_lines(texts).to_pylist()]
+    assert keys[0][0] == keys[2][0] and not keys[1]
+    tokens = line_templates._line_tokens(texts, pa.array([keys[0][::-1], [], keys[2]], pa.list_(pa.int64()))).to_pylist()
+    assert [[len(line) for line in text] for text in tokens] == [[5, 4], [], [4]] and tokens[0][1] == tokens[2][0]
+
+
+def test_keys_of_single_documents_are_left_out_early(spark):
+    rows = [(1, 0, 7, True), (1, 1, 7, True), (1, 2, 8, True), (2, 0, 8, True), (1, 3, 9, False), (2, 1, 9, False), (3, 0, 9, False), (3, 1, 5, False)]
+    keys = spark.createDataFrame(rows, "_row long, line int, key long, exact boolean")
+    assert sorted(r.key for r in line_templates._frequent(keys, 3).collect()) == [8, 8, 9, 9, 9]
+
+
 def test_long_lines_stay_in_one_document(spark):
     line = " ".join(f"word{i}" for i in range(12))
     rows = [(i, "\n".join([" ".join(f"own{i}x{k}" for k in range(20)), line, "a short line"])) for i in range(3)]
